@@ -159,3 +159,30 @@ def retry_failures() -> Column:
     """The failed list, kept only for requests that are retried."""
     return F.when(F.col("route") == "retry", F.col("failed_all")) \
         .otherwise(F.array().cast("array<struct<key:string,payload:string>>"))
+
+
+def published_rows(unpacked: DataFrame) -> DataFrame:
+    """Topic records of accepted requests: ``request_id, pos, topic, key, value``, duplicates kept."""
+    accepted = unpacked.where(F.col("route_hint") == "publish")
+    msgs = explode_messages(accepted, "request_id", "topic", "event_key")
+    return msgs.select("request_id", "pos", "topic", F.col("event_key").alias("key"),
+                       F.col("payload").alias("value"))
+
+
+def spooled_rows(unpacked: DataFrame, rep: DataFrame, failed: DataFrame) -> DataFrame:
+    """Spool lines: every element of unreachable requests, the failed entries of wholly failed ones."""
+    unreachable = explode_messages(unpacked.where(F.col("route_hint") == "spool_unreachable"),
+                                   "request_id", "topic", "event_key") \
+        .select("request_id", "pos", "topic", F.col("event_key").alias("key"), F.col("payload").alias("value"))
+    all_failed = rep.where(F.col("route") == "spool_all_failed").select("request_id")
+    wholly = failed.join(all_failed, "request_id", "left_semi") \
+        .select("request_id", "pos", "topic", F.col("event_key").alias("key"), F.col("payload").alias("value"))
+    return unreachable.unionByName(wholly)
+
+
+def fallback_report(rep: DataFrame) -> DataFrame:
+    """Report rows of the fallback endpoint: success is true unless retried, null when rejected."""
+    success = (F.when(F.col("route") == "rejected", F.lit(None).cast("boolean"))
+               .otherwise(F.col("route") != "retry"))
+    return rep.select("request_id", "route", success.alias("success"), "failed_count", "total_count",
+                      retry_failures().alias("failed"), spooled_count().alias("n_spooled"))

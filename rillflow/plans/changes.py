@@ -193,7 +193,8 @@ def key_change_history(spark: SparkSession, root: str) -> DataFrame:
 def late_change_records(spark: SparkSession, root: str, max_lag_seconds: float = 600) -> DataFrame:
     """Records that reached the topic more than ``max_lag_seconds`` after their commit."""
     decoded = cdc.decode_records(cdc.distinct_records(_records(spark, root)))
-    lag = (F.unix_millis(F.col("produced_at")) - F.col("commit_ms")) / F.lit(1000.0)
+    # exact difference (microsecond arrival, millisecond commit) rounded to milliseconds
+    lag = F.round((F.unix_micros(F.col("produced_at")) - F.col("commit_ms") * 1000) / F.lit(1_000_000.0), 3)
     return (decoded.where(F.col("commit_ms").isNotNull())
             .select("topic", "topic_partition", "record_offset", "visit_id", "visit_time", "op",
                     lag.alias("lag_seconds"))

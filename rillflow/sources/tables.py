@@ -20,9 +20,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def stream_path(root: str, name: str) -> str:
+    """Path pattern a file stream can watch: matches ``name.parquet`` as a file or as a folder."""
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream of Parquet files (a folder or one file)."""
+    """Read table ``name`` as a stream of Parquet files, oldest file first."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(stream_path(root, name))
