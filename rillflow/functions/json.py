@@ -7,7 +7,7 @@ type of every value can be tested.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -67,3 +67,16 @@ def number_at(v: Column, path: str) -> Column:
 def compact(v: Column) -> Column:
     """Compact JSON text of a VARIANT; object keys come out sorted."""
     return F.to_json(v)
+
+
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns`` to ``df``, each evaluated exactly once per row.
+
+    The optimizer pushes a filter below a projection by copying the
+    projected expression into the filter, so a filter on a field of a parsed
+    document would parse the document twice: once to filter, once to
+    project. Emitting the values from a one-element generator keeps them
+    materialized: filters on them stop above the generator, which runs in the
+    same codegen stage as the scan.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))

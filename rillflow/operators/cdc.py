@@ -28,9 +28,19 @@ OP_KINDS = {"c": INSERT, "u": UPDATE, "d": DELETE}
 UPSERT_OPS = ["c", "u", "r"]
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per stored record; verbatim copies share (topic, partition, offset)."""
-    return records.dropDuplicates(RECORD_ID)
+def distinct_records(records: DataFrame, *columns: str) -> DataFrame:
+    """One row per stored record, with the record id and ``columns`` (default: all).
+
+    Rows equal in (topic, partition, offset) are verbatim copies, so a
+    distinct over the id and the wanted columns removes exactly them. It runs
+    as a hash aggregate on those columns only, so the scan still reads just
+    what the job uses.
+    """
+    missing = [c for c in RECORD_ID if c not in records.columns]
+    if missing:
+        raise ValueError(f"records need their id columns, missing {missing}")
+    wanted = list(RECORD_ID) + [c for c in (columns or records.columns) if c not in RECORD_ID]
+    return records.select(*wanted).distinct()
 
 
 def value_json(records_value: Column | None = None) -> Column:
@@ -59,8 +69,9 @@ def kind_of(value: Column, payload: Column) -> Column:
 
 def with_kind(records: DataFrame) -> DataFrame:
     """Add ``kind`` only; cheaper than a full decode when images are not needed."""
-    p = F.try_variant_get(value_json(), "$.payload", "struct<op:string>")
-    return records.withColumn("kind", kind_of(F.col("record_value"), p))
+    parsed = J.computed_once(records, {"_v": value_json()})
+    p = F.try_variant_get(F.col("_v"), "$.payload", "struct<op:string>")
+    return parsed.withColumn("kind", kind_of(F.col("record_value"), p)).drop("_v")
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -69,14 +80,16 @@ def decode_records(records: DataFrame) -> DataFrame:
     Adds ``visit_id, visit_time`` (from the key payload), ``kind``, ``op``,
     ``before``, ``after`` (row images), ``lsn``, ``commit_ms`` (source.ts_ms),
     ``src_schema`` and ``src_table``. A value that is not a JSON object with an
-    object ``payload`` is malformed; a null value is a tombstone.
+    object ``payload`` is malformed; a null value is a tombstone. Key and value
+    are parsed once per record, however the result is filtered later.
     """
-    parsed = (records
-              .select("*", value_json().alias("_v"))
-              .select("*",
-                      F.try_variant_get(F.col("_v"), "$.payload", PAYLOAD_TYPE).alias("_p"),
-                      F.try_variant_get(J.parse(F.col("record_key").cast("string")), "$.payload",
-                                        KEY_TYPE).alias("_k")))
+    parsed = J.computed_once(records, {"_v": value_json(),
+                                       "_kv": J.parse(F.col("record_key").cast("string"))})
+    parsed = J.computed_once(parsed, {
+        "_p": F.try_variant_get(F.col("_v"), "$.payload", PAYLOAD_TYPE),
+        "_k": F.try_variant_get(F.col("_kv"), "$.payload", KEY_TYPE),
+        "_lsn": J.integer_at(F.col("_v"), "$.payload.source.lsn"),
+        "_commit": J.number_at(F.col("_v"), "$.payload.source.ts_ms")})
     p = F.col("_p")
     usable = F.col("record_value").isNotNull() & p.isNotNull()
     return parsed.select(
@@ -87,8 +100,8 @@ def decode_records(records: DataFrame) -> DataFrame:
         F.when(usable, p["op"]).alias("op"),
         F.when(usable, row_image(p["before"])).alias("before"),
         F.when(usable, row_image(p["after"])).alias("after"),
-        F.when(usable, J.integer_at(F.col("_v"), "$.payload.source.lsn")).alias("lsn"),
-        F.when(usable, J.number_at(F.col("_v"), "$.payload.source.ts_ms")).alias("commit_ms"),
+        F.when(usable, F.col("_lsn")).alias("lsn"),
+        F.when(usable, F.col("_commit")).alias("commit_ms"),
         F.when(usable, p["source"]["schema"]).alias("src_schema"),
         F.when(usable, p["source"]["table"]).alias("src_table"),
     )
@@ -101,8 +114,9 @@ def parse_envelope(records: DataFrame) -> DataFrame:
     null or not JSON, lacks the payload wrapper or the field, or holds a
     non-string there.
     """
-    v = value_json()
-    return records.select(
+    parsed = J.computed_once(records, {"_v": value_json()})
+    v = F.col("_v")
+    return parsed.select(
         *[c for c in records.columns if c not in ("record_key", "record_value")],
         J.string_at(v, "$.payload.op").alias("op"),
         J.string_at(v, "$.payload.after.device_type").alias("device_type"),
@@ -115,16 +129,36 @@ def filter_ops(envelopes: DataFrame, ops=("c",)) -> DataFrame:
     return envelopes.where(F.col("op").isin(list(ops)))
 
 
+def after_image(decoded: DataFrame, keep=()) -> DataFrame:
+    """Flatten the after image of decoded records into the six visit columns (plus ``keep``)."""
+    return decoded.select(*keep, *[F.col("after")[c].alias(c) for c in VISIT_COLUMNS])
+
+
+def route_changes(decoded: DataFrame, include=("site_tracking",), prefix: str = "replica") -> DataFrame:
+    """Keep records of the ``include`` schemas and name their topic ``prefix.schema.table``.
+
+    Schema and table come from ``payload.source``; tombstones, malformed values
+    and values without a source take them from the second and third parts of
+    the record's topic. The match is exact and case-sensitive.
+    """
+    parts = F.split(F.col("topic"), r"\.")
+    schema = F.coalesce(F.col("src_schema"), parts.getItem(1))
+    table = F.coalesce(F.col("src_table"), parts.getItem(2))
+    return (decoded.where(schema.isin(list(include)))
+            .withColumn("source_topic", F.col("topic"))
+            .withColumn("topic", F.concat_ws(".", F.lit(prefix), schema, table)))
+
+
 def insert_images(records: DataFrame) -> DataFrame:
     """After images of insert records (op exactly "c") flattened into visit columns.
 
     A null after image gives a row of nulls.
     """
-    v = value_json()
+    v = F.col("_v")
     after = F.try_variant_get(v, "$.payload.after", "struct<visit_id:string,user_id:int,"
                               "visited_page:string,visit_time:bigint,device_type:string,device_os:string>")
     keep = [c for c in records.columns if c not in ("record_key", "record_value")]
-    return (records
+    return (J.computed_once(records, {"_v": value_json()})
             .select(*keep, J.string_at(v, "$.payload.op").alias("_op"), after.alias("_a"))
             .where(F.col("_op") == "c")
             .select(*keep,
@@ -318,3 +352,57 @@ def apply_snapshot_changes(old: DataFrame, changes: DataFrame) -> DataFrame:
     removed = changes.where(F.col("op").isin("d", "u")).select("before.*")
     added = changes.where(F.col("op").isin("c", "u")).select("after.*")
     return old.select(*VISIT_COLUMNS).subtract(removed).unionByName(added).distinct()
+
+
+# ---------------------------------------------------------------------------
+# Key moves
+
+def key_moves(decoded: DataFrame) -> DataFrame:
+    """Edges from a before key to an after key, one per source key (highest lsn wins)."""
+    moves = decoded.where(
+        (F.col("op") == "u") & F.col("before").isNotNull() & F.col("after").isNotNull()
+        & ~(F.col("before.visit_id").eqNullSafe(F.col("after.visit_id"))
+            & F.col("before.visit_time").eqNullSafe(F.col("after.visit_time"))))
+    return (moves.groupBy(F.col("before.visit_id").alias("visit_id"),
+                          F.col("before.visit_time").alias("visit_time"))
+            .agg(F.max_by(F.struct(F.col("after.visit_id").alias("to_id"),
+                                   F.col("after.visit_time").alias("to_time")),
+                          F.struct("lsn", "topic_partition", "record_offset")).alias("e"))
+            .select("visit_id", "visit_time", "e.to_id", "e.to_time"))
+
+
+def follow_moves(edges: DataFrame, max_rounds: int = 1000, checkpoint_every: int = 8) -> DataFrame:
+    """From every key with an outgoing move, the key its chain of moves ends at, and the hops taken.
+
+    Walks all chains one edge per round with a join; each chain carries the
+    keys it has visited so a cycle stops before a key repeats. Rounds end when
+    no chain advanced. Lineage is cut with ``checkpoint()`` every few rounds.
+    """
+    edges = edges.cache()
+    key = F.struct(F.col("visit_id"), F.col("visit_time"))
+    walk = edges.select("visit_id", "visit_time", F.col("to_id").alias("cur_id"),
+                        F.col("to_time").alias("cur_time"), F.lit(1).alias("hops"),
+                        F.array(key, F.struct(F.col("to_id").alias("visit_id"),
+                                              F.col("to_time").alias("visit_time"))).alias("seen"),
+                        F.lit(True).alias("active"))
+    step = edges.select(F.col("visit_id").alias("cur_id"), F.col("visit_time").alias("cur_time"),
+                        F.col("to_id").alias("nxt_id"), F.col("to_time").alias("nxt_time"))
+    for i in range(max_rounds):
+        joined = walk.join(step, ["cur_id", "cur_time"], "left")
+        nxt = F.struct(F.col("nxt_id").alias("visit_id"), F.col("nxt_time").alias("visit_time"))
+        moves = F.col("active") & F.col("nxt_id").isNotNull() & ~F.array_contains(F.col("seen"), nxt)
+        walk = joined.select(
+            "visit_id", "visit_time",
+            F.when(moves, F.col("nxt_id")).otherwise(F.col("cur_id")).alias("cur_id"),
+            F.when(moves, F.col("nxt_time")).otherwise(F.col("cur_time")).alias("cur_time"),
+            (F.col("hops") + F.when(moves, 1).otherwise(0)).alias("hops"),
+            F.when(moves, F.array_append(F.col("seen"), nxt)).otherwise(F.col("seen")).alias("seen"),
+            moves.alias("active"))
+        if (i + 1) % checkpoint_every == 0:
+            walk = walk.checkpoint()
+        else:
+            walk = walk.cache()
+        if walk.where("active").isEmpty():
+            break
+    return walk.select("visit_id", "visit_time", F.col("cur_id").alias("final_visit_id"),
+                       F.col("cur_time").alias("final_visit_time"), F.col("hops").cast("int").alias("hops"))

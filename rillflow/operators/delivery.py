@@ -65,15 +65,16 @@ def unpack_requests(requests: DataFrame) -> DataFrame:
     """Add ``messages`` (array of element structs with ``id``), ``total_count``,
     ``fallback``, ``unreachable``, ``reason`` (first rejection reason or null)
     and ``route_hint`` (``publish`` / ``spool_unreachable`` / ``rejected``)."""
-    body = J.parse(F.col("body"))
-    arr = body.try_cast("array<variant>")
-    parsed = requests.select("*", body.isNotNull().alias("_is_json"), arr.alias("_arr"))
+    parsed = J.computed_once(requests, {"_body": J.parse(F.col("body"))})
+    parsed = parsed.withColumns({"_is_json": F.col("_body").isNotNull(),
+                                 "_arr": F.col("_body").try_cast("array<variant>")}).drop("_body")
     elements = F.transform(F.col("_arr"), _element)
-    with_elems = parsed.withColumn("_elems", elements)
-    messages = F.transform(F.col("_elems"), lambda m: m.withField("id", payload_id(m["payload"])))
+    messages = F.transform(elements, lambda m: m.withField("id", payload_id(m["payload"])))
+    # each body is unpacked once, however the requests are filtered afterwards
+    with_elems = J.computed_once(parsed, {"messages": messages})
     fallback = F.col("endpoint") == FALLBACK_ENDPOINT
     unreachable = fallback & F.coalesce(F.col("broker_reachable") == F.lit(False), F.lit(False))
-    out = with_elems.withColumn("messages", messages).withColumns({
+    out = with_elems.withColumns({
         "fallback": fallback,
         "unreachable": unreachable,
         "total_count": F.coalesce(F.size("_arr"), F.lit(0)).cast("long").alias("total_count"),
@@ -87,7 +88,7 @@ def unpack_requests(requests: DataFrame) -> DataFrame:
     out = out.withColumn("reason", reason)
     hint = F.when(F.col("reason").isNotNull(), F.lit("rejected")) \
         .when(F.col("unreachable"), F.lit("spool_unreachable")).otherwise(F.lit("publish"))
-    return out.withColumn("route_hint", hint).drop("_is_json", "_arr", "_elems")
+    return out.withColumn("route_hint", hint).drop("_is_json", "_arr")
 
 
 def explode_messages(unpacked: DataFrame, *cols: str) -> DataFrame:

@@ -28,28 +28,28 @@ def _as_text(col: str) -> F.Column:
 
 def parse_envelopes(spark: SparkSession, root: str, topic: str = VISITS_TOPIC) -> DataFrame:
     """Op and after-image device fields of every record of ``topic`` (nulls for bad input)."""
-    records = cdc.distinct_records(_records(spark, root, topic))
+    records = cdc.distinct_records(_records(spark, root, topic), "record_value")
     return cdc.parse_envelope(records).select("topic_partition", "record_offset", "op",
                                               "device_type", "device_os")
 
 
 def insert_after_images(spark: SparkSession, root: str, topic: str = VISITS_TOPIC) -> DataFrame:
     """Newly inserted page-visit rows: the after image of every insert record."""
-    records = cdc.distinct_records(_records(spark, root, topic))
+    records = cdc.distinct_records(_records(spark, root, topic), "record_value")
     return cdc.insert_images(records).select("topic_partition", "record_offset", *VISIT_COLUMNS)
 
 
 def insert_counter_batch(spark: SparkSession, root: str, topic: str = VISITS_TOPIC,
                          dims=("device_type", "device_os")) -> DataFrame:
     """Inserted page-visit rows per device type and OS, over the topic from its first record."""
-    records = cdc.distinct_records(_records(spark, root, topic))
+    records = cdc.distinct_records(_records(spark, root, topic), "record_value")
     return cdc.count_inserts(records, dims).select(*dims, "n_inserts")
 
 
 def unique_inserts_by_device(spark: SparkSession, root: str, topic: str = VISITS_TOPIC) -> DataFrame:
     """Insert counts with connector re-sends counted once: one insert per (record_key, lsn)."""
-    records = _records(spark, root, topic)
-    v = cdc.value_json()
+    records = J.computed_once(_records(spark, root, topic), {"_v": cdc.value_json()})
+    v = F.col("_v")
     env = records.select(
         "record_key", "topic_partition", "record_offset",
         J.string_at(v, "$.payload.op").alias("op"),
@@ -73,7 +73,7 @@ def change_topic_dump(spark: SparkSession, root: str, topic: str = VISITS_TOPIC)
 
 def decode_changes(spark: SparkSession, root: str) -> DataFrame:
     """Every record labelled insert, update, delete, tombstone, other or malformed, with both images."""
-    decoded = cdc.decode_records(cdc.distinct_records(_records(spark, root)))
+    decoded = cdc.decode_records(cdc.distinct_records(_records(spark, root), "record_key", "record_value"))
     return decoded.select("topic", "topic_partition", "record_offset", "visit_id", "visit_time",
                           "kind", "op", "before", "after")
 
@@ -81,15 +81,10 @@ def decode_changes(spark: SparkSession, root: str) -> DataFrame:
 def route_changes(spark: SparkSession, root: str, include=("site_tracking",),
                   prefix: str = "replica") -> DataFrame:
     """Changes of the included schemas, renamed to the topic ``prefix.schema.table``."""
-    decoded = cdc.decode_records(cdc.distinct_records(_records(spark, root)))
-    parts = F.split(F.col("topic"), r"\.")
-    schema = F.coalesce(F.col("src_schema"), parts.getItem(1))
-    table = F.coalesce(F.col("src_table"), parts.getItem(2))
-    return (decoded
-            .where(schema.isin(list(include)))
-            .select(F.concat_ws(".", F.lit(prefix), schema, table).alias("topic"),
-                    F.col("topic").alias("source_topic"), "topic_partition", "record_offset",
-                    _as_text("record_key"), _as_text("record_value")))
+    decoded = cdc.decode_records(cdc.distinct_records(_records(spark, root), "record_key", "record_value"))
+    return cdc.route_changes(decoded, include, prefix).select(
+        "topic", "source_topic", "topic_partition", "record_offset", _as_text("record_key"),
+        _as_text("record_value"))
 
 
 # --- compaction, re-sends ----------------------------------------------------
@@ -166,14 +161,14 @@ def live_rows_by_device(spark: SparkSession, root: str, topic: str = VISITS_TOPI
 
 def change_op_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Distinct records per topic, UTC hour of arrival and kind."""
-    records = cdc.with_kind(cdc.distinct_records(_records(spark, root)))
+    records = cdc.with_kind(cdc.distinct_records(_records(spark, root), "record_value", "produced_at"))
     return (records.groupBy("topic", utc_hour(F.col("produced_at")).alias("hour"), "kind")
             .agg(F.count(F.lit(1)).alias("n_records")))
 
 
 def key_change_history(spark: SparkSession, root: str) -> DataFrame:
     """Per topic and row key: counts by kind, offset range, last kind and whether the row is live."""
-    decoded = cdc.decode_records(cdc.distinct_records(_records(spark, root)))
+    decoded = cdc.decode_records(cdc.distinct_records(_records(spark, root), "record_key", "record_value"))
     kind = F.col("kind")
     not_malformed = kind != cdc.MALFORMED
     return (decoded
@@ -192,7 +187,8 @@ def key_change_history(spark: SparkSession, root: str) -> DataFrame:
 
 def late_change_records(spark: SparkSession, root: str, max_lag_seconds: float = 600) -> DataFrame:
     """Records that reached the topic more than ``max_lag_seconds`` after their commit."""
-    decoded = cdc.decode_records(cdc.distinct_records(_records(spark, root)))
+    decoded = cdc.decode_records(cdc.distinct_records(_records(spark, root), "record_key", "record_value",
+                                                      "produced_at"))
     # exact difference (microsecond arrival, millisecond commit) rounded to milliseconds
     lag = F.round((F.unix_micros(F.col("produced_at")) - F.col("commit_ms") * 1000) / F.lit(1_000_000.0), 3)
     return (decoded.where(F.col("commit_ms").isNotNull())
@@ -203,7 +199,8 @@ def late_change_records(spark: SparkSession, root: str, max_lag_seconds: float =
 
 def change_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate capture-lag percentiles per topic and op (rank error about 1/accuracy)."""
-    decoded = cdc.decode_records(cdc.distinct_records(_records(spark, root)))
+    decoded = cdc.decode_records(cdc.distinct_records(_records(spark, root), "record_key", "record_value",
+                                                      "produced_at"))
     lag = seconds_between(F.col("produced_at"), F.timestamp_micros((F.col("commit_ms") * 1000).cast("long")))
     q = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
     return (decoded.where(F.col("op").isNotNull() & F.col("commit_ms").isNotNull())
@@ -213,8 +210,15 @@ def change_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10000)
                     F.col("q")[1].alias("p95_lag_s"), F.col("q")[2].alias("p99_lag_s")))
 
 
-def distinct_changed_keys_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct record keys per topic and UTC day (HyperLogLog++, ``rsd`` relative error)."""
+def distinct_changed_keys_approx(spark: SparkSession, root: str, rsd: float = 0.002) -> DataFrame:
+    """Approximate distinct record keys per topic and UTC day (HyperLogLog++ sketches).
+
+    Groups are few (topics times days), so each sketch can afford 2^19
+    registers (``rsd`` 0.002): that keeps the estimate within a few tenths of a
+    percent for large groups, and makes a register collision, which would
+    cost a small group a whole key, very unlikely. Sketches merge partially
+    before the shuffle, so only one fixed-size sketch per group and task moves.
+    """
     records = _records(spark, root)
     return (records.groupBy("topic", utc_date(F.col("produced_at")).alias("day"))
             .agg(F.approx_count_distinct("record_key", rsd).cast("double").alias("approx_keys")))
@@ -222,56 +226,11 @@ def distinct_changed_keys_approx(spark: SparkSession, root: str, rsd: float = 0.
 
 # --- key moves and version history --------------------------------------------
 
-def key_moves(decoded: DataFrame) -> DataFrame:
-    """Edges from a before key to an after key, one per source key (highest lsn wins)."""
-    moves = decoded.where(
-        (F.col("op") == "u") & F.col("before").isNotNull() & F.col("after").isNotNull()
-        & ~(F.col("before.visit_id").eqNullSafe(F.col("after.visit_id"))
-            & F.col("before.visit_time").eqNullSafe(F.col("after.visit_time"))))
-    return (moves.groupBy(F.col("before.visit_id").alias("visit_id"),
-                          F.col("before.visit_time").alias("visit_time"))
-            .agg(F.max_by(F.struct(F.col("after.visit_id").alias("to_id"),
-                                   F.col("after.visit_time").alias("to_time")),
-                          F.struct("lsn", "topic_partition", "record_offset")).alias("e"))
-            .select("visit_id", "visit_time", "e.to_id", "e.to_time"))
-
-
 def key_lineage(spark: SparkSession, root: str, topic: str = VISITS_TOPIC,
                 max_rounds: int = 1000, checkpoint_every: int = 8) -> DataFrame:
-    """Follow key moves from every moved key to the key it ends at.
-
-    Walks all chains one edge per round with a join; each chain carries the
-    keys it has visited so a cycle stops before a key repeats. Rounds end when
-    no chain advanced. Lineage is cut with ``checkpoint()`` every few rounds.
-    """
-    edges = key_moves(cdc.decode_records(_records(spark, root, topic))).cache()
-    key = F.struct(F.col("visit_id"), F.col("visit_time"))
-    walk = edges.select("visit_id", "visit_time", F.col("to_id").alias("cur_id"),
-                        F.col("to_time").alias("cur_time"), F.lit(1).alias("hops"),
-                        F.array(key, F.struct(F.col("to_id").alias("visit_id"),
-                                              F.col("to_time").alias("visit_time"))).alias("seen"),
-                        F.lit(True).alias("active"))
-    step = edges.select(F.col("visit_id").alias("cur_id"), F.col("visit_time").alias("cur_time"),
-                        F.col("to_id").alias("nxt_id"), F.col("to_time").alias("nxt_time"))
-    for i in range(max_rounds):
-        joined = walk.join(step, ["cur_id", "cur_time"], "left")
-        nxt = F.struct(F.col("nxt_id").alias("visit_id"), F.col("nxt_time").alias("visit_time"))
-        moves = F.col("active") & F.col("nxt_id").isNotNull() & ~F.array_contains(F.col("seen"), nxt)
-        walk = joined.select(
-            "visit_id", "visit_time",
-            F.when(moves, F.col("nxt_id")).otherwise(F.col("cur_id")).alias("cur_id"),
-            F.when(moves, F.col("nxt_time")).otherwise(F.col("cur_time")).alias("cur_time"),
-            (F.col("hops") + F.when(moves, 1).otherwise(0)).alias("hops"),
-            F.when(moves, F.array_append(F.col("seen"), nxt)).otherwise(F.col("seen")).alias("seen"),
-            moves.alias("active"))
-        if (i + 1) % checkpoint_every == 0:
-            walk = walk.checkpoint()
-        else:
-            walk = walk.cache()
-        if walk.where("active").isEmpty():
-            break
-    return walk.select("visit_id", "visit_time", F.col("cur_id").alias("final_visit_id"),
-                       F.col("cur_time").alias("final_visit_time"), F.col("hops").cast("int").alias("hops"))
+    """Follow key moves from every moved key to the key it ends at."""
+    edges = cdc.key_moves(cdc.decode_records(_records(spark, root, topic)))
+    return cdc.follow_moves(edges, max_rounds, checkpoint_every)
 
 
 def visit_version_history(spark: SparkSession, root: str, topic: str = VISITS_TOPIC,
@@ -322,7 +281,7 @@ def hot_keys_top(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     Counts are partial aggregates; each top-k is a bounded per-partition
     take-ordered, so no task ever holds more than k candidates per partition.
     """
-    decoded_keys = (cdc.distinct_records(_records(spark, root))
+    decoded_keys = (cdc.distinct_records(_records(spark, root), "record_key")
                     .select(F.try_variant_get(J.parse(F.col("record_key").cast("string")),
                                               "$.payload.visit_id", "string").alias("key_value")))
     feed = decoded_keys.groupBy("key_value").agg(F.count(F.lit(1)).alias("n_rows"))
