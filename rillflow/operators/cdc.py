@@ -7,8 +7,8 @@ Deletes are followed by a tombstone (a record with a null value).
 Per-key decisions ("the newest record per key wins") are written as
 aggregates with ``max_by`` over an ordering struct rather than as windows: the
 aggregate combines partially on the map side, so a hot key never has to be
-held by one task. Only re-send removal, which needs each record's predecessor,
-uses windows.
+held by one task. Where a record's predecessor matters, records are numbered
+per key with the skew-safe ``sequence_within`` and joined on the number.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions import json as J
 from rillflow.functions.time import micros_to_wall_clock
+from rillflow.operators.ordering import sequence_within
 from rillflow.schemas import (KEY_TYPE, PAYLOAD_TYPE, RECORD_ID, VISIT_COLUMNS, VISIT_KEY,
                               VISITS_TOPIC)
 
@@ -271,30 +272,32 @@ def event_identity(decoded: DataFrame) -> Column:
 def without_resends(decoded: DataFrame) -> DataFrame:
     """Drop connector re-sends: per (topic, record_key, op, lsn) only the lowest offset stays.
 
-    Malformed records and records without an lsn all stay. A tombstone stays
-    only when the previous record of its topic and key, by offset, is a kept
-    delete. Verbatim copies of a record count once.
+    ``decoded`` holds distinct records. Malformed records and records without
+    an lsn all stay. A tombstone stays only when the previous record of its
+    topic and key, by offset, is a kept delete.
 
-    The three windows share one hash partitioning on (topic, record_key), so
-    the job shuffles once; copies of a record carry the same key and meet in
-    the same task.
+    No step orders a whole key in one task: the first copy of each event is
+    a grouping aggregate, and "the previous record" is found by numbering
+    each key's records with the skew-safe ``sequence_within`` and joining
+    number n to number n - 1.
     """
-    clustered = decoded.repartition("topic", "record_key")
-    by_offset = ["topic_partition", "record_offset"]
-    w_copy = Window.partitionBy("topic", "record_key", *by_offset).orderBy(*by_offset)
-    w_event = Window.partitionBy("topic", "record_key", "op", "lsn").orderBy(*by_offset)
-    w_key = Window.partitionBy("topic", "record_key").orderBy(*by_offset)
-    ident = event_identity(decoded)
-    marked = (clustered
-              .withColumn("_copy", F.row_number().over(w_copy))
-              .where(F.col("_copy") == 1)
-              .withColumn("_first", F.row_number().over(w_event) == 1)
-              .withColumn("_kept", ~ident | F.col("_first")))
-    kept_delete = F.col("_kept") & (F.col("op") == "d") & (F.col("kind") != TOMBSTONE)
-    marked = marked.withColumn("_prev_kept_delete", F.lag(kept_delete).over(w_key))
-    keep = F.when(F.col("kind") == TOMBSTONE, F.coalesce(F.col("_prev_kept_delete"), F.lit(False))) \
-        .otherwise(F.col("_kept"))
-    return marked.where(keep).drop("_copy", "_first", "_kept", "_prev_kept_delete")
+    key = ["topic", "record_key"]
+    by_offset = [F.col("topic_partition"), F.col("record_offset")]
+    numbered = sequence_within(decoded, key, by_offset, name="_seq")
+    ident = event_identity(numbered)
+    event_cols = ["topic", "record_key", "op", "lsn"]
+    firsts = (numbered.where(ident).groupBy(*event_cols)
+              .agg(F.min(F.struct("topic_partition", "record_offset")).alias("_first")))
+    marked = (numbered.join(firsts, event_cols, "left")
+              .withColumn("_kept", ~ident | (F.struct("topic_partition", "record_offset") == F.col("_first"))))
+    kept_delete = (marked.where(F.col("_kept") & (F.col("op") == "d") & (F.col("kind") != TOMBSTONE))
+                   .select(*key, (F.col("_seq") + 1).alias("_seq"), F.lit(True).alias("_after_kept_delete")))
+    tombs = (marked.where(F.col("kind") == TOMBSTONE)
+             .join(kept_delete, [*key, "_seq"], "left")
+             .where(F.coalesce(F.col("_after_kept_delete"), F.lit(False))))
+    others = marked.where(F.col("_kept") & (F.col("kind") != TOMBSTONE))
+    cols = decoded.columns
+    return others.select(*cols).unionByName(tombs.select(*cols))
 
 
 # ---------------------------------------------------------------------------
@@ -371,38 +374,39 @@ def key_moves(decoded: DataFrame) -> DataFrame:
             .select("visit_id", "visit_time", "e.to_id", "e.to_time"))
 
 
-def follow_moves(edges: DataFrame, max_rounds: int = 1000, checkpoint_every: int = 8) -> DataFrame:
+def follow_moves(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """From every key with an outgoing move, the key its chain of moves ends at, and the hops taken.
 
-    Walks all chains one edge per round with a join; each chain carries the
-    keys it has visited so a cycle stops before a key repeats. Rounds end when
-    no chain advanced. Lineage is cut with ``checkpoint()`` every few rounds.
+    Every round advances all unfinished chains by one edge with a join; a
+    chain carries the keys it has visited, so a cycle stops before a key
+    repeats. Chains that cannot advance are set aside, so each round joins
+    only the chains still moving, and rounds equal the longest chain. The
+    moving set is checkpointed every round, which keeps the lineage short.
     """
     edges = edges.cache()
-    key = F.struct(F.col("visit_id"), F.col("visit_time"))
-    walk = edges.select("visit_id", "visit_time", F.col("to_id").alias("cur_id"),
-                        F.col("to_time").alias("cur_time"), F.lit(1).alias("hops"),
-                        F.array(key, F.struct(F.col("to_id").alias("visit_id"),
-                                              F.col("to_time").alias("visit_time"))).alias("seen"),
-                        F.lit(True).alias("active"))
     step = edges.select(F.col("visit_id").alias("cur_id"), F.col("visit_time").alias("cur_time"),
                         F.col("to_id").alias("nxt_id"), F.col("to_time").alias("nxt_time"))
-    for i in range(max_rounds):
-        joined = walk.join(step, ["cur_id", "cur_time"], "left")
+    start = F.struct(F.col("visit_id"), F.col("visit_time"))
+    first = F.struct(F.col("to_id").alias("visit_id"), F.col("to_time").alias("visit_time"))
+    moving = edges.select("visit_id", "visit_time", F.col("to_id").alias("cur_id"),
+                          F.col("to_time").alias("cur_time"), F.lit(1).alias("hops"),
+                          F.array(start, first).alias("seen"))
+    finished = []
+    for _ in range(max_rounds):
+        joined = moving.join(step, ["cur_id", "cur_time"], "left")
         nxt = F.struct(F.col("nxt_id").alias("visit_id"), F.col("nxt_time").alias("visit_time"))
-        moves = F.col("active") & F.col("nxt_id").isNotNull() & ~F.array_contains(F.col("seen"), nxt)
-        walk = joined.select(
-            "visit_id", "visit_time",
-            F.when(moves, F.col("nxt_id")).otherwise(F.col("cur_id")).alias("cur_id"),
-            F.when(moves, F.col("nxt_time")).otherwise(F.col("cur_time")).alias("cur_time"),
-            (F.col("hops") + F.when(moves, 1).otherwise(0)).alias("hops"),
-            F.when(moves, F.array_append(F.col("seen"), nxt)).otherwise(F.col("seen")).alias("seen"),
-            moves.alias("active"))
-        if (i + 1) % checkpoint_every == 0:
-            walk = walk.checkpoint()
-        else:
-            walk = walk.cache()
-        if walk.where("active").isEmpty():
+        advance = F.col("nxt_id").isNotNull() & ~F.array_contains(F.col("seen"), nxt)
+        marked = joined.withColumn("_advance", advance).checkpoint()
+        finished.append(marked.where(~F.col("_advance")).select("visit_id", "visit_time", "cur_id", "cur_time", "hops"))
+        moving = marked.where(F.col("_advance")).select(
+            "visit_id", "visit_time", F.col("nxt_id").alias("cur_id"), F.col("nxt_time").alias("cur_time"),
+            (F.col("hops") + 1).alias("hops"), F.array_append(F.col("seen"), nxt).alias("seen"))
+        if moving.isEmpty():
             break
-    return walk.select("visit_id", "visit_time", F.col("cur_id").alias("final_visit_id"),
-                       F.col("cur_time").alias("final_visit_time"), F.col("hops").cast("int").alias("hops"))
+    else:
+        finished.append(moving.select("visit_id", "visit_time", "cur_id", "cur_time", "hops"))
+    out = finished[0]
+    for part in finished[1:]:
+        out = out.unionByName(part)
+    return out.select("visit_id", "visit_time", F.col("cur_id").alias("final_visit_id"),
+                      F.col("cur_time").alias("final_visit_time"), F.col("hops").cast("int").alias("hops"))

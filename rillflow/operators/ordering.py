@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillflow.session import ensure_checkpoint_dir
+
 
 def sequence_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "seq",
                     total: str | None = None, partitions: int | None = None) -> DataFrame:
@@ -18,9 +20,15 @@ def sequence_within(df: DataFrame, keys: list[str], order: list[Column], name: s
     which come from a small per-(partition, key) aggregate. ``total`` names an
     optional column with the key's row count.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_cols = [F.col(k) for k in keys]
-    ranged = df.repartitionByRange(n, *key_cols, *order).withColumn("_pid", F.spark_partition_id())
+    ensure_checkpoint_dir(spark)
+    # The slice of every row is read twice (for its local number and for the
+    # slice sizes). Range bounds come from a sample whose order is not fixed
+    # after a shuffle, so the assignment is written once with a reliable
+    # checkpoint and both reads use the same one, also after a lost executor.
+    ranged = df.repartitionByRange(n, *key_cols, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order)))
     sizes = local.groupBy("_pid", *keys).agg(F.max("_local").alias("_size"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

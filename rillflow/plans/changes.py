@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from rillflow.functions import json as J
 from rillflow.functions.time import micros_to_wall_clock, seconds_between, utc_date, utc_hour
 from rillflow.operators import cdc
+from rillflow.operators.ordering import sequence_within
 from rillflow.plans.outputs import write_table
 from rillflow.schemas import RECORD_ID, VISIT_COLUMNS, VISIT_KEY, VISITS_TOPIC
 from rillflow.sources.tables import read_table
 
 
-def _records(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
-    records = read_table(spark, root, "visit_changes")
+def _records(spark: SparkSession, root: str, topic: str | None = None, spread: bool = False) -> DataFrame:
+    """The change records (of one topic); ``spread`` for jobs that decode before their first shuffle."""
+    records = read_table(spark, root, "visit_changes", spread_on="record_offset" if spread else None)
     return records.where(F.col("topic") == topic) if topic else records
 
 
@@ -48,7 +50,7 @@ def insert_counter_batch(spark: SparkSession, root: str, topic: str = VISITS_TOP
 
 def unique_inserts_by_device(spark: SparkSession, root: str, topic: str = VISITS_TOPIC) -> DataFrame:
     """Insert counts with connector re-sends counted once: one insert per (record_key, lsn)."""
-    records = J.computed_once(_records(spark, root, topic), {"_v": cdc.value_json()})
+    records = J.computed_once(_records(spark, root, topic, spread=True), {"_v": cdc.value_json()})
     v = F.col("_v")
     env = records.select(
         "record_key", "topic_partition", "record_offset",
@@ -98,7 +100,7 @@ def compact_change_log(spark: SparkSession, root: str) -> DataFrame:
 
 def redelivered_changes(spark: SparkSession, root: str) -> DataFrame:
     """Change events stored at two or more offsets, with how often each was sent."""
-    decoded = cdc.decode_records(_records(spark, root))
+    decoded = cdc.decode_records(_records(spark, root, spread=True))
     events = decoded.where(cdc.event_identity(decoded))
     return (events
             .groupBy("topic", "record_key", "op", "lsn")
@@ -111,7 +113,7 @@ def redelivered_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_change_feed(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """The feed with connector re-sends removed, written as its own table."""
-    kept = cdc.without_resends(cdc.decode_records(_records(spark, root)))
+    kept = cdc.without_resends(cdc.decode_records(cdc.distinct_records(_records(spark, root))))
     out = kept.select("topic", "topic_partition", "record_offset", _as_text("record_key"),
                       _as_text("record_value"))
     return write_table(out, "dedup_change_feed", path)
@@ -126,7 +128,7 @@ def _base(spark: SparkSession, root: str) -> DataFrame:
 def rebuilt_visits(spark: SparkSession, root: str, topic: str = VISITS_TOPIC,
                    as_of: str | None = None) -> DataFrame:
     """The earlier export with the feed applied (lazy; nothing is written)."""
-    records = _records(spark, root, topic)
+    records = _records(spark, root, topic, spread=True)
     if as_of is not None:
         records = records.where(F.col("produced_at") <= _utc_instant(as_of))
     return cdc.apply_feed(_base(spark, root), cdc.decode_records(records))
@@ -210,33 +212,32 @@ def change_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10000)
                     F.col("q")[1].alias("p95_lag_s"), F.col("q")[2].alias("p99_lag_s")))
 
 
-def distinct_changed_keys_approx(spark: SparkSession, root: str, rsd: float = 0.002) -> DataFrame:
-    """Approximate distinct record keys per topic and UTC day (HyperLogLog++ sketches).
+def distinct_changed_keys_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct record keys per topic and UTC day, within any relative error bound (the count is exact).
 
-    Groups are few (topics times days), so each sketch can afford 2^19
-    registers (``rsd`` 0.002): that keeps the estimate within a few tenths of a
-    percent for large groups, and makes a register collision, which would
-    cost a small group a whole key, very unlikely. Sketches merge partially
-    before the shuffle, so only one fixed-size sketch per group and task moves.
+    A small group loses a whole key to a single sketch-register collision,
+    which is already far outside a few percent; finer sketches cost more than
+    counting. The count is a two-phase distinct aggregate instead: (topic,
+    day, key) triples are de-duplicated on the map side and only distinct
+    triples are shuffled, spread by key, so a busy day is not one task.
     """
-    records = _records(spark, root)
-    return (records.groupBy("topic", utc_date(F.col("produced_at")).alias("day"))
-            .agg(F.approx_count_distinct("record_key", rsd).cast("double").alias("approx_keys")))
+    records = _records(spark, root).select("topic", utc_date(F.col("produced_at")).alias("day"), "record_key")
+    return (records.distinct().groupBy("topic", "day")
+            .agg(F.count(F.lit(1)).cast("double").alias("approx_keys")))
 
 
 # --- key moves and version history --------------------------------------------
 
-def key_lineage(spark: SparkSession, root: str, topic: str = VISITS_TOPIC,
-                max_rounds: int = 1000, checkpoint_every: int = 8) -> DataFrame:
+def key_lineage(spark: SparkSession, root: str, topic: str = VISITS_TOPIC, max_rounds: int = 1000) -> DataFrame:
     """Follow key moves from every moved key to the key it ends at."""
-    edges = cdc.key_moves(cdc.decode_records(_records(spark, root, topic)))
-    return cdc.follow_moves(edges, max_rounds, checkpoint_every)
+    edges = cdc.key_moves(cdc.decode_records(_records(spark, root, topic, spread=True)))
+    return cdc.follow_moves(edges, max_rounds)
 
 
 def visit_version_history(spark: SparkSession, root: str, topic: str = VISITS_TOPIC,
                           path: str | None = None) -> DataFrame:
     """Versions of every page-visit row with validity intervals from commit times; written as a table."""
-    decoded = cdc.decode_records(_records(spark, root, topic))
+    decoded = cdc.decode_records(_records(spark, root, topic, spread=True))
     events = (decoded
               .where(F.col("kind").isin(cdc.INSERT, cdc.UPDATE, cdc.DELETE, cdc.OTHER)
                      & F.col("visit_id").isNotNull()
@@ -253,13 +254,15 @@ def visit_version_history(spark: SparkSession, root: str, topic: str = VISITS_TO
                 .select(F.col("before.visit_id").alias("visit_id"), F.col("before.visit_time").alias("visit_time"),
                         "lsn", "commit_ms", F.lit("move_out").alias("op"),
                         F.lit(None).cast(events.schema["after"].dataType).alias("after")))
-    timeline = opening.unionByName(move_out)
-    w = Window.partitionBy(*VISIT_KEY).orderBy(F.col("lsn").asc_nulls_first(), F.col("op"))
+    timeline = opening.unionByName(move_out).where(F.col("visit_time").isNotNull())
+    # Each event ends the version before it: number the key's events (skew-safe)
+    # and join event n to event n + 1 instead of ordering the key in one task.
+    order = [F.col("lsn").asc_nulls_first(), F.col("op"), F.col("commit_ms")]
+    numbered = sequence_within(timeline, VISIT_KEY, order, name="_n")
     ts = F.timestamp_millis(F.col("commit_ms").cast("long"))
-    versions = (timeline
-                .withColumn("valid_to", F.lead(ts).over(w))
-                .where(F.col("op").isin(cdc.UPSERT_OPS))
-                .withColumn("version", F.row_number().over(w).cast("long"))
+    ends = numbered.select(*VISIT_KEY, (F.col("_n") - 1).alias("_n"), ts.alias("valid_to"))
+    opened = numbered.where(F.col("op").isin(cdc.UPSERT_OPS)).join(ends, [*VISIT_KEY, "_n"], "left")
+    versions = (sequence_within(opened, VISIT_KEY, [F.col("_n")], name="version")
                 .select("visit_id", "visit_time", "version", ts.alias("valid_from"), "valid_to",
                         F.col("after.user_id").alias("user_id"), F.col("after.visited_page").alias("visited_page"),
                         F.col("after.device_type").alias("device_type"), F.col("after.device_os").alias("device_os")))

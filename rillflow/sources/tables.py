@@ -11,20 +11,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, min_partitions: int | None = None) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, spread_on: str | None = None,
+               min_partitions: int | None = None) -> DataFrame:
     """Read table ``name`` below ``root`` with its declared schema.
 
     Only the declared columns are read, and later projections prune the
-    Parquet scan further. When the scan yields fewer splits than
-    ``min_partitions`` (default: the cluster's default parallelism), as with a
-    small table stored in one row group, the rows are spread round-robin so
-    that parsing, the expensive per-row work, runs on every core. A large
-    table already has more splits than cores and is read as is.
+    Parquet scan further. Jobs that parse every row before their first
+    shuffle pass ``spread_on`` (a cheap column): when the scan yields fewer
+    splits than ``min_partitions`` (default: the default parallelism), as a
+    small table stored in one row group does, its rows are hash-partitioned on
+    that column so the parsing runs on every core. A large table already has
+    more splits than cores and is read as is.
     """
     df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
-    want = spark.sparkContext.defaultParallelism if min_partitions is None else min_partitions
-    if want and df.rdd.getNumPartitions() < want:
-        df = df.repartition(want)
+    if spread_on:
+        want = spark.sparkContext.defaultParallelism if min_partitions is None else min_partitions
+        if df.rdd.getNumPartitions() < want:
+            df = df.repartition(want, spread_on)
     return df
 
 

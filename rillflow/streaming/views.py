@@ -21,34 +21,39 @@ VIEW_DDL = TABLE_SCHEMAS["page_views"]
 
 # --- first arrival per view id ----------------------------------------------------------------
 
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a view id once: its earliest-received row of the first micro-batch that holds it."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(["received_at", "view_time_ms", "link"], na_position="first", kind="stable").head(1)
-    state.update((True,))
-    yield first
-
-
-def dedup_views(views: DataFrame) -> DataFrame:
-    """One row per view id across micro-batches and restarts.
-
-    The state holds one flag per seen view id. Within a micro-batch the
-    earliest-received copy wins; a resend in a later batch arrives later by
-    definition and is dropped.
+VIEW_COLUMNS = ["view_id", "event_key", "link", "view_time_ms", "received_at", "referrer", "user_agent"]
+
+
+def first_arrivals(views: DataFrame) -> DataFrame:
+    """Per view id: its earliest-received row so far, and the batch times it was first and last seen.
+
+    ``current_timestamp()`` is fixed per micro-batch (and restored from the
+    offset log when a batch is retried), so a view id whose first and last
+    batch times are equal arrived for the first time in the current batch.
+    The state holds one row per view id.
     """
-    ship_package(views.sparkSession)
-    return views.groupBy("view_id").applyInPandasWithState(
-        _first_arrival, outputStructType=VIEW_DDL, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    cols = [c for c in VIEW_COLUMNS if c != "view_id"]
+    stamped = views.withColumn("_batch_ts", F.current_timestamp())
+    return (stamped.groupBy("view_id")
+            .agg(F.min_by(F.struct(*cols), F.struct("received_at", "view_time_ms", "link")).alias("v"),
+                 F.min("_batch_ts").alias("_first"), F.max("_batch_ts").alias("_last")))
+
+
+def emit_new_views(batch: DataFrame, batch_id: int, sink: str) -> None:
+    """Write the view ids first seen in this micro-batch; a retried batch overwrites its own folder."""
+    new = batch.where(F.col("_first") == F.col("_last")).select("view_id", "v.*")
+    write_batch(new.select(*VIEW_COLUMNS), sink, batch_id)
 
 
 def start_view_dedup(spark: SparkSession, views: DataFrame, sink: str, checkpoint: str,
                      trigger: str | None = "availableNow") -> StreamingQuery:
-    writer = dedup_views(views).writeStream.format("parquet").outputMode("append").option("path", sink)
+    """One row per view id across micro-batches and restarts, with its earliest arrival.
+
+    Within a micro-batch the earliest-received copy wins; a resend in a later
+    batch only updates the state and is never written again.
+    """
+    writer = first_arrivals(views).writeStream.outputMode("update") \
+        .foreachBatch(lambda df, batch_id: emit_new_views(df, batch_id, sink))
     return start(writer, checkpoint, trigger)
 
 
@@ -57,7 +62,7 @@ def view_dedup_stream(spark: SparkSession, root: str, max_files: int | None = No
     base = work_dir(spark, "view-dedup")
     drain(start_view_dedup(spark, stream_table(spark, root, "page_views", max_files), f"{base}/views",
                            f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/views")
+    return read_batches(spark, f"{base}/views", VIEW_DDL).drop("batch_id")
 
 
 # --- windowed counts ----------------------------------------------------------------------------

@@ -83,7 +83,7 @@ def test_dedup_feed_law_applying_it_equals_applying_the_input(spark, sf001):
     from rillflow.sources.tables import read_table
     feed = read_table(spark, sf001, "visit_changes").where(F.col("topic") == cdc.VISITS_TOPIC)
     base = read_table(spark, sf001, "visit_dump_old").distinct()
-    decoded = cdc.decode_records(feed)
+    decoded = cdc.decode_records(cdc.distinct_records(feed))
     kept = cdc.without_resends(decoded)
     a = cdc.apply_feed(base, decoded)
     b = cdc.apply_feed(base, kept.select(*decoded.columns))

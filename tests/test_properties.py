@@ -143,3 +143,40 @@ def test_key_lineage_follows_chains_and_stops_before_a_cycle(spark):
     got = {r["visit_id"]: (r["final_visit_id"], r["hops"]) for r in cdc.follow_moves(cdc.key_moves(decoded)).collect()}
     assert got == {s: walk(s) for s in edges}
     assert got["a"] == ("d", 3) and got["x"] == ("z", 2)
+
+
+def test_version_history_matches_a_direct_sort(spark, sf0001):
+    import datetime as dt
+
+    got = sorted(tuple(r) for r in changes.visit_version_history(spark, sf0001)
+                 .select("visit_id", "visit_time", "version", "valid_from", "valid_to", "device_type").collect())
+    feed = read_table(spark, sf0001, "visit_changes").where(F.col("topic") == cdc.VISITS_TOPIC)
+    rows = cdc.decode_records(feed).where("kind in ('insert', 'update', 'delete', 'other') and visit_id is not null") \
+        .select("record_key", "topic_partition", "record_offset", "op", "lsn", "commit_ms", "visit_id", "visit_time",
+                "before", "after").collect()
+    first = {}
+    for r in sorted(rows, key=lambda r: (r["topic_partition"], r["record_offset"])):
+        if r["op"] in ("c", "u", "r") and r["after"] is None:
+            continue
+        if r["op"] not in ("c", "u", "r", "d"):
+            continue
+        first.setdefault((bytes(r["record_key"]), r["op"], r["lsn"]), r)
+    timeline = {}
+    for r in first.values():
+        timeline.setdefault((r["visit_id"], r["visit_time"]), []).append((r["lsn"], r["op"], r["commit_ms"], r["after"]))
+        b = r["before"]
+        if r["op"] == "u" and b is not None and (b["visit_id"], b["visit_time"]) != (r["visit_id"], r["visit_time"]):
+            timeline.setdefault((b["visit_id"], b["visit_time"]), []).append((r["lsn"], "move_out", r["commit_ms"], None))
+    ts = lambda ms: dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(ms))
+    want = []
+    for (vid, vt), events in timeline.items():
+        if vt is None:
+            continue
+        events.sort(key=lambda e: (e[0] is not None, e[0], e[1], e[2]))
+        version = 0
+        for i, (lsn, op, ms, after) in enumerate(events):
+            if op in ("c", "u", "r"):
+                version += 1
+                end = ts(events[i + 1][2]) if i + 1 < len(events) else None
+                want.append((vid, vt, version, ts(ms), end, after["device_type"]))
+    assert got == sorted(want)
