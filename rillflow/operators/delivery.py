@@ -104,10 +104,11 @@ def ledger(unpacked: DataFrame) -> DataFrame:
     """
     msgs = explode_messages(unpacked.where(F.col("route_hint") != "rejected"),
                             "request_id", "event_key", "topic", "received_at", "route_hint")
+    # the request's own columns are fixed per request_id: any row's value is the value
     return (msgs.where(F.col("id").isNotNull())
             .groupBy("request_id", "id")
-            .agg(F.first("event_key").alias("event_key"), F.first("topic").alias("topic"),
-                 F.first("received_at").alias("received_at"), F.first("route_hint").alias("route_hint"),
+            .agg(F.any_value("event_key").alias("event_key"), F.any_value("topic").alias("topic"),
+                 F.any_value("received_at").alias("received_at"), F.any_value("route_hint").alias("route_hint"),
                  F.min("pos").alias("pos"), F.max_by("payload", "pos").alias("payload")))
 
 

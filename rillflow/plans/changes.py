@@ -102,18 +102,20 @@ def redelivered_changes(spark: SparkSession, root: str) -> DataFrame:
     """Change events stored at two or more offsets, with how often each was sent."""
     decoded = cdc.decode_records(_records(spark, root, spread=True))
     events = decoded.where(cdc.event_identity(decoded))
+    # visit_id and visit_time are read from record_key, so grouping by them splits nothing
     return (events
-            .groupBy("topic", "record_key", "op", "lsn")
+            .groupBy("topic", "record_key", "op", "lsn", "visit_id", "visit_time")
             .agg(F.count_distinct("topic_partition", "record_offset").alias("n_copies"),
-                 F.min("record_offset").alias("first_offset"),
-                 F.first("visit_id").alias("visit_id"), F.first("visit_time").alias("visit_time"))
+                 F.min("record_offset").alias("first_offset"))
             .where(F.col("n_copies") >= 2)
             .select("topic", "visit_id", "visit_time", "op", "lsn", "n_copies", "first_offset"))
 
 
 def dedup_change_feed(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """The feed with connector re-sends removed, written as its own table."""
-    kept = cdc.without_resends(cdc.decode_records(cdc.distinct_records(_records(spark, root))))
+    decoded = cdc.decode_records(cdc.distinct_records(_records(spark, root), "record_key", "record_value"))
+    kept = cdc.without_resends(decoded.select("topic", "topic_partition", "record_offset", "record_key",
+                                              "record_value", "kind", "op", "lsn"))
     out = kept.select("topic", "topic_partition", "record_offset", _as_text("record_key"),
                       _as_text("record_value"))
     return write_table(out, "dedup_change_feed", path)

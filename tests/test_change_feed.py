@@ -44,6 +44,7 @@ def test_golden_feed_applies_and_compacts_to_six_rows(spark):
 
 def test_counter_edge_cases(spark):
     r = row("v9", 9, "x.html", 1, "pc", "Linux")
+    # made-up records, including a value cut off on purpose
     recs = [
         (key_of(r), '{"payload": {"op": "c", "after": {"device_type": "pc"', 0, 0),   # cut-off text
         (key_of(r), None, 0, 1),                                                         # tombstone

@@ -66,3 +66,17 @@ def test_sequence_within_matches_a_ranking_window_on_a_hot_key(spark):
     cols = ["key", "t", "tie", "seq", "cnt"]
     assert ours.select(cols).exceptAll(ref.select(cols)).count() == 0
     assert ours.count() == n
+
+
+def test_sequence_within_is_consistent_on_shuffled_input(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    # rows come out of a shuffle in no fixed order, so range bounds sampled twice could differ
+    df = (spark.range(20000).select((F.col("id") % 7).alias("key"), ((F.col("id") * 104729) % 5003).alias("t"),
+                                    F.col("id").alias("tie"))
+          .repartition(13).distinct())
+    order = [F.col("t"), F.col("tie")]
+    ours = sequence_within(df, ["key"], order, name="seq", partitions=11)
+    ref = df.withColumn("seq", F.row_number().over(Window.partitionBy("key").orderBy(*order)).cast("long"))
+    assert ours.count() == 20000
+    assert ours.exceptAll(ref.select(*ours.columns)).count() == 0

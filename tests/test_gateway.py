@@ -1,4 +1,7 @@
-"""Payload normalization, rejection and routing of gateway requests, on requests made up for the tests."""
+"""Payload normalization, rejection and routing of gateway requests.
+
+All requests and acks here are made up for the tests, including the broken bodies.
+"""
 
 from __future__ import annotations
 
@@ -43,7 +46,7 @@ def test_normalization_rules(spark):
 
 def test_rejection_reasons(spark):
     req = requests(spark, [
-        ("bad", "ingest", '["{\\"id\\":\\"a\\"}"', None),                       # truncated body
+        ("bad", "ingest", '["{\\"id\\":\\"a\\"}"', None),                       # truncated body, made up
         ("obj", "ingest", '{"id":"a"}', None),                                    # not an array
         ("nul", "ingest", json.dumps([click("a"), {"key": "k", "payload": None}]), None),
         ("mis", "ingest", json.dumps([json.dumps({"link": "l", "time": 1})]), None),

@@ -180,3 +180,22 @@ def test_version_history_matches_a_direct_sort(spark, sf0001):
                 end = ts(events[i + 1][2]) if i + 1 < len(events) else None
                 want.append((vid, vt, version, ts(ms), end, after["device_type"]))
     assert got == sorted(want)
+
+
+def test_partition_by_key_puts_every_key_in_one_partition(spark, sf001):
+    from rillflow.plans import spool
+    placed = spool.partition_by_key(spark, sf001)
+    per_key = placed.groupBy("topic", "event_key").agg(F.countDistinct("partition").alias("n"))
+    assert per_key.where("n > 1").count() == 0
+    assert placed.select("partition").distinct().count() <= 20
+
+
+def test_windowed_view_counts_equal_a_batch_count_when_nothing_is_late(spark, sf0001):
+    from rillflow.streaming import views
+    got = views.windowed_view_counts_stream(spark, sf0001)
+    pv = read_table(spark, sf0001, "page_views")
+    want = (pv.groupBy(F.window("received_at", "10 minutes").alias("w"), "link").agg(F.count("*").alias("n_views"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "link", "n_views"))
+    cols = ["window_start", "window_end", "link", "n_views"]
+    assert got.select(cols).exceptAll(want.select(cols)).count() == 0
+    assert want.select(cols).exceptAll(got.select(cols)).count() == 0
