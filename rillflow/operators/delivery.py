@@ -31,8 +31,13 @@ ROUTES = ["rejected", "spool_unreachable", "spool_all_failed", "retry", "deliver
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request; rows sharing a request_id are verbatim copies."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request.
+
+    Rows sharing a request_id are verbatim copies, so a distinct over all
+    columns removes exactly them, as a hash aggregate (keeping the first of
+    each string column would need a sort-based one).
+    """
+    return requests.distinct()
 
 
 def _element(e: Column, i: Column) -> Column:

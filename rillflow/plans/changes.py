@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions import json as J
-from rillflow.functions.time import micros_to_wall_clock, seconds_between, utc_date, utc_hour
+from rillflow.functions.time import seconds_between, utc_date, utc_hour
 from rillflow.operators import cdc
 from rillflow.operators.ordering import sequence_within
 from rillflow.plans.outputs import write_table
-from rillflow.schemas import RECORD_ID, VISIT_COLUMNS, VISIT_KEY, VISITS_TOPIC
+from rillflow.schemas import VISIT_COLUMNS, VISIT_KEY, VISITS_TOPIC
 from rillflow.sources.tables import read_table
 
 
@@ -59,9 +59,12 @@ def unique_inserts_by_device(spark: SparkSession, root: str, topic: str = VISITS
         J.string_at(v, "$.payload.after.device_os").alias("device_os"),
         J.integer_at(v, "$.payload.source.lsn").alias("lsn"))
     inserts = env.where(F.col("op") == "c")
-    with_lsn = inserts.where(F.col("lsn").isNotNull()).dropDuplicates(["record_key", "lsn"])
-    without = inserts.where(F.col("lsn").isNull()).dropDuplicates(["topic_partition", "record_offset"])
-    return cdc.count_by(with_lsn.unionByName(without), ["device_type", "device_os"], "n_inserts")
+    # copies of one insert carry the same after image, so a distinct on identity plus
+    # the counted fields removes exactly them (as a hash aggregate)
+    dims = ["device_type", "device_os"]
+    with_lsn = inserts.where(F.col("lsn").isNotNull()).select("record_key", "lsn", *dims).distinct()
+    without = inserts.where(F.col("lsn").isNull()).select("topic_partition", "record_offset", *dims).distinct()
+    return cdc.count_by(with_lsn.select(*dims).unionByName(without.select(*dims)), dims, "n_inserts")
 
 
 # --- dumps, decoding and routing ---------------------------------------------
@@ -292,7 +295,7 @@ def hot_keys_top(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     feed = decoded_keys.groupBy("key_value").agg(F.count(F.lit(1)).alias("n_rows"))
     views = (read_table(spark, root, "page_views").groupBy(F.col("event_key").alias("key_value"))
              .agg(F.count(F.lit(1)).alias("n_rows")))
-    requests = (read_table(spark, root, "gateway_requests").dropDuplicates(["request_id"])
+    requests = (read_table(spark, root, "gateway_requests").select("request_id", "event_key").distinct()
                 .groupBy(F.col("event_key").alias("key_value")).agg(F.count(F.lit(1)).alias("n_rows")))
     return (_top(feed, "visit_changes.visit_id", k)
             .unionByName(_top(views, "page_views.event_key", k))
