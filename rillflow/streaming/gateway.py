@@ -111,10 +111,44 @@ def start_delivery_reconcile(spark: SparkSession, requests: DataFrame, acks: Dat
     return start(writer, checkpoint, trigger)
 
 
+def final_watermark(query: StreamingQuery):
+    """The event-time watermark a finished query reached, as a TIMESTAMP literal column (or None)."""
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    if not mark or mark.startswith("1970-01-01"):
+        return None
+    return F.to_timestamp(F.lit(mark.replace("Z", "+00:00")))
+
+
+def drain_unacked(spark: SparkSession, query: StreamingQuery, requests: DataFrame, acks: DataFrame,
+                  emitted: DataFrame, margin: str = "2 hours") -> DataFrame:
+    """End of a finite input: the unacknowledged entries the stream still holds in join state.
+
+    A stream-stream join emits an unmatched entry only after the watermark has
+    passed its wait; when the input ends, the newest requests are still
+    waiting. Once both inputs are known to be complete, their wait is over:
+    the entries of requests at or after ``watermark - wait - margin`` are
+    resolved as a batch and those the stream already emitted are removed, so
+    no entry is emitted twice or lost. A stream that never ends never needs it.
+    """
+    mark = final_watermark(query)
+    tail = requests.where(F.col("endpoint").isNotNull())
+    if mark is not None:
+        tail = tail.where(F.col("received_at") >= mark - F.expr(
+            f"INTERVAL {D.ACK_WAIT_SECONDS} SECONDS") - F.expr(f"INTERVAL {margin}"))
+    entries = D.ledger(D.unpack_requests(D.distinct_requests(tail))).where(F.col("route_hint") == "publish")
+    failed = D.failed_entries(entries, acks).select("request_id", "id", "event_key", "pos", "payload")
+    return failed.join(emitted.select("request_id", "id"), ["request_id", "id"], "left_anti")
+
+
 def delivery_reconcile_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """Drain requests and acks as two streams and return the failed deliveries emitted."""
+    """Drain requests and acks as two streams; return every failed delivery, including the final wait."""
     base = work_dir(spark, "reconcile")
-    drain(start_delivery_reconcile(spark, stream_table(spark, root, "gateway_requests", max_files),
-                                   stream_table(spark, root, "delivery_acks", max_files),
-                                   f"{base}/failed", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/failed")
+    query = drain(start_delivery_reconcile(spark, stream_table(spark, root, "gateway_requests", max_files),
+                                           stream_table(spark, root, "delivery_acks", max_files),
+                                           f"{base}/failed", f"{base}/checkpoint"))
+    emitted = spark.read.parquet(f"{base}/failed")
+    rest = drain_unacked(spark, query, read_table(spark, root, "gateway_requests"),
+                         read_table(spark, root, "delivery_acks"), emitted)
+    rest.write.mode("overwrite").parquet(f"{base}/drained")
+    return emitted.unionByName(spark.read.parquet(f"{base}/drained"))
