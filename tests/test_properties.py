@@ -115,11 +115,11 @@ def test_device_type_classifier_quality_law(spark, sf001):
         top = max(set(labels), key=labels.count)
         if labels.count(top) >= 0.95 * len(labels):
             dominant[os_] = top
-    judged = [p for p in pred if norm(p["device_os"]) in dominant]
+    covered = [p for p in pred if norm(p["device_os"]) in dominant]
     assert all(p["predicted_device_type"] in ("tablet", "smartphone", "pc") for p in pred)
-    if judged:
-        hits = sum(p["predicted_device_type"] == dominant[norm(p["device_os"])] for p in judged)
-        assert hits >= 0.9 * len(judged)
+    if covered:
+        hits = sum(p["predicted_device_type"] == dominant[norm(p["device_os"])] for p in covered)
+        assert hits >= 0.9 * len(covered)
 
 
 def test_key_lineage_follows_chains_and_stops_before_a_cycle(spark):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rillflow.operators import cdc
 from rillflow.plans import changes, clicks, gateway
-from rillflow.sources.tables import read_table, stream_path
+from rillflow.sources.tables import read_table, stream_path, stream_table
 from rillflow.streaming import archive, counters, replica, views
 from rillflow.streaming import gateway as gw
 from rillflow.streaming.common import drain
@@ -114,3 +114,17 @@ def test_gateway_stream_equals_batch_fallback(spark, sf001):
 
 def test_reconcile_stream_equals_failed_deliveries(spark, sf001):
     assert same(gw.delivery_reconcile_stream(spark, sf001), gateway.failed_deliveries(spark, sf001))
+
+
+def test_gateway_stream_over_split_log_with_restarts_reports_each_request_once(spark, odd, work):
+    folder, staged = split_table(odd, "gateway_requests", 3)
+    acks = read_table(spark, odd, "delivery_acks")
+    out = {k: f"{work}/{k}" for k in ("published", "spool", "rejects", "reports", "ck")}
+    for chunk in (staged[:1], staged[1:], []):
+        publish(chunk, folder, "gateway_requests")
+        drain(gw.start_gateway_stream(spark, stream_table(spark, folder, "gateway_requests", max_files=1), acks,
+                                      out["published"], out["spool"], out["rejects"], out["reports"], out["ck"]))
+    from rillflow.streaming.common import read_batches
+    got = read_batches(spark, out["reports"], gw.REPORT_DDL).drop("batch_id")
+    assert got.count() == got.select("request_id").distinct().count()
+    assert same(got, gateway.gateway_ingest_fallback(spark, odd))
