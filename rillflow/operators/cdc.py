@@ -318,8 +318,9 @@ def capture_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     Rows are matched by a grouping aggregate on all columns and keys are sized by
     a second aggregate, so a key shared by very many rows is never collected.
     """
-    old_d = old.select(*VISIT_COLUMNS).distinct()
-    new_d = new.select(*VISIT_COLUMNS).distinct()
+    # grouping on every column both removes repeated rows and tells which side holds each row
+    old_d = old.select(*VISIT_COLUMNS)
+    new_d = new.select(*VISIT_COLUMNS)
     rows = (old_d.withColumn("_o", F.lit(1)).withColumn("_n", F.lit(0))
             .unionByName(new_d.withColumn("_o", F.lit(0)).withColumn("_n", F.lit(1)))
             .groupBy(*VISIT_COLUMNS)

@@ -3,10 +3,11 @@
 The feed's effect on a key is a mergeable aggregate: the deciding record (the
 highest partition and offset) and the highest lsn of any move away from the
 key. The stream keeps that aggregate per key in the state store (update
-mode), and every micro-batch merges the keys it changed into a new version of
-the replica table. Versions are written next to each other, never over the
-version being read, so a retried batch rewrites only its own version and a
-restart continues from the last committed one.
+mode), and every micro-batch merges the keys it changed into the replica.
+The replica is hash-bucketed on the key and stored as versions; a batch
+rewrites only the buckets its keys fall in, next to the older versions and
+never over a version being read, so a retried batch rewrites only its own
+version and a restart continues from the last committed one.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillflow.operators import cdc
-from rillflow.schemas import VISIT_COLUMNS, VISIT_KEY, VISITS_TOPIC
+from rillflow.schemas import VISIT_COLUMNS, VISIT_DDL, VISIT_KEY, VISITS_TOPIC
 from rillflow.session import work_dir
 from rillflow.sources.tables import read_table, stream_path
 from rillflow.sources.topic import read_topic
-from rillflow.streaming.common import drain, latest_before, start, version_path, versions
+from rillflow.streaming.common import drain, start, version_path, versions
 
 BASE_VERSION = -1
 
@@ -62,33 +63,86 @@ def live_image(state: DataFrame) -> DataFrame:
     return state.select(*VISIT_KEY, F.when(live, F.col("d.after")).alias("image"))
 
 
-def merge_batch(spark: SparkSession, replica: str, changed: DataFrame, batch_id: int) -> None:
-    """Write version ``batch_id``: the previous version with the changed keys replaced."""
-    prev = latest_before(spark, replica, batch_id)
-    current = spark.read.parquet(version_path(replica, BASE_VERSION if prev is None else prev))
-    images = live_image(changed)
-    kept = current.join(images.select(*VISIT_KEY), VISIT_KEY, "left_anti")
-    merged = kept.select(*VISIT_COLUMNS).unionByName(
-        images.where(F.col("image").isNotNull()).select("image.*").select(*VISIT_COLUMNS))
-    merged.write.mode("overwrite").parquet(version_path(replica, batch_id))
+def bucket_of(buckets: int) -> F.Column:
+    """The replica bucket of a row: a hash of its key."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in VISIT_KEY]), F.lit(buckets)).cast("int")
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _bucket_versions(spark: SparkSession, replica: str, below: int | None = None) -> dict[int, int]:
+    """For every bucket, the newest committed version that rewrote it (strictly below ``below``)."""
+    committed = [v for v in versions(spark, f"{replica}/manifest") if below is None or v < below]
+    if not committed:
+        return {}
+    manifests = spark.read.schema("version int, bucket int").json(
+        [version_path(f"{replica}/manifest", v) for v in committed])
+    return {r["bucket"]: r["v"] for r in manifests.groupBy("bucket").agg(F.max("version").alias("v")).collect()}
+
+
+def _read_buckets(spark: SparkSession, replica: str, chosen: dict[int, int]) -> DataFrame:
+    paths = [f"{version_path(f'{replica}/data', v)}/bucket={b}" for b, v in sorted(chosen.items())]
+    paths = [p for p in paths if _path_exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], VISIT_DDL)
+    return spark.read.option("basePath", f"{replica}/data").parquet(*paths).select(*VISIT_COLUMNS)
+
+
+def _write_version(spark: SparkSession, replica: str, rows: DataFrame, version: int, buckets_written: list[int],
+                   buckets: int) -> None:
+    """Rows of the rewritten buckets, then the manifest that makes the version visible."""
+    (rows.withColumn("bucket", bucket_of(buckets)).write.mode("overwrite").partitionBy("bucket")
+     .parquet(version_path(f"{replica}/data", version)))
+    (spark.createDataFrame([(int(version), int(b)) for b in buckets_written], "version int, bucket int")
+     .coalesce(1).write.mode("overwrite").json(version_path(f"{replica}/manifest", version)))
+
+
+def merge_batch(spark: SparkSession, replica: str, changed: DataFrame, batch_id: int, buckets: int) -> None:
+    """Write version ``batch_id``: only the buckets holding changed keys, with those keys replaced.
+
+    The changed keys name at most ``buckets`` buckets, so the list of touched
+    buckets that reaches the driver is bounded. Each touched bucket is read
+    from its newest earlier version and written anew; untouched buckets keep
+    their files.
+    """
+    images = live_image(changed).withColumn("bucket", bucket_of(buckets)).cache()
+    touched = sorted(r["bucket"] for r in images.select("bucket").distinct().collect())
+    if touched:
+        current = _bucket_versions(spark, replica, below=batch_id)
+        prev = _read_buckets(spark, replica, {b: current[b] for b in touched if b in current})
+        kept = prev.join(images.select(*VISIT_KEY), VISIT_KEY, "left_anti").select(*VISIT_COLUMNS)
+        merged = kept.unionByName(images.where(F.col("image").isNotNull()).select("image.*").select(*VISIT_COLUMNS))
+        _write_version(spark, replica, merged, batch_id, touched, buckets)
+    images.unpersist()
 
 
 def start_replica(spark: SparkSession, base: DataFrame, source: str, replica: str, checkpoint: str,
                   topic: str = VISITS_TOPIC, fmt: str = "parquet", max_files: int | None = None,
-                  trigger: str | None = "availableNow") -> StreamingQuery:
-    """Start the replica stream; the base snapshot becomes version -1 on first start."""
-    if not versions(spark, replica):
-        base.select(*VISIT_COLUMNS).distinct().write.mode("overwrite").parquet(version_path(replica, BASE_VERSION))
+                  buckets: int = 64, trigger: str | None = "availableNow") -> StreamingQuery:
+    """Start the replica stream; the base snapshot becomes version -1 (all buckets) on first start.
+
+    The replica is a Parquet table hash-bucketed on the row key, stored as
+    versions: a micro-batch writes a new version of the buckets it changes and
+    a manifest naming them. A retried batch rewrites its own version; nothing
+    is overwritten while it is read.
+    """
+    if not versions(spark, f"{replica}/manifest"):
+        _write_version(spark, replica, base.select(*VISIT_COLUMNS).distinct(), BASE_VERSION,
+                       list(range(buckets)), buckets)
     records = read_topic(spark, source, topic, streaming=True, fmt=fmt, max_files=max_files)
     state = key_state(key_events(cdc.decode_records(records)))
     writer = state.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: merge_batch(spark, replica, df, batch_id))
+        lambda df, batch_id: merge_batch(spark, replica, df, batch_id, buckets))
     return start(writer, checkpoint, trigger)
 
 
 def read_replica(spark: SparkSession, replica: str) -> DataFrame:
-    """The newest committed version of the replica."""
-    return spark.read.parquet(version_path(replica, versions(spark, replica)[-1])).select(*VISIT_COLUMNS)
+    """The current replica: every bucket from the newest version that rewrote it."""
+    return _read_buckets(spark, replica, _bucket_versions(spark, replica))
 
 
 def change_feed_to_table_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:

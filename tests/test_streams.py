@@ -128,3 +128,19 @@ def test_gateway_stream_over_split_log_with_restarts_reports_each_request_once(s
     got = read_batches(spark, out["reports"], gw.REPORT_DDL).drop("batch_id")
     assert got.count() == got.select("request_id").distinct().count()
     assert same(got, gateway.gateway_ingest_fallback(spark, odd))
+
+
+def test_replica_forgets_a_bucket_emptied_by_deletes(spark, work):
+    import json
+    import datetime as dt
+    from tests.feeds import T0, envelope, key_of, records_df, row
+    r = row("only", 1, "p", 1, "pc", "os")
+    base = spark.createDataFrame([("only", 1, "p", T0 + dt.timedelta(seconds=1), "pc", "os")],
+                                 "visit_id string, user_id int, visited_page string, visit_time timestamp_ntz, "
+                                 "device_type string, device_os string")
+    feed = f"{work}/feed"
+    records_df(spark, [(key_of(r), json.dumps(envelope("d", before=r, lsn=1)), 0, 0), (key_of(r), None, 0, 1)]) \
+        .write.parquet(f"{feed}/visit_changes.parquet")
+    drain(replica.start_replica(spark, base, stream_path(feed, "visit_changes"), f"{work}/replica", f"{work}/ck",
+                                buckets=4))
+    assert replica.read_replica(spark, f"{work}/replica").count() == 0
