@@ -113,3 +113,13 @@ def test_published_records_keep_duplicates_and_the_request_key(spark):
     assert [(p["key"], p["value"]) for p in pub] == [("user1", click("a")), ("user1", click("a")),
                                                     ("user1", click("b"))]
     assert F is not None
+
+
+def test_topic_sink_round_trip(spark, odd, tmp_path):
+    from rillflow.plans import gateway
+    from rillflow.sources.topic import read_published
+    sink = str(tmp_path / "published")
+    records = gateway.published_records(spark, odd, sink=sink)
+    back = read_published(spark, sink).select("topic", "key", "value")
+    want = records.select("topic", "key", "value")
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
