@@ -199,3 +199,21 @@ def test_windowed_view_counts_equal_a_batch_count_when_nothing_is_late(spark, sf
     cols = ["window_start", "window_end", "link", "n_views"]
     assert got.select(cols).exceptAll(want.select(cols)).count() == 0
     assert want.select(cols).exceptAll(got.select(cols)).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_every_accepted_id_is_acknowledged_spooled_or_retried(spark, request, which):
+    from rillflow.operators import delivery as D
+    root = request.getfixturevalue(which)
+    unpacked = D.unpack_requests(D.distinct_requests(read_table(spark, root, "gateway_requests"))
+                                 .where(F.col("endpoint") == "ingest_fallback"))
+    entries = D.ledger(unpacked)
+    failed = D.failed_entries(entries, read_table(spark, root, "delivery_acks")).select("request_id", "id")
+    report = gateway.gateway_ingest_fallback(spark, root)
+    spooled_ids = (gateway.spool_write(spark, root)
+                   .select("request_id", D.payload_id(F.col("value")).alias("id")).distinct())
+    retried = report.where("route = 'retry'").select("request_id", F.explode("failed").alias("f")) \
+        .select("request_id", D.payload_id(F.col("f.payload")).alias("id"))
+    covered = spooled_ids.unionByName(retried).distinct()
+    lost = failed.join(covered, ["request_id", "id"], "left_anti")
+    assert lost.count() == 0
