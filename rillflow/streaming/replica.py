@@ -122,15 +122,20 @@ def merge_batch(spark: SparkSession, replica: str, changed: DataFrame, batch_id:
 
 def start_replica(spark: SparkSession, base: DataFrame, source: str, replica: str, checkpoint: str,
                   topic: str = VISITS_TOPIC, fmt: str = "parquet", max_files: int | None = None,
-                  buckets: int = 64, trigger: str | None = "availableNow") -> StreamingQuery:
+                  buckets: int | None = None, trigger: str | None = "availableNow") -> StreamingQuery:
     """Start the replica stream; the base snapshot becomes version -1 (all buckets) on first start.
 
     The replica is a Parquet table hash-bucketed on the row key, stored as
     versions: a micro-batch writes a new version of the buckets it changes and
     a manifest naming them. A retried batch rewrites its own version; nothing
-    is overwritten while it is read.
+    is overwritten while it is read. ``buckets`` defaults to the session's
+    shuffle partitions on first start; a restart reads the replica's own
+    bucket count back from its base manifest, so the layout never changes.
     """
-    if not versions(spark, f"{replica}/manifest"):
+    if versions(spark, f"{replica}/manifest"):
+        buckets = len(_bucket_versions(spark, replica))
+    else:
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         _write_version(spark, replica, base.select(*VISIT_COLUMNS).distinct(), BASE_VERSION,
                        list(range(buckets)), buckets)
     records = read_topic(spark, source, topic, streaming=True, fmt=fmt, max_files=max_files)
