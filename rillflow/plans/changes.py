@@ -115,13 +115,19 @@ def redelivered_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_change_feed(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """The feed with connector re-sends removed, written as its own table."""
-    decoded = cdc.decode_records(cdc.distinct_records(_records(spark, root), "record_key", "record_value"))
-    kept = cdc.without_resends(decoded.select("topic", "topic_partition", "record_offset", "record_key",
-                                              "record_value", "kind", "op", "lsn"))
-    out = kept.select("topic", "topic_partition", "record_offset", _as_text("record_key"),
-                      _as_text("record_value"))
-    return write_table(out, "dedup_change_feed", path)
+    """The feed with connector re-sends removed, written as its own table.
+
+    The decision needs only ids, keys, kinds, ops and lsns, so it runs on that
+    narrow projection (the per-key numbering writes it once); the stored
+    values are joined back by record id for the kept records only.
+    """
+    records = cdc.distinct_records(_records(spark, root), "record_key", "record_value")
+    decoded = cdc.decode_records(records).select("topic", "topic_partition", "record_offset", "record_key",
+                                                 "kind", "op", "lsn")
+    kept = cdc.without_resends(decoded).select("topic", "topic_partition", "record_offset")
+    out = records.join(kept, ["topic", "topic_partition", "record_offset"], "left_semi")
+    return write_table(out.select("topic", "topic_partition", "record_offset", _as_text("record_key"),
+                                  _as_text("record_value")), "dedup_change_feed", path)
 
 
 # --- applying the feed ---------------------------------------------------------
