@@ -144,3 +144,38 @@ def test_replica_forgets_a_bucket_emptied_by_deletes(spark, work):
     drain(replica.start_replica(spark, base, stream_path(feed, "visit_changes"), f"{work}/replica", f"{work}/ck",
                                 buckets=4))
     assert replica.read_replica(spark, f"{work}/replica").count() == 0
+
+
+def test_windowed_view_counts_drop_views_later_than_the_watermark(spark, work):
+    import datetime as dt
+    import pyarrow as pa
+
+    t0 = dt.datetime(2026, 3, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
+    folder = os.path.join(work, "views", "page_views.parquet")
+    os.makedirs(folder)
+
+    def write(name, rows):
+        cols = list(zip(*rows))
+        table = pa.table({"view_id": pa.array(cols[0]), "event_key": pa.array(["k"] * len(rows)),
+                          "link": pa.array(["/x"] * len(rows)), "view_time_ms": pa.array(cols[1], pa.int64()),
+                          "received_at": pa.array(cols[2], pa.timestamp("us", tz="UTC")),
+                          "referrer": pa.array([None] * len(rows), pa.string()),
+                          "user_agent": pa.array(["ua"] * len(rows))})
+        pq.write_table(table, os.path.join(folder, name))
+
+    # made-up views: two micro-batches; "c" arrives three hours behind the first batch's newest view
+    sink, ck = f"{work}/counts", f"{work}/ck"
+    write("part-0.parquet", [("a", 1, t0), ("b", 2, t0 + dt.timedelta(hours=4))])
+    drain(views.start_windowed_view_counts(spark, stream_table(spark, f"{work}/views", "page_views", max_files=1),
+                                           sink, ck))
+    write("part-1.parquet", [("c", 3, t0 + dt.timedelta(hours=1)), ("d", 4, t0 + dt.timedelta(hours=4, minutes=1))])
+    drain(views.start_windowed_view_counts(spark, stream_table(spark, f"{work}/views", "page_views", max_files=1),
+                                           sink, ck))
+    from rillflow.streaming.common import latest_per_group, read_batches
+    got = latest_per_group(read_batches(spark, sink, "window_start timestamp, window_end timestamp, link string, "
+                                                     "n_views bigint"), ["window_start", "window_end", "link"])
+    naive = lambda t: t.replace(tzinfo=None)
+    counts = {r["window_start"]: r["n_views"] for r in got.collect()}
+    assert counts.get(naive(t0 + dt.timedelta(hours=4))) == 2      # b and d share a window
+    assert naive(t0 + dt.timedelta(hours=1)) not in counts        # c came after the watermark had passed it
+    assert counts.get(naive(t0)) == 1
