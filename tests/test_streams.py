@@ -179,3 +179,21 @@ def test_windowed_view_counts_drop_views_later_than_the_watermark(spark, work):
     assert counts.get(naive(t0 + dt.timedelta(hours=4))) == 2      # b and d share a window
     assert naive(t0 + dt.timedelta(hours=1)) not in counts        # c came after the watermark had passed it
     assert counts.get(naive(t0)) == 1
+
+
+def test_stream_buffer_over_time_ordered_batches_agrees_with_batch(spark, sf0001, work):
+    import pyarrow.compute as pc
+    table = pq.read_table(os.path.join(sf0001, "page_views.parquet"))
+    order = pc.sort_indices(table, sort_keys=[("view_time_ms", "ascending"), ("view_id", "ascending")],
+                            null_placement="at_start")
+    table = table.take(order)
+    folder = os.path.join(work, "views", "page_views.parquet")
+    os.makedirs(folder)
+    step = -(-table.num_rows // 3)
+    sink, ck = f"{work}/batches", f"{work}/ck"
+    for i in range(3):
+        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i}.parquet"))
+        drain(views.start_click_buffer(spark, stream_table(spark, f"{work}/views", "page_views", max_files=1), sink, ck))
+    got = spark.read.parquet(sink)
+    want = clicks.buffer_clicks(spark, sf0001).where("flushed")
+    assert same(got, want)
