@@ -13,7 +13,8 @@ The package rebuilds two real-time ingestion flows as Spark jobs:
 Layout: ``sources`` reads and writes tables, topics and spool files;
 ``functions`` holds column-expression helpers; ``operators`` holds the
 DataFrame -> DataFrame building blocks; ``plans`` composes them into the
-named batch jobs; ``streaming`` holds the Structured Streaming jobs.
+named batch jobs; ``streaming`` holds the Structured Streaming jobs; ``cli``
+lists and runs jobs from the command line.
 """
 
 __version__ = "0.1.0"
