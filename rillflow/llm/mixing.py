@@ -81,7 +81,7 @@ def _drawn(docs: DataFrame, weights: Sequence[float], share: float, epochs: floa
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0, epochs: float = 2.0,
-                seed: int = 23, rows_per_slice: int = 50_000) -> DataFrame:
+                seed: int = 23, rows_per_slice: int = 5_000) -> DataFrame:
     """Say how many words of each document a weighted mix of its sources takes.
 
     A document's size is its number of words, runs of characters other than white
@@ -102,7 +102,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0, e
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float], share: float = 1.0, epochs: float = 2.0,
-                    seed: int = 23, rows_per_slice: int = 50_000) -> DataFrame:
+                    seed: int = 23, rows_per_slice: int = 5_000) -> DataFrame:
     """The documents of the mix, whole, as often as it takes them.
 
     Budgets and order are those of :func:`mix_sources`. The document in which a
