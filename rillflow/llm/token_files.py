@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -19,46 +20,85 @@ from rillflow.session import ship_package, work_dir
 
 #: Stored in place of a missing doc_id.
 NO_ID = np.iinfo(np.int64).min
-#: A space before another character always starts a piece, so both sides can be encoded apart.
-PIECE_START = re.compile(r" (?=\S)")
+#: White space that parts two characters always ends a piece: a newline is a piece of its own,
+#: a space begins the next one. So what lies between can be encoded apart.
+NEWLINE, SPACE = re.compile(r"(?<=\S)\n(?=\S)"), re.compile(r" (?=\S)")
 
 
 class PieceEncoder:
-    """Encode texts piece by piece, remembering up to ``remember`` recent pieces twice over.
+    """Encode texts word by word, remembering words: the recent ones and as many older ones.
 
     Byte-level BPE never merges across the start of a word, so a text's ids are
-    those of its pieces in a row, and most pieces recur. The ids come as bytes.
+    those of its words in a row, and most words recur. The ids come as bytes.
+    ``remember`` bounds the words held.
     """
 
-    def __init__(self, tokenizer: str, remember: int = 400_000):
+    def __init__(self, tokenizer: str, remember: int = 700_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(tokenizer)
-        self.dtype = np.dtype("<u2" if self.model.get_vocab_size() <= 1 << 16 else "<u4")
+        size = self.model.get_vocab_size()
+        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        # Byte-level vocabularies write a space as this letter.
+        self.begins_word = np.array([(self.model.id_to_token(i) or "").startswith("\u0120") for i in range(size)])
         self.remember = remember
+        self.newline = self._ids("\n")
+        self.first: dict[str, bytes] = {}
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        encoded = self.model.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode words as they are after a space."""
+        new, ends = [], []
+        for word in words:
+            if (ids := self.older.get(word)) is not None:
+                self.recent[word] = ids
+                continue
+            stem = word.rstrip(punctuation)
+            if stem != word and stem[-1:].isalnum():  # punctuation after a letter or digit is a piece of its own
+                ends.append((word, stem))
+                word = stem
+                if word in self.recent:
+                    continue
+            new.append(word)
+        if new := list(dict.fromkeys(new)):
+            # All at once, and cut where a token begins a word.
+            ids = np.array(self.model.encode_batch_fast([" " + " ".join(new)], add_special_tokens=False)[0].ids)
+            starts = np.flatnonzero(self.begins_word[ids]).tolist()
+            if len(starts) == len(new) and starts[0] == 0:
+                data, width = ids.astype(self.dtype).tobytes(), self.dtype.itemsize
+                cuts = [width * s for s in starts] + [len(data)]
+                self.recent.update((w, data[a:b]) for w, a, b in zip(new, cuts, cuts[1:], strict=False))
+            else:  # some word has spaces of its own
+                self.recent.update((w, self._ids(" " + w)) for w in new)
+        for word, stem in ends:
+            self.recent[word] = self.recent[stem] + self._first(word[len(stem):])
+
+    def _first(self, word: str) -> bytes:
+        if (ids := self.first.get(word)) is None:
+            ids = self.first[word] = self._ids(word)
+        return ids
 
     def encode(self, text: str) -> bytes:
-        first, *rest = PIECE_START.split(text)
-        recent = self.recent
-        if missing := [p for p in set(rest) if p not in recent]:
-            new = []
-            for p in missing:
-                if (ids := self.older.get(p)) is None:
-                    new.append(p)
-                else:
-                    recent[p] = ids
-            recent.update(zip(new, self._ids([" " + p for p in new]), strict=True))
-        ids = b"".join([*self._ids([first]), *map(recent.__getitem__, rest)])
-        if len(recent) > self.remember:
-            self.older, self.recent = recent, {}
-        return ids
+        if len(self.recent) > self.remember:
+            self.older, self.recent = self.recent, {}
+        if len(self.first) > self.remember // 4:
+            self.first = {}
+        known, out = self.recent, []
+        for line in NEWLINE.split(text):
+            first, *words = SPACE.split(line)
+            found = list(map(known.get, words))
+            if None in found:
+                self._learn({w for w, ids in zip(words, found, strict=True) if ids is None})
+                found = map(known.__getitem__, words)
+            out.append(self._first(first))
+            out.extend(found)
+            out.append(self.newline)
+        return b"".join(out[:-1])
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
