@@ -11,9 +11,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Ends the array that a text is parsed in; no text ends in it by chance.
+_END = "end-of-text-7c1f9a52"
+
+
 def parse(text: Column) -> Column:
-    """VARIANT of ``text``, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of ``text``, or null when it is not valid JSON.
+
+    The parser stops after the first complete value and ignores what follows. So
+    the text is parsed as the first of two array elements: anything after its
+    value then breaks the array or adds elements to it. Of a repeated object key
+    the last value counts (``spark.sql.variant.allowDuplicateKeys``, which
+    :func:`rillflow.sources.tables.read_table` switches on).
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    # A one-element array, so that the text is parsed once for all three lookups.
+    return F.transform(F.array(both), lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "string") == _END) & F.try_variant_get(v, "$[2]", "variant").isNull(),
+        F.try_variant_get(v, "$[0]", "variant")))[0]
 
 
 def get(v: Column, path: str) -> Column:

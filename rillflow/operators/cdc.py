@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rillflow.functions import json as J
 from rillflow.functions.time import micros_to_wall_clock
 from rillflow.operators.ordering import sequence_within
+from rillflow.session import ensure_checkpoint_dir
 from rillflow.schemas import (KEY_TYPE, PAYLOAD_TYPE, RECORD_ID, VISIT_COLUMNS, VISIT_KEY,
                               VISITS_TOPIC)
 
@@ -375,39 +376,54 @@ def key_moves(decoded: DataFrame) -> DataFrame:
             .select("visit_id", "visit_time", "e.to_id", "e.to_time"))
 
 
-def follow_moves(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _doubled(paths: DataFrame, longest: int) -> DataFrame:
+    """Extend paths (a, b, hops, least) by the path from where they end, until none can go on.
+
+    Every round doubles the length covered. Paths that still go on after
+    ``longest`` hops run in a cycle and stay somewhere on it. ``least`` is the
+    smallest key on the way.
+    """
+    covered = 1
+    while True:
+        onward = paths.select(F.col("a").alias("b"), F.col("b").alias("_b"), F.col("hops").alias("_hops"),
+                              F.col("least").alias("_least"))
+        paths = paths.join(onward, "b", "left").select(
+            "a", F.coalesce("_b", "b").alias("b"), (F.col("hops") + F.coalesce("_hops", F.lit(0))).alias("hops"),
+            F.least("least", "_least").alias("least"), F.col("_b").isNotNull().alias("_on")).checkpoint()
+        going, covered = paths.where("_on").count(), covered * 2
+        paths = paths.drop("_on")
+        if not going or covered > longest:
+            return paths
+
+
+def follow_moves(edges: DataFrame) -> DataFrame:
     """From every key with an outgoing move, the key its chain of moves ends at, and the hops taken.
 
-    Every round advances all unfinished chains by one edge with a join; a
-    chain carries the keys it has visited, so a cycle stops before a key
-    repeats. Chains that cannot advance are set aside, so each round joins
-    only the chains still moving, and rounds equal the longest chain. The
-    moving set is checkpointed every round, which keeps the lineage short.
+    A chain that runs into a cycle ends before a key would repeat. Chains are
+    followed by doubling: each round joins every path with the one that starts at
+    its end, so rounds grow with the logarithm of the longest chain. Cycles are
+    then measured apart, and the chains that lead into them end one step before
+    the key at which they entered.
     """
-    edges = edges.cache()
-    step = edges.select(F.col("visit_id").alias("cur_id"), F.col("visit_time").alias("cur_time"),
-                        F.col("to_id").alias("nxt_id"), F.col("to_time").alias("nxt_time"))
-    start = F.struct(F.col("visit_id"), F.col("visit_time"))
-    first = F.struct(F.col("to_id").alias("visit_id"), F.col("to_time").alias("visit_time"))
-    moving = edges.select("visit_id", "visit_time", F.col("to_id").alias("cur_id"),
-                          F.col("to_time").alias("cur_time"), F.lit(1).alias("hops"),
-                          F.array(start, first).alias("seen"))
-    finished = []
-    for _ in range(max_rounds):
-        joined = moving.join(step, ["cur_id", "cur_time"], "left")
-        nxt = F.struct(F.col("nxt_id").alias("visit_id"), F.col("nxt_time").alias("visit_time"))
-        advance = F.col("nxt_id").isNotNull() & ~F.array_contains(F.col("seen"), nxt)
-        marked = joined.withColumn("_advance", advance).checkpoint()
-        finished.append(marked.where(~F.col("_advance")).select("visit_id", "visit_time", "cur_id", "cur_time", "hops"))
-        moving = marked.where(F.col("_advance")).select(
-            "visit_id", "visit_time", F.col("nxt_id").alias("cur_id"), F.col("nxt_time").alias("cur_time"),
-            (F.col("hops") + 1).alias("hops"), F.array_append(F.col("seen"), nxt).alias("seen"))
-        if moving.isEmpty():
-            break
-    else:
-        finished.append(moving.select("visit_id", "visit_time", "cur_id", "cur_time", "hops"))
-    out = finished[0]
-    for part in finished[1:]:
-        out = out.unionByName(part)
-    return out.select("visit_id", "visit_time", F.col("cur_id").alias("final_visit_id"),
-                      F.col("cur_time").alias("final_visit_time"), F.col("hops").cast("int").alias("hops"))
+    ensure_checkpoint_dir(edges.sparkSession)
+    key = F.struct(F.col("visit_id").alias("visit_id"), F.col("visit_time").alias("visit_time"))
+    to = F.struct(F.col("to_id").alias("visit_id"), F.col("to_time").alias("visit_time"))
+    steps = edges.select(key.alias("a"), to.alias("b"), F.lit(1).cast("long").alias("hops"), key.alias("least")).checkpoint()
+    longest = steps.count()
+    paths = _doubled(steps, longest)
+    # What still leads on after as many hops as there are keys has reached a cycle.
+    on_cycle = paths.join(steps.select(F.col("a").alias("b")), "b", "left_semi").select(F.col("b").alias("a")).distinct()
+    on_cycle = on_cycle.checkpoint()
+    ends = paths.select("a", "b", "hops")
+    if not on_cycle.isEmpty():
+        ring = steps.join(on_cycle, "a", "left_semi")
+        cycles = _doubled(ring, longest).select("a", "least")
+        cycles = cycles.join(cycles.groupBy("least").agg(F.count(F.lit(1)).alias("length")), "least")
+        before = ring.select(F.col("b").alias("entry"), F.col("a").alias("last"))
+        entered = _doubled(steps.join(on_cycle, "a", "left_anti"), longest).select("a", F.col("b").alias("entry"), "hops")
+        entered = entered.unionByName(on_cycle.select("a", F.col("a").alias("entry"), F.lit(0).cast("long").alias("hops")))
+        around = (entered.join(before, "entry").join(cycles.select(F.col("a").alias("entry"), "length"), "entry")
+                  .select("a", F.col("last").alias("b"), (F.col("hops") + F.col("length") - 1).alias("hops")))
+        ends = ends.join(around.select("a"), "a", "left_anti").unionByName(around)
+    return ends.select("a.visit_id", "a.visit_time", F.col("b.visit_id").alias("final_visit_id"),
+                       F.col("b.visit_time").alias("final_visit_time"), F.col("hops").cast("int").alias("hops"))

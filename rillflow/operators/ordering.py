@@ -35,8 +35,11 @@ def sequence_within(df: DataFrame, keys: list[str], order: list[Column], name: s
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
     if total:
         offsets = offsets.withColumn(total, F.sum("_size").over(Window.partitionBy(*keys)))
-    cols = ["_pid", *keys, "_offset"] + ([total] if total else [])
-    out = local.join(offsets.select(*cols), ["_pid", *keys])
+    # Null keys number their rows like any other key.
+    renamed = offsets.select("_offset", *([total] if total else []),
+                             *[F.col(c).alias(f"_of_{c}") for c in ("_pid", *keys)])
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in ("_pid", *keys)]
+    out = local.join(renamed, same).drop(*[f"_of_{c}" for c in ("_pid", *keys)])
     return out.withColumn(name, (F.col("_local") + F.col("_offset")).cast("long")).drop("_pid", "_local", "_offset")
 
 

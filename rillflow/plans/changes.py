@@ -22,6 +22,11 @@ def _records(spark: SparkSession, root: str, topic: str | None = None, spread: b
     return records.where(F.col("topic") == topic) if topic else records
 
 
+def _distinct(parsed: DataFrame, *columns: str) -> DataFrame:
+    """Remove copies of stored records once they are parsed, so that no shuffle carries their values."""
+    return cdc.distinct_records(parsed, *columns)
+
+
 def _as_text(col: str) -> F.Column:
     return F.col(col).cast("string").alias(col)
 
@@ -30,22 +35,22 @@ def _as_text(col: str) -> F.Column:
 
 def parse_envelopes(spark: SparkSession, root: str, topic: str = VISITS_TOPIC) -> DataFrame:
     """Op and after-image device fields of every record of ``topic`` (nulls for bad input)."""
-    records = cdc.distinct_records(_records(spark, root, topic), "record_value")
-    return cdc.parse_envelope(records).select("topic_partition", "record_offset", "op",
-                                              "device_type", "device_os")
+    envelopes = cdc.parse_envelope(_records(spark, root, topic, spread=True))
+    columns = ["op", "device_type", "device_os"]
+    return _distinct(envelopes, *columns).select("topic_partition", "record_offset", *columns)
 
 
 def insert_after_images(spark: SparkSession, root: str, topic: str = VISITS_TOPIC) -> DataFrame:
     """Newly inserted page-visit rows: the after image of every insert record."""
-    records = cdc.distinct_records(_records(spark, root, topic), "record_value")
-    return cdc.insert_images(records).select("topic_partition", "record_offset", *VISIT_COLUMNS)
+    images = cdc.insert_images(_records(spark, root, topic, spread=True))
+    return _distinct(images, *VISIT_COLUMNS).select("topic_partition", "record_offset", *VISIT_COLUMNS)
 
 
 def insert_counter_batch(spark: SparkSession, root: str, topic: str = VISITS_TOPIC,
                          dims=("device_type", "device_os")) -> DataFrame:
     """Inserted page-visit rows per device type and OS, over the topic from its first record."""
-    records = cdc.distinct_records(_records(spark, root, topic), "record_value")
-    return cdc.count_inserts(records, dims).select(*dims, "n_inserts")
+    inserts = cdc.filter_ops(cdc.parse_envelope(_records(spark, root, topic, spread=True)))
+    return cdc.count_by(_distinct(inserts, *dims), dims, "n_inserts")
 
 
 def unique_inserts_by_device(spark: SparkSession, root: str, topic: str = VISITS_TOPIC) -> DataFrame:
@@ -174,14 +179,14 @@ def live_rows_by_device(spark: SparkSession, root: str, topic: str = VISITS_TOPI
 
 def change_op_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Distinct records per topic, UTC hour of arrival and kind."""
-    records = cdc.with_kind(cdc.distinct_records(_records(spark, root), "record_value", "produced_at"))
+    records = _distinct(cdc.with_kind(_records(spark, root, spread=True)), "kind", "produced_at")
     return (records.groupBy("topic", utc_hour(F.col("produced_at")).alias("hour"), "kind")
             .agg(F.count(F.lit(1)).alias("n_records")))
 
 
 def key_change_history(spark: SparkSession, root: str) -> DataFrame:
     """Per topic and row key: counts by kind, offset range, last kind and whether the row is live."""
-    decoded = cdc.decode_records(cdc.distinct_records(_records(spark, root), "record_key", "record_value"))
+    decoded = _distinct(cdc.decode_records(_records(spark, root, spread=True)), "visit_id", "visit_time", "kind")
     kind = F.col("kind")
     not_malformed = kind != cdc.MALFORMED
     return (decoded
@@ -200,8 +205,8 @@ def key_change_history(spark: SparkSession, root: str) -> DataFrame:
 
 def late_change_records(spark: SparkSession, root: str, max_lag_seconds: float = 600) -> DataFrame:
     """Records that reached the topic more than ``max_lag_seconds`` after their commit."""
-    decoded = cdc.decode_records(cdc.distinct_records(_records(spark, root), "record_key", "record_value",
-                                                      "produced_at"))
+    decoded = _distinct(cdc.decode_records(_records(spark, root, spread=True)), "visit_id", "visit_time", "op",
+                        "commit_ms", "produced_at")
     # exact difference (microsecond arrival, millisecond commit) rounded to milliseconds
     lag = F.round((F.unix_micros(F.col("produced_at")) - F.col("commit_ms") * 1000) / F.lit(1_000_000.0), 3)
     return (decoded.where(F.col("commit_ms").isNotNull())
@@ -212,8 +217,7 @@ def late_change_records(spark: SparkSession, root: str, max_lag_seconds: float =
 
 def change_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate capture-lag percentiles per topic and op (rank error about 1/accuracy)."""
-    decoded = cdc.decode_records(cdc.distinct_records(_records(spark, root), "record_key", "record_value",
-                                                      "produced_at"))
+    decoded = _distinct(cdc.decode_records(_records(spark, root, spread=True)), "op", "commit_ms", "produced_at")
     lag = seconds_between(F.col("produced_at"), F.timestamp_micros((F.col("commit_ms") * 1000).cast("long")))
     q = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
     return (decoded.where(F.col("op").isNotNull() & F.col("commit_ms").isNotNull())
@@ -239,10 +243,10 @@ def distinct_changed_keys_approx(spark: SparkSession, root: str) -> DataFrame:
 
 # --- key moves and version history --------------------------------------------
 
-def key_lineage(spark: SparkSession, root: str, topic: str = VISITS_TOPIC, max_rounds: int = 1000) -> DataFrame:
+def key_lineage(spark: SparkSession, root: str, topic: str = VISITS_TOPIC) -> DataFrame:
     """Follow key moves from every moved key to the key it ends at."""
     edges = cdc.key_moves(cdc.decode_records(_records(spark, root, topic, spread=True)))
-    return cdc.follow_moves(edges, max_rounds)
+    return cdc.follow_moves(edges)
 
 
 def visit_version_history(spark: SparkSession, root: str, topic: str = VISITS_TOPIC,

@@ -12,23 +12,21 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, spread_on: str | None = None,
-               min_partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None) -> DataFrame:
     """Read table ``name`` below ``root`` with its declared schema.
 
     Only the declared columns are read, and later projections prune the
     Parquet scan further. Jobs that parse every row before their first
-    shuffle pass ``spread_on`` (a cheap column): when the scan yields fewer
-    splits than ``min_partitions`` (default: the default parallelism), as a
-    small table stored in one row group does, its rows are hash-partitioned on
-    that column so the parsing runs on every core. A large table already has
-    more splits than cores and is read as is.
+    shuffle pass ``spread_on`` (a cheap column). With ``partitions``, or the
+    session setting ``rillflow.scan.partitions``, their rows are first dealt over
+    that many partitions, so that a table stored in one row group is parsed on
+    every core. Leave both unset for tables that have many splits.
     """
+    # JSON with a repeated key is valid; its last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
-    if spread_on:
-        want = spark.sparkContext.defaultParallelism if min_partitions is None else min_partitions
-        if df.rdd.getNumPartitions() < want:
-            df = df.repartition(want, spread_on)
-    return df
+    partitions = partitions or int(spark.conf.get("rillflow.scan.partitions", "0"))
+    return df.repartition(partitions, spread_on) if spread_on and partitions else df
 
 
 def stream_path(root: str, name: str) -> str:
@@ -38,6 +36,7 @@ def stream_path(root: str, name: str) -> str:
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of Parquet files, oldest file first."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -145,6 +145,34 @@ def test_key_lineage_follows_chains_and_stops_before_a_cycle(spark):
     assert got["a"] == ("d", 3) and got["x"] == ("z", 2)
 
 
+def test_key_lineage_follows_a_chain_of_over_a_thousand_moves(spark):
+    n = 1100
+    moves = [(f"k{i}", f"k{i + 1}") for i in range(n)] + [("in", "c0"), ("c0", "c1"), ("c1", "c2"), ("c2", "c0")]
+    edges = spark.createDataFrame([(a, 1, b, 1) for a, b in moves], "visit_id string, visit_time int, to_id string, to_time int")
+    got = {r["visit_id"]: (r["final_visit_id"], r["hops"]) for r in cdc.follow_moves(edges).collect()}
+    want = {f"k{i}": (f"k{n}", n - i) for i in range(n)}
+    assert got == want | {"in": ("c2", 3), "c0": ("c2", 2), "c1": ("c0", 2), "c2": ("c1", 2)}
+
+
+@pytest.mark.parametrize("job", ["parse_envelopes", "insert_counter_batch", "change_op_counts_hourly", "key_change_history",
+                                 "late_change_records", "change_lag_quantiles"])
+def test_no_shuffle_carries_record_values(spark, sf0001, job):
+    plan = getattr(changes, job)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    shuffled = plan[:plan.rindex("Exchange")]  # the first shuffle, and all that comes after it
+    assert "record_value" not in shuffled
+
+
+def test_json_is_valid_as_a_whole(spark):
+    from rillflow.functions import json as J
+
+    texts = {'{"a":1}': '{"a":1}', "[1] x": None, "[1]]": None, "[1]}": None, "1,2": None, "": None, " 1 ": "1",
+             '{"a":1,"a":2}': '{"a":2}', "null": "null", '"x"': '"x"', "[1": None, "1,": None, None: None}
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    got = dict(rows.select("n", F.to_json(J.parse(F.col("text")))).collect())
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_version_history_matches_a_direct_sort(spark, sf0001):
     import datetime as dt
 
