@@ -22,7 +22,11 @@ from rillflow.session import ship_package, work_dir
 NO_ID = np.iinfo(np.int64).min
 #: White space that parts two characters always ends a piece: a newline is a piece of its own,
 #: a space begins the next one. So what lies between can be encoded apart.
-NEWLINE, SPACE = re.compile(r"(?<=\S)\n(?=\S)"), re.compile(r" (?=\S)")
+NEWLINE, SPACE = re.compile(r"\n(?=\S)(?<=\S\n)"), re.compile(r" (?=\S)")
+#: A space that parts nothing; without one, every space begins a piece.
+IDLE_SPACE = re.compile(r" (?!\S)")
+#: Characters of text that are encoded together, unless a single text is longer.
+TOGETHER = 1_000_000
 
 
 class PieceEncoder:
@@ -43,62 +47,90 @@ class PieceEncoder:
         # Byte-level vocabularies write a space as this letter.
         self.begins_word = np.array([(self.model.id_to_token(i) or "").startswith("\u0120") for i in range(size)])
         self.remember = remember
-        self.newline = self._ids("\n")
+        self.newline = self._ids(["\n"])[0]
         self.first: dict[str, bytes] = {}
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype).tobytes()
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self.model.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, self.dtype).tobytes() for x in found]
+
+    def _learn_first(self, words: set[str]) -> None:
+        """Encode words as they are at the start of a line."""
+        new = list(words.difference(self.first))
+        self.first.update(zip(new, self._ids(new), strict=True))
 
     def _learn(self, words: set[str]) -> None:
         """Encode words as they are after a space."""
-        new, ends = [], []
-        for word in words:
-            if (ids := self.older.get(word)) is not None:
-                self.recent[word] = ids
+        known, older, new, ends = self.recent, self.older, set(), []
+        for word in words.difference(known):
+            if (ids := older.get(word)) is not None:
+                known[word] = ids
                 continue
             stem = word.rstrip(punctuation)
             if stem != word and stem[-1:].isalnum():  # punctuation after a letter or digit is a piece of its own
                 ends.append((word, stem))
-                word = stem
-                if word in self.recent:
+                if stem in known:
+                    continue
+                if (ids := older.get(stem)) is not None:
+                    known[stem] = ids
                     continue
-            new.append(word)
-        if new := list(dict.fromkeys(new)):
+                word = stem
+            new.add(word)
+        if new:
             # All at once, and cut where a token begins a word.
-            ids = np.array(self.model.encode_batch_fast([" " + " ".join(new)], add_special_tokens=False)[0].ids)
-            starts = np.flatnonzero(self.begins_word[ids]).tolist()
+            joined = " " + " ".join(new)
+            ids = np.array(self.model.encode_batch_fast([joined], add_special_tokens=False)[0].ids)
+            starts = np.flatnonzero(self.begins_word[ids])
             if len(starts) == len(new) and starts[0] == 0:
-                data, width = ids.astype(self.dtype).tobytes(), self.dtype.itemsize
-                cuts = [width * s for s in starts] + [len(data)]
-                self.recent.update((w, data[a:b]) for w, a, b in zip(new, cuts, cuts[1:], strict=False))
+                data = ids.astype(self.dtype).tobytes()
+                cuts = [*(starts * self.dtype.itemsize).tolist(), len(data)]
+                known.update((w, data[a:b]) for w, a, b in zip(new, cuts, cuts[1:], strict=False))
             else:  # some word has spaces of its own
-                self.recent.update((w, self._ids(" " + w)) for w in new)
+                new = list(new)
+                known.update(zip(new, self._ids([" " + w for w in new]), strict=True))
+        self._learn_first({word[len(stem):] for word, stem in ends})
         for word, stem in ends:
-            self.recent[word] = self.recent[stem] + self._first(word[len(stem):])
-
-    def _first(self, word: str) -> bytes:
-        if (ids := self.first.get(word)) is None:
-            ids = self.first[word] = self._ids(word)
-        return ids
+            known[word] = known[stem] + self.first[word[len(stem):]]
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text. Words that are new in any of them are encoded in one call."""
         if len(self.recent) > self.remember:
             self.older, self.recent = self.recent, {}
         if len(self.first) > self.remember // 4:
             self.first = {}
-        known, out = self.recent, []
-        for line in NEWLINE.split(text):
-            first, *words = SPACE.split(line)
-            found = list(map(known.get, words))
-            if None in found:
-                self._learn({w for w, ids in zip(words, found, strict=True) if ids is None})
-                found = map(known.__getitem__, words)
-            out.append(self._first(first))
-            out.extend(found)
-            out.append(self.newline)
-        return b"".join(out[:-1])
+        parted, firsts, words = [], set(), set()
+        for text in texts:
+            lines = [SPACE.split(x) if IDLE_SPACE.search(x) else x.split(" ") for x in NEWLINE.split(text)]
+            parted.append(lines)
+            for line in lines:
+                firsts.add(line[0])
+                words.update(line[1:])
+        self._learn_first(firsts)
+        self._learn(words)
+        out = []
+        for lines in parted:
+            ids = []
+            for first, *rest in lines:
+                ids.append(self.first[first])
+                ids.extend(map(self.recent.__getitem__, rest))
+                ids.append(self.newline)
+            out.append(b"".join(ids[:-1]))
+        return out
+
+
+def _together(texts: Iterator[str]) -> Iterator[list[str]]:
+    """Group texts in their order, to about ``TOGETHER`` characters."""
+    group, length = [], 0
+    for text in texts:
+        group.append(text)
+        length += len(text)
+        if length >= TOGETHER:
+            yield group
+            group, length = [], 0
+    if group:
+        yield group
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
@@ -124,11 +156,11 @@ def _writer(folder: str, tokenizer: str, end_id: int):
         # Each attempt writes files of its own and gives them their names when they are whole.
         with store.open_output_stream(f"{own}.bin") as out:
             for batch in batches:
-                for text in batch.column("text"):
-                    tokens = encoder.encode(text.as_py()) + end
-                    out.write(tokens)
-                    at += len(tokens) // encoder.dtype.itemsize
-                    offsets.append(at)
+                for texts in _together(x.as_py() for x in batch.column("text")):
+                    for tokens in encoder.encode(texts):
+                        out.write(tokens + end)
+                        at += len(tokens) // encoder.dtype.itemsize + 1
+                        offsets.append(at)
                 ids.append(batch.column("doc_id").fill_null(NO_ID).to_numpy())
         for end_name, data in (("off", np.array(offsets, "<u8")), ("doc", np.concatenate([*ids, []]).astype("<i8"))):
             with store.open_output_stream(f"{own}.{end_name}") as out:

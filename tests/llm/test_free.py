@@ -42,7 +42,7 @@ def test_words_encode_as_in_the_whole_text(tokenizer):
     for _ in range(3000):
         text = "".join(draw.choices(parts, k=draw.randint(0, 14)))
         expected = encoder.model.encode(text, add_special_tokens=False).ids
-        assert encoder.encode(text) == np.array(expected, encoder.dtype).tobytes(), repr(text)
+        assert encoder.encode([text, text])[1] == np.array(expected, encoder.dtype).tobytes(), repr(text)
 
 
 def _brute_components(rows, size, percent):
