@@ -26,7 +26,7 @@ NEWLINE, SPACE = re.compile(r"\n(?=\S)(?<=\S\n)"), re.compile(r" (?=\S)")
 #: A space that parts nothing; without one, every space begins a piece.
 IDLE_SPACE = re.compile(r" (?!\S)")
 #: Characters of text that are encoded together, unless a single text is longer.
-TOGETHER = 1_000_000
+TOGETHER = 300_000
 
 
 class PieceEncoder:
@@ -109,12 +109,13 @@ class PieceEncoder:
                 words.update(line[1:])
         self._learn_first(firsts)
         self._learn(words)
+        ids_of = {w: self.recent[w] for w in words}.__getitem__  # few enough for the processor's cache
         out = []
         for lines in parted:
             ids = []
             for first, *rest in lines:
                 ids.append(self.first[first])
-                ids.extend(map(self.recent.__getitem__, rest))
+                ids.extend(map(ids_of, rest))
                 ids.append(self.newline)
             out.append(b"".join(ids[:-1]))
         return out
