@@ -1,7 +1,16 @@
-"""The ingestion gateway as streams: per-batch publish/spool/report, and ack reconciliation."""
+"""The ingestion gateway as streams: publish at once, and judge a request when its acks are in.
+
+Neither stream relies on the order in which requests and acks arrive. Every
+micro-batch of requests is held as a table until the gateway's wait and a stated
+delay have passed since it arrived, or until a finite input has been read
+completely. Then it is settled, once, against all acks received so far.
+"""
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,144 +20,153 @@ from rillflow.session import work_dir
 from rillflow.sources.spool import write_spool
 from rillflow.sources.tables import read_table, stream_table
 from rillflow.sources.topic import to_topic_columns
-from rillflow.streaming.common import batch_path, drain, read_batches, start, write_batch
+from rillflow.streaming.common import batch_path, drain, read_batches, start, versions, write_batch
 
 REPORT_DDL = ("request_id string, route string, success boolean, failed_count bigint, total_count bigint, "
               "failed array<struct<key:string,payload:string>>, n_spooled bigint")
+FAILED_DDL = "request_id string, id string, event_key string, pos int, payload string"
+ACK_DDL = "request_id string, id string, acked_at timestamp"
 
 
-def process_requests(batch: DataFrame, batch_id: int, acks: DataFrame, sink: str, spool_root: str,
-                     rejects: str, reports: str) -> None:
-    """One micro-batch of fallback requests: publish, spool, write rejects and reports.
+class HeldRequests:
+    """A stream's unpacked requests below ``base``, held batch by batch until they are settled.
+
+    ``settle_batch(unpacked, acks, base, batch_id)`` writes the outcome of the held
+    batches up to ``batch_id``, last of all its folder of that id below
+    ``base/outcome``: by this a restart knows what is settled. Batches are settled in
+    their order, so a batch is never settled twice, and a settlement that broke off
+    is written anew. After a restart, the held batches wait again from then on.
+    """
 
-    Every output goes to a folder of its own per batch id, so a retried batch
-    replaces what it wrote before instead of adding to it.
+    def __init__(self, spark: SparkSession, base: str, outcome: str,
+                 settle_batch: Callable[[DataFrame, DataFrame, str, int], None]):
+        self.spark, self.base, self.settle_batch = spark, base, settle_batch
+        self.settled = max(versions(spark, f"{base}/{outcome}", "batch_id="), default=-1)
+        now = time.time()
+        self.waiting = {b: now for b in versions(spark, f"{base}/held", "batch_id=") if b > self.settled}
+
+    def hold(self, requests: DataFrame, batch_id: int) -> DataFrame:
+        """Unpack the requests of a micro-batch, keep them, and return them as kept."""
+        write_batch(D.unpack_requests(requests), f"{self.base}/held", batch_id)
+        if batch_id > self.settled:
+            self.waiting[batch_id] = time.time()
+        return self.spark.read.parquet(batch_path(f"{self.base}/held", batch_id))
+
+    def settle(self, acks: Callable[[], DataFrame], after_seconds: float = 0) -> None:
+        """Settle the batches that were held for ``after_seconds``, by the acks there are now."""
+        now = time.time()
+        due = sorted(b for b, since in self.waiting.items() if since + after_seconds <= now)
+        if due:
+            held = self.spark.read.parquet(*[batch_path(f"{self.base}/held", b) for b in due])
+            self.settle_batch(held, acks(), self.base, due[-1])
+            self.settled = due[-1]
+            self.waiting = {b: since for b, since in self.waiting.items() if b > self.settled}
+
+
+def late_acks(failed: DataFrame, acks: DataFrame, requests: DataFrame) -> DataFrame:
+    """Acks within the wait whose message had been reported as failed before they came in.
+
+    ``failed`` holds the settled failures. A reported failure is never taken back;
+    these rows tell which messages did arrive.
     """
-    unpacked = D.unpack_requests(batch).cache()
+    entries = failed.join(requests.select("request_id", "received_at").distinct(), "request_id")
+    a = acks.select("request_id", "id", "acked_at").distinct()
+    return a.join(entries, D.counted_acks(entries, a), "left_semi")
+
+
+# --- the fallback endpoint ---------------------------------------------------------------------------
+
+def settle_reports(unpacked: DataFrame, acks: DataFrame, base: str, batch_id: int) -> None:
+    """Spool what could not be delivered and write each request's report."""
     failed = D.failed_entries(D.ledger(unpacked), acks).cache()
     rep = D.reports(unpacked, failed).cache()
-    published = to_topic_columns(D.published_rows(unpacked))
-    published.write.mode("overwrite").partitionBy("topic").parquet(batch_path(sink, batch_id))
-    write_spool(D.spooled_rows(unpacked, rep, failed), batch_path(spool_root, batch_id), mode="overwrite")
-    write_batch(unpacked.where(F.col("reason").isNotNull())
-                .select("request_id", "endpoint", "event_key", "received_at", "reason"), rejects, batch_id)
-    write_batch(D.fallback_report(rep), reports, batch_id)
-    for df in (rep, failed, unpacked):
+    write_spool(D.spooled_rows(unpacked, rep, failed), batch_path(f"{base}/spool", batch_id), mode="overwrite")
+    write_batch(D.fallback_report(rep), f"{base}/reports", batch_id)
+    for df in (rep, failed):
         df.unpersist()
 
 
-def start_gateway_stream(spark: SparkSession, requests: DataFrame, acks: DataFrame, sink: str, spool_root: str,
-                         rejects: str, reports: str, checkpoint: str,
-                         trigger: str | None = "availableNow") -> StreamingQuery:
+def start_gateway_stream(requests: DataFrame, acks: Callable[[], DataFrame], held: HeldRequests, checkpoint: str,
+                         delay_seconds: float = 60, trigger: str | None = "availableNow") -> StreamingQuery:
     """Run the fallback endpoint continuously over a request stream.
 
-    ``acks`` is the broker's delivery log as a table; each micro-batch is
-    reconciled against it, so it must already hold every ack within the
-    20-second wait of the batch's requests. Repeated requests are dropped by
-    request id (the state keeps one id per request), so each request gets
-    one report across batches and restarts.
+    Each micro-batch's messages are published and its rejects written at once,
+    below ``held.base``. Reports and spool files follow when the gateway's wait and
+    ``delay_seconds``, the time that acks may take to get here, have passed.
+    ``acks`` reads the broker's delivery log anew for each settlement. Every output
+    has a folder per batch id, so a retried batch replaces what it wrote before.
+    Repeated requests are dropped by request id; the state keeps one id per request.
+    At the end of a finite input, ``held.settle(acks)`` settles the rest.
     """
+    def step(batch: DataFrame, batch_id: int) -> None:
+        unpacked = held.hold(batch, batch_id)
+        published = to_topic_columns(D.published_rows(unpacked))
+        published.write.mode("overwrite").partitionBy("topic").parquet(
+            batch_path(f"{held.base}/published", batch_id))
+        write_batch(unpacked.where(F.col("reason").isNotNull())
+                    .select("request_id", "endpoint", "event_key", "received_at", "reason"),
+                    f"{held.base}/rejects", batch_id)
+        held.settle(acks, D.ACK_WAIT_SECONDS + delay_seconds)
+
     fallback = requests.where(F.col("endpoint") == D.FALLBACK_ENDPOINT).dropDuplicates(["request_id"])
-    writer = fallback.writeStream.foreachBatch(
-        lambda df, batch_id: process_requests(df, batch_id, acks, sink, spool_root, rejects, reports))
-    return start(writer, checkpoint, trigger)
+    return start(fallback.writeStream.foreachBatch(step), checkpoint, trigger)
 
 
-def gateway_ingest_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def gateway_ingest_stream(spark: SparkSession, root: str, max_files: int | None = None,
+                          base: str | None = None) -> DataFrame:
     """Drain the request log through the streaming fallback endpoint and return the reports."""
-    base = work_dir(spark, "gateway-stream")
-    acks = read_table(spark, root, "delivery_acks")
-    drain(start_gateway_stream(spark, stream_table(spark, root, "gateway_requests", max_files), acks,
-                               f"{base}/published", f"{base}/spool", f"{base}/rejects", f"{base}/reports",
+    base = base or work_dir(spark, "gateway-stream")
+    held = HeldRequests(spark, base, "reports", settle_reports)
+
+    def acks() -> DataFrame:
+        return read_table(spark, root, "delivery_acks")
+
+    drain(start_gateway_stream(stream_table(spark, root, "gateway_requests", max_files), acks, held,
                                f"{base}/checkpoint"))
+    held.settle(acks)
     return read_batches(spark, f"{base}/reports", REPORT_DDL).drop("batch_id")
 
 
 # --- reconciliation of two streams -----------------------------------------------------------------
 
-def ledger_in_request(unpacked: DataFrame) -> DataFrame:
-    """Ledger entries computed inside each request row (no aggregation, so it can feed a stream join).
+def settle_failures(unpacked: DataFrame, acks: DataFrame, base: str, batch_id: int) -> None:
+    """Write the published messages that no ack confirms."""
+    entries = D.ledger(unpacked.where(F.col("route_hint") == "publish"))
+    write_batch(D.failed_entries(entries, acks).select("request_id", "id", "event_key", "pos", "payload"),
+                f"{base}/failed", batch_id)
+
+
+def start_delivery_reconcile(requests: DataFrame, acks: DataFrame, held: HeldRequests, delay_seconds: float = 60,
+                             trigger: str | None = "availableNow") -> tuple[StreamingQuery, StreamingQuery]:
+    """Match requests and acks, both as streams; failures go to ``held.base/failed``.
 
-    Per distinct id: the first position holding it and the payload at the last.
+    One query keeps every ack that arrives, the other holds requests and settles
+    them when the gateway's wait and ``delay_seconds`` have passed. Returns both.
     """
-    ids = F.array_distinct(F.transform(F.filter("messages", lambda m: m["id"].isNotNull()), lambda m: m["id"]))
+    base, spark = held.base, held.spark
+    kept = acks.select("request_id", "id", "acked_at").writeStream.format("parquet").option("path", f"{base}/acks")
 
-    def entry(i):
-        holding = F.filter("messages", lambda m: m["id"] == i)
-        return F.struct(i.alias("id"), F.element_at(holding, 1)["pos"].alias("pos"),
-                        F.element_at(holding, -1)["payload"].alias("payload"))
+    def step(batch: DataFrame, batch_id: int) -> None:
+        held.hold(batch, batch_id)
+        held.settle(lambda: received_acks(spark, base), D.ACK_WAIT_SECONDS + delay_seconds)
 
-    return (unpacked.select("request_id", "event_key", "received_at", F.explode(F.transform(ids, entry)).alias("e"))
-            .select("request_id", "e.id", "event_key", "e.pos", "e.payload", "received_at"))
+    once = requests.dropDuplicates(["request_id"])
+    return (start(kept, f"{base}/checkpoint-acks", trigger),
+            start(once.writeStream.foreachBatch(step), f"{base}/checkpoint-requests", trigger))
 
 
-def unacked_entries(requests: DataFrame, acks: DataFrame, wait_seconds: int = D.ACK_WAIT_SECONDS,
-                    requests_delay: str = "1 hour", acks_delay: str = "1 hour",
-                    ack_lookback: str = "1 day") -> DataFrame:
-    """Ledger entries whose wait passed without an ack, as a stream-stream left outer join.
+def received_acks(spark: SparkSession, base: str) -> DataFrame:
+    """All acks that a reconciliation below ``base`` has received."""
+    return read_batches(spark, f"{base}/acks", ACK_DDL).select("request_id", "id", "acked_at")
 
-    An unmatched entry is emitted only once the watermark shows its wait has
-    passed, so it is never emitted and later retracted. ``acks_delay`` bounds
-    how late an ack may arrive behind the newest one seen.
-    """
-    reqs = (requests.withWatermark("received_at", requests_delay)
-            .dropDuplicatesWithinWatermark(["request_id"]))
-    unpacked = D.unpack_requests(reqs).where(F.col("route_hint") == "publish")
-    entries = ledger_in_request(unpacked)
-    a = (acks.withWatermark("acked_at", acks_delay)
-         .select(F.col("request_id").alias("a_request_id"), F.col("id").alias("a_id"), "acked_at"))
-    cond = F.expr(f"""request_id = a_request_id AND id = a_id
-        AND acked_at <= received_at + INTERVAL {int(wait_seconds)} SECONDS
-        AND acked_at >= received_at - INTERVAL {ack_lookback}""")
-    joined = entries.join(a, cond, "leftOuter")
-    return joined.where(F.col("a_request_id").isNull()).select("request_id", "id", "event_key", "pos", "payload")
-
-
-def start_delivery_reconcile(spark: SparkSession, requests: DataFrame, acks: DataFrame, sink: str,
-                             checkpoint: str, trigger: str | None = "availableNow", **delays) -> StreamingQuery:
-    writer = unacked_entries(requests, acks, **delays).writeStream.format("parquet").outputMode("append") \
-        .option("path", sink)
-    return start(writer, checkpoint, trigger)
-
-
-def final_watermark(query: StreamingQuery):
-    """The event-time watermark a finished query reached, as a TIMESTAMP literal column (or None)."""
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark or mark.startswith("1970-01-01"):
-        return None
-    return F.to_timestamp(F.lit(mark.replace("Z", "+00:00")))
-
-
-def drain_unacked(spark: SparkSession, query: StreamingQuery, requests: DataFrame, acks: DataFrame,
-                  emitted: DataFrame, margin: str = "2 hours") -> DataFrame:
-    """End of a finite input: the unacknowledged entries the stream still holds in join state.
-
-    A stream-stream join emits an unmatched entry only after the watermark has
-    passed its wait; when the input ends, the newest requests are still
-    waiting. Once both inputs are known to be complete, their wait is over:
-    the entries of requests at or after ``watermark - wait - margin`` are
-    resolved as a batch and those the stream already emitted are removed, so
-    no entry is emitted twice or lost. A stream that never ends never needs it.
-    """
-    mark = final_watermark(query)
-    tail = requests.where(F.col("endpoint").isNotNull())
-    if mark is not None:
-        tail = tail.where(F.col("received_at") >= mark - F.expr(
-            f"INTERVAL {D.ACK_WAIT_SECONDS} SECONDS") - F.expr(f"INTERVAL {margin}"))
-    entries = D.ledger(D.unpack_requests(D.distinct_requests(tail))).where(F.col("route_hint") == "publish")
-    failed = D.failed_entries(entries, acks).select("request_id", "id", "event_key", "pos", "payload")
-    return failed.join(emitted.select("request_id", "id"), ["request_id", "id"], "left_anti")
-
-
-def delivery_reconcile_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """Drain requests and acks as two streams; return every failed delivery, including the final wait."""
-    base = work_dir(spark, "reconcile")
-    query = drain(start_delivery_reconcile(spark, stream_table(spark, root, "gateway_requests", max_files),
-                                           stream_table(spark, root, "delivery_acks", max_files),
-                                           f"{base}/failed", f"{base}/checkpoint"))
-    emitted = spark.read.parquet(f"{base}/failed")
-    rest = drain_unacked(spark, query, read_table(spark, root, "gateway_requests"),
-                         read_table(spark, root, "delivery_acks"), emitted)
-    rest.write.mode("overwrite").parquet(f"{base}/drained")
-    return emitted.unionByName(spark.read.parquet(f"{base}/drained"))
+
+def delivery_reconcile_stream(spark: SparkSession, root: str, max_files: int | None = None,
+                              base: str | None = None) -> DataFrame:
+    """Drain requests and acks as two streams; settle when both are read, and return every failed delivery."""
+    base = base or work_dir(spark, "reconcile")
+    held = HeldRequests(spark, base, "failed", settle_failures)
+    for query in start_delivery_reconcile(stream_table(spark, root, "gateway_requests", max_files),
+                                          stream_table(spark, root, "delivery_acks", max_files), held):
+        drain(query)
+    held.settle(lambda: received_acks(spark, base))
+    return read_batches(spark, f"{base}/failed", FAILED_DDL).drop("batch_id")

@@ -14,7 +14,7 @@ from rillflow.plans import changes, clicks, gateway
 from rillflow.sources.tables import read_table, stream_path, stream_table
 from rillflow.streaming import archive, counters, replica, views
 from rillflow.streaming import gateway as gw
-from rillflow.streaming.common import drain
+from rillflow.streaming.common import drain, read_batches
 
 
 def split_table(src_root: str, name: str, parts: int) -> tuple[str, list[str]]:
@@ -118,18 +118,50 @@ def test_reconcile_stream_equals_failed_deliveries(spark, sf001):
 
 def test_gateway_stream_over_split_log_with_restarts_reports_each_request_once(spark, odd, work):
     folder, staged = split_table(odd, "gateway_requests", 3)
-    acks = read_table(spark, odd, "delivery_acks")
-    out = {k: f"{work}/{k}" for k in ("published", "spool", "rejects", "reports", "ck")}
+    held = None
     for chunk in (staged[:1], staged[1:], []):
         publish(chunk, folder, "gateway_requests")
-        drain(gw.start_gateway_stream(spark, stream_table(spark, folder, "gateway_requests", max_files=1), acks,
-                                      out["published"], out["spool"], out["rejects"], out["reports"], out["ck"]))
-    from rillflow.streaming.common import read_batches
-    got = read_batches(spark, out["reports"], gw.REPORT_DDL).drop("batch_id")
+        held = gw.HeldRequests(spark, work, "reports", gw.settle_reports)
+        drain(gw.start_gateway_stream(stream_table(spark, folder, "gateway_requests", max_files=1),
+                                      lambda: read_table(spark, odd, "delivery_acks"), held, f"{work}/ck"))
+    assert read_batches(spark, f"{work}/reports", gw.REPORT_DDL).count() == 0  # the acks may not be complete yet
+    held.settle(lambda: read_table(spark, odd, "delivery_acks"))
+    got = read_batches(spark, f"{work}/reports", gw.REPORT_DDL).drop("batch_id")
     assert got.count() == got.select("request_id").distinct().count()
     assert same(got, gateway.gateway_ingest_fallback(spark, odd))
 
 
+def test_reconcile_stream_ignores_the_order_of_arrival(spark, odd, work):
+    folder, requests = split_table(odd, "gateway_requests", 3)
+    _, acks = split_table(odd, "delivery_acks", 3)
+    held = None
+    for i in range(3):  # the first requests come before any ack, the last acks after all requests
+        publish(requests[:2] if i == 0 else requests[2:] if i == 1 else [], folder, "gateway_requests")
+        publish([] if i == 0 else acks[:1] if i == 1 else acks[1:], folder, "delivery_acks")
+        held = gw.HeldRequests(spark, work, "failed", gw.settle_failures)
+        for query in gw.start_delivery_reconcile(stream_table(spark, folder, "gateway_requests", max_files=1),
+                                                 stream_table(spark, folder, "delivery_acks", max_files=1), held):
+            drain(query)
+    held.settle(lambda: gw.received_acks(spark, work))
+    held.settle(lambda: gw.received_acks(spark, work))  # nothing is left to settle
+    got = read_batches(spark, f"{work}/failed", gw.FAILED_DDL).drop("batch_id")
+    assert same(got, gateway.failed_deliveries(spark, odd))
+
+
+def test_a_settled_failure_stays_and_its_late_ack_is_told(spark, odd, work):
+    requests, acks = read_table(spark, odd, "gateway_requests"), read_table(spark, odd, "delivery_acks")
+    held = gw.HeldRequests(spark, work, "failed", gw.settle_failures)
+    held.hold(requests.distinct(), 0)
+    held.settle(lambda: acks, after_seconds=3600)
+    assert held.waiting and held.settled == -1
+    held.settle(lambda: acks.limit(0))
+    failed = read_batches(spark, f"{work}/failed", gw.FAILED_DDL)
+    late = gw.late_acks(failed, acks, requests)
+    told = failed.join(late, ["request_id", "id"], "left_anti").drop("batch_id")
+    assert late.count() > 0
+    assert same(told, gateway.failed_deliveries(spark, odd))
+
+
 def test_replica_forgets_a_bucket_emptied_by_deletes(spark, work):
     import json
     import datetime as dt
@@ -171,7 +203,7 @@ def test_windowed_view_counts_drop_views_later_than_the_watermark(spark, work):
     write("part-1.parquet", [("c", 3, t0 + dt.timedelta(hours=1)), ("d", 4, t0 + dt.timedelta(hours=4, minutes=1))])
     drain(views.start_windowed_view_counts(spark, stream_table(spark, f"{work}/views", "page_views", max_files=1),
                                            sink, ck))
-    from rillflow.streaming.common import latest_per_group, read_batches
+    from rillflow.streaming.common import latest_per_group
     got = latest_per_group(read_batches(spark, sink, "window_start timestamp, window_end timestamp, link string, "
                                                      "n_views bigint"), ["window_start", "window_end", "link"])
     naive = lambda t: t.replace(tzinfo=None)
