@@ -10,6 +10,7 @@ from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -25,8 +26,10 @@ NO_ID = np.iinfo(np.int64).min
 NEWLINE, SPACE = re.compile(r"\n(?=\S)(?<=\S\n)"), re.compile(r" (?=\S)")
 #: A space that parts nothing; without one, every space begins a piece.
 IDLE_SPACE = re.compile(r" (?!\S)")
+#: Parts words that go through Arrow together.
+PART = "\0"
 #: Characters of text that are encoded together, unless a single text is longer.
-TOGETHER = 300_000
+TOGETHER = 2_000_000
 
 
 class PieceEncoder:
@@ -61,13 +64,16 @@ class PieceEncoder:
         new = list(words.difference(self.first))
         self.first.update(zip(new, self._ids(new), strict=True))
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode words as they are after a space."""
-        known, older, new, ends = self.recent, self.older, set(), []
-        for word in words.difference(known):
+    def _learn(self, words: list[str]) -> None:
+        """Encode words as they are after a space, or after the newline that they begin with."""
+        known, older, new, ends, firsts = self.recent, self.older, set(), [], []
+        for word in words:
             if (ids := older.get(word)) is not None:
                 known[word] = ids
                 continue
+            if word[0] == "\n":
+                firsts.append(word)
+                continue
             stem = word.rstrip(punctuation)
             if stem != word and stem[-1:].isalnum():  # punctuation after a letter or digit is a piece of its own
                 ends.append((word, stem))
@@ -90,9 +96,11 @@ class PieceEncoder:
             else:  # some word has spaces of its own
                 new = list(new)
                 known.update(zip(new, self._ids([" " + w for w in new]), strict=True))
-        self._learn_first({word[len(stem):] for word, stem in ends})
+        self._learn_first({word[len(stem):] for word, stem in ends}.union(word[1:] for word in firsts))
         for word, stem in ends:
             known[word] = known[stem] + self.first[word[len(stem):]]
+        for word in firsts:
+            known[word] = self.newline + self.first[word[1:]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. Words that are new in any of them are encoded in one call."""
@@ -100,25 +108,28 @@ class PieceEncoder:
             self.older, self.recent = self.recent, {}
         if len(self.first) > self.remember // 4:
             self.first = {}
-        parted, firsts, words = [], set(), set()
-        for text in texts:
-            lines = [SPACE.split(x) if IDLE_SPACE.search(x) else x.split(" ") for x in NEWLINE.split(text)]
-            parted.append(lines)
-            for line in lines:
-                firsts.add(line[0])
-                words.update(line[1:])
-        self._learn_first(firsts)
-        self._learn(words)
-        ids_of = {w: self.recent[w] for w in words}.__getitem__  # few enough for the processor's cache
-        out = []
-        for lines in parted:
-            ids = []
-            for first, *rest in lines:
-                ids.append(self.first[first])
-                ids.extend(map(ids_of, rest))
-                ids.append(self.newline)
-            out.append(b"".join(ids[:-1]))
-        return out
+        words = pc.split_pattern(pa.array(map(_parted, texts), pa.string()), PART)
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.recent.get, distinct))
+        if missing := [i for i, known in enumerate(ids) if known is None]:
+            self._learn([distinct[i] for i in missing])
+            for i in missing:
+                ids[i] = self.recent[distinct[i]]
+        found = pa.array(ids, pa.large_binary()).take(coded.indices)
+        _, starts, data = found.buffers()
+        ends = np.frombuffer(starts, np.int64)[words.offsets.to_numpy()].tolist()
+        skip = len(self.newline)
+        return [self._ids([text])[0] if PART in text else data[a + skip:b].to_pybytes()
+                for text, a, b in zip(texts, ends, ends[1:], strict=False)]
+
+
+def _parted(text: str) -> str:
+    """Put ``PART`` between words. The first of a line has a newline before it, the text's first one too."""
+    if PART in text:  # encoded whole
+        return "\n"
+    text = "\n" + NEWLINE.sub(PART + "\n", text)
+    return SPACE.sub(PART, text) if IDLE_SPACE.search(text) else text.replace(" ", PART)
 
 
 def _together(texts: Iterator[str]) -> Iterator[list[str]]:
