@@ -42,7 +42,7 @@ class UrlTrie:
         for segment in path.split("/"):
             if starts := node.get(RULES):
                 # Longer starts of the segment come later and win.
-                for n in range(len(segment) + 1):
+                for n in range(min(len(segment), max(map(len, starts))) + 1):
                     best = starts.get(segment[:n], best)
             if (node := node.get(segment)) is None:
                 break
