@@ -13,10 +13,6 @@ def micros_to_wall_clock(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ))
 
 
-def millis_to_instant(millis: Column) -> Column:
-    return F.timestamp_millis(millis)
-
-
 def utc_hour(ts: Column) -> Column:
     """Instant truncated to its UTC hour."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)

@@ -210,21 +210,24 @@ def feed_state(decoded: DataFrame) -> DataFrame:
         F.col("visit_id").isNotNull() & F.col("visit_time").isNotNull()
         & ((F.col("kind") == TOMBSTONE) | (op == "d")
            | (op.isin(UPSERT_OPS) & F.col("after").isNotNull())))
-    deciding = (usable
-                .groupBy(*VISIT_KEY)
-                .agg(F.max_by(F.struct(F.col("kind").alias("kind"), op.alias("op"),
-                                       F.col("lsn").alias("lsn"), F.col("after").alias("after")),
-                              F.struct("topic_partition", "record_offset")).alias("d")))
-    moves = (usable
-             .where((op == "u") & F.col("before.visit_id").isNotNull()
-                    & F.col("before.visit_time").isNotNull()
-                    & ~(F.col("before.visit_id").eqNullSafe(F.col("visit_id"))
-                        & F.col("before.visit_time").eqNullSafe(F.col("visit_time"))))
-             .groupBy(F.col("before.visit_id").alias("visit_id"),
-                      F.col("before.visit_time").alias("visit_time"))
-             .agg(F.max("lsn").alias("move_lsn")))
-    state = deciding.join(moves.withColumn("moved", F.lit(True)), VISIT_KEY, "full_outer")
-    removed_by_move = F.coalesce(F.col("moved"), F.lit(False)) & ~F.coalesce(
+    moved = ((op == "u") & F.col("before.visit_id").isNotNull() & F.col("before.visit_time").isNotNull()
+             & ~(F.col("before.visit_id").eqNullSafe(F.col("visit_id"))
+                 & F.col("before.visit_time").eqNullSafe(F.col("visit_time"))))
+
+    def event(key: str, leaves: bool) -> Column:
+        """What a record means for one of its keys: it leaves the key, or has a say in its last state."""
+        place = F.struct("topic_partition", "record_offset")
+        image = F.struct(F.col("kind").alias("kind"), op.alias("op"), F.col("lsn").alias("lsn"),
+                         F.col("after").alias("after"))
+        return F.struct(*[F.col(key + c).alias(c) for c in VISIT_KEY],
+                        F.when(F.lit(not leaves), place).alias("place"), F.when(F.lit(not leaves), image).alias("d"),
+                        F.when(F.lit(leaves), F.col("lsn")).alias("move_lsn"), F.lit(leaves).alias("moved"))
+
+    events = usable.select(F.inline(F.when(moved, F.array(event("", False), event("before.", True)))
+                                    .otherwise(F.array(event("", False)))))
+    state = events.groupBy(*VISIT_KEY).agg(
+        F.max_by("d", "place").alias("d"), F.max("move_lsn").alias("move_lsn"), F.bool_or("moved").alias("moved"))
+    removed_by_move = F.col("moved") & ~F.coalesce(
         F.col("d.lsn") > F.col("move_lsn"), F.lit(False))
     live = F.col("d.op").isin(UPSERT_OPS) & ~removed_by_move
     return state.select(*VISIT_KEY, F.when(live, F.col("d.after")).alias("image"))

@@ -24,11 +24,6 @@ ACK_WAIT_SECONDS = 20
 FALLBACK_ENDPOINT = "ingest_fallback"
 DIRECT_ENDPOINT = "ingest"
 
-# Rejection reasons, checked in this order.
-REASONS = ["bad_json", "not_array", "null_payload", "missing_id"]
-# Routes, decided in this order after rejection.
-ROUTES = ["rejected", "spool_unreachable", "spool_all_failed", "retry", "delivered"]
-
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request.
@@ -107,14 +102,21 @@ def ledger(unpacked: DataFrame) -> DataFrame:
     Only requests that publish or spool (not rejected) take part; elements
     without an id (possible on the unreachable path) have no entry.
     """
-    msgs = explode_messages(unpacked.where(F.col("route_hint") != "rejected"),
-                            "request_id", "event_key", "topic", "received_at", "route_hint")
-    # the request's own columns are fixed per request_id: any row's value is the value
-    return (msgs.where(F.col("id").isNotNull())
-            .groupBy("request_id", "id")
-            .agg(F.any_value("event_key").alias("event_key"), F.any_value("topic").alias("topic"),
-                 F.any_value("received_at").alias("received_at"), F.any_value("route_hint").alias("route_hint"),
-                 F.min("pos").alias("pos"), F.max_by("payload", "pos").alias("payload")))
+    own = ["request_id", "event_key", "topic", "received_at", "route_hint"]
+    # A request's messages share its row, so copies of an id are brought together by sorting them there.
+    sent = F.transform(F.filter("messages", lambda m: m["id"].isNotNull()),
+                       lambda m: F.struct(m["id"].alias("id"), m["pos"].alias("pos"), m["payload"].alias("payload")))
+    rows = J.computed_once(unpacked.where(F.col("route_hint") != "rejected").select(*own, "messages"),
+                           {"_sent": F.sort_array(sent)})
+
+    def ends(step: int) -> Column:
+        """The messages whose neighbour on one side has another id."""
+        return F.filter("_sent", lambda m, i: ~m["id"].eqNullSafe(F.get("_sent", i + step)["id"]))
+
+    entries = F.zip_with(ends(-1), ends(1), lambda first, last: F.struct(
+        first["id"].alias("id"), first["pos"].alias("pos"), last["payload"].alias("payload")))
+    return rows.select(*own, F.inline(entries)).select(
+        "request_id", "id", "event_key", "topic", "received_at", "route_hint", "pos", "payload")
 
 
 def counted_acks(entries: DataFrame, acks: DataFrame, wait_seconds: int = ACK_WAIT_SECONDS) -> Column:
