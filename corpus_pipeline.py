@@ -37,7 +37,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The mix in random order, with each document's shard and its slot there."""
-    return sharding.write_shards(docs, jobs.SHARDS)
+    return sharding.write_shards(docs, jobs.SHARDS, stored=True)
 
 
 STAGES = [

@@ -93,4 +93,4 @@ def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents in random order as shards, and say where each one lies."""
-    return sharding.shard_digest(sharding.write_shards(table(spark, root, "documents"), SHARDS))
+    return sharding.shard_digest(sharding.write_shards(table(spark, root, "documents"), SHARDS, stored=True))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillflow.llm.text import whole_text
+from rillflow.llm.text import materialize, whole_text
 from rillflow.session import work_dir
 
 
@@ -25,15 +25,20 @@ def shard_of(position: Column, rows: Column, n_shards: int) -> tuple[Column, Col
 
 
 def write_shards(docs: DataFrame, n_shards: int, seed: int = 17, rows_per_bucket: int = 2048,
-                 path: str | None = None) -> DataFrame:
+                 path: str | None = None, stored: bool = False) -> DataFrame:
     """Write ``docs`` in random order as ``n_shards`` shards and return the written rows.
 
-    The first pass scatters the rows over buckets by a seeded hash of doc_id and
-    text. A bucket has about ``rows_per_bucket`` rows, which must fit in a task's
-    memory. The second pass shuffles each bucket (Fisher-Yates) and writes it.
+    The first pass scatters the rows over buckets by a seeded hash of the place
+    where each row is stored, so that copies of a document part too. A bucket has
+    about ``rows_per_bucket`` rows, which must fit in a task's memory. The second
+    pass shuffles each bucket (Fisher-Yates) and writes it.
     The buckets laid end to end are one random order of all rows; each shard is a
     run of it, so the shards' row counts differ by one at most.
 
+    ``stored`` says that ``docs`` is a Parquet table as it was read; anything else
+    is written first, since every pass must find the same rows in the same places.
+    The order is the same whenever the same files are read.
+
     Below ``path`` (default: a new folder in the session's shared folder) each
     shard is a folder of Parquet files. The returned rows have the columns of
     ``docs`` and shard (int) and slot (long, 0, 1, ... in each shard); columns of
@@ -42,8 +47,11 @@ def write_shards(docs: DataFrame, n_shards: int, seed: int = 17, rows_per_bucket
     """
     spark = docs.sparkSession
     docs = docs.drop("shard", "slot")
+    if not stored:
+        docs = materialize(docs, "unshuffled")
     buckets = docs.count() // rows_per_bucket + 1
-    key = F.xxhash64(F.lit(seed), F.col("doc_id"), whole_text())
+    place = docs.metadataColumn("_metadata")
+    key = F.xxhash64(F.lit(seed), place["file_path"], place["row_index"])
     rows = docs.select(F.pmod(key, F.lit(buckets)).alias("bucket"), key.alias("key"), F.struct("*").alias("doc"))
 
     # Where each bucket starts in the order of all rows: one row per bucket.
