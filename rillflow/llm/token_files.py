@@ -36,8 +36,10 @@ class PieceEncoder:
     """Encode texts word by word, remembering words: the recent ones and as many older ones.
 
     Byte-level BPE never merges across the start of a word, so a text's ids are
-    those of its words in a row, and most words recur. The ids come as bytes.
-    ``remember`` bounds the words held.
+    those of its words in a row, and most words recur. Texts that hold one of the
+    tokenizer's added tokens are encoded whole: such a token is found before words
+    are, and may lie across them. The ids come as bytes. ``remember`` bounds the
+    words held.
     """
 
     def __init__(self, tokenizer: str, remember: int = 700_000):
@@ -50,6 +52,7 @@ class PieceEncoder:
         # Byte-level vocabularies write a space as this letter.
         self.begins_word = np.array([(self.model.id_to_token(i) or "").startswith("\u0120") for i in range(size)])
         self.remember = remember
+        self.unparted = [PART, *(token.content for token in self.model.get_added_tokens_decoder().values())]
         self.newline = self._ids(["\n"])[0]
         self.first: dict[str, bytes] = {}
         self.recent: dict[str, bytes] = {}
@@ -108,7 +111,9 @@ class PieceEncoder:
             self.older, self.recent = self.recent, {}
         if len(self.first) > self.remember // 4:
             self.first = {}
-        words = pc.split_pattern(pa.array(map(_parted, texts), pa.string()), PART)
+        whole = [any(mark in text for mark in self.unparted) for text in texts]
+        parted = ["\n" if alone else _parted(text) for text, alone in zip(texts, whole, strict=True)]
+        words = pc.split_pattern(pa.array(parted, pa.string()), PART)
         coded = words.values.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self.recent.get, distinct))
@@ -120,14 +125,12 @@ class PieceEncoder:
         _, starts, data = found.buffers()
         ends = np.frombuffer(starts, np.int64)[words.offsets.to_numpy()].tolist()
         skip = len(self.newline)
-        return [self._ids([text])[0] if PART in text else data[a + skip:b].to_pybytes()
-                for text, a, b in zip(texts, ends, ends[1:], strict=False)]
+        return [self._ids([text])[0] if alone else data[a + skip:b].to_pybytes()
+                for text, alone, a, b in zip(texts, whole, ends, ends[1:], strict=False)]
 
 
 def _parted(text: str) -> str:
     """Put ``PART`` between words. The first of a line has a newline before it, the text's first one too."""
-    if PART in text:  # encoded whole
-        return "\n"
     text = "\n" + NEWLINE.sub(PART + "\n", text)
     return SPACE.sub(PART, text) if IDLE_SPACE.search(text) else text.replace(" ", PART)
 

@@ -38,7 +38,7 @@ def test_token_files_round_trip(spark, tokenizer):
 def test_words_encode_as_in_the_whole_text(tokenizer):
     encoder, draw = token_files.PieceEncoder(tokenizer, remember=50), random.Random(4)
     parts = ["a", "B", "é", " ", "  ", "\n", "\n\n", " \n", "\t", ".", ",", "'s", "don't", "12", "²", "ß", "\x1c", "\x85",
-             "漢字", "Ġ", "🙂", "...", "_", "\r\n", "\u00a0"]
+             "漢字", "Ġ", "🙂", "...", "_", "\r\n", "\u00a0", "<|endoftext|>", "\0"]
     for _ in range(3000):
         text = "".join(draw.choices(parts, k=draw.randint(0, 14)))
         expected = encoder.model.encode(text, add_special_tokens=False).ids
