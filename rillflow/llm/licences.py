@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,7 +47,38 @@ KNOWN_LICENCES = (
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
 )
-COPYRIGHT_LINE = re.compile(r"^\W*(copyright\b|\(c\)|©|all rights reserved)", re.IGNORECASE)
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:\n"
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer.\n"
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+    "disclaimer in the documentation and/or other materials provided with the distribution.\n")
+_BSD_NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.\n")
+_BSD_NO_WARRANTY = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF "
+    "THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+#: Headings that short licences have or lack.
+TITLES = {"MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"), "ISC": ("ISC License",),
+          "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD"),
+          "BSD-2-Clause": ("BSD 2-Clause License",), "BSD-3-Clause": ("BSD 3-Clause License",)}
+#: Long licences, each in a file that has its name.
+TEXTS = Path(__file__).parent / "licence_texts"
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+#: A line that states a copyright has a sign, a year, a blank to fill in or a holder's name. Licences also begin
+#: lines with "copyright notice" and the like, in capitals too, and with (c) as the number of a paragraph.
+COPYRIGHT_LINE = re.compile(
+    r"^\W*(?:©|all rights reserved|\(c\)\W*(?:copyright\b|\d{4})|\(c\)\s+(?-i:[A-Z][\w.'-]*\s+[A-Z])"
+    r"|copyright\b(?:\W*(?:\(c\)|©|\d{4}|[\[<{])"
+    r"|[\s:]+(?:by\s+)?(?!(?:holders?|owners?|notices?|licen[cs]es?|laws?|statements?|disclaimers?|interests?|treaty|and|or"
+    r"|in|on|to|also|line|is|of|for|protection|permission)\b)(?-i:[A-Z])))", re.IGNORECASE)
 #: Spellings that licences use for one another.
 SPELLINGS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense", "v2": "2", "v3": "3",
@@ -74,6 +106,21 @@ def digests(text: str) -> list[tuple[int, bytes]]:
     return [(n, hashlib.blake2b(s.encode("utf-8", "replace"), digest_size=16).digest()) for n, s in found]
 
 
+def whole_licences() -> list[tuple[str, str]]:
+    """Names and texts of the common licences, with and without their headings and appendices."""
+    bodies = [(name, text.removeprefix("MIT License")) for name, text in KNOWN_LICENCES[:3]]
+    for name, terms in (("BSD-2-Clause", _BSD), ("BSD-3-Clause", _BSD + _BSD_NAMES)):
+        for text in (terms, re.sub(r"(?m)^\d\. ", "* ", terms)):
+            bodies += [(name, text + _BSD_NO_WARRANTY),
+                       (name, text + _BSD_NO_WARRANTY.replace("COPYRIGHT HOLDER OR", "COPYRIGHT OWNER OR"))]
+    found = [(name, f"{title}\n\n{text}") for name, text in bodies for title in ("", *TITLES[name])]
+    for file in sorted(TEXTS.glob("*.txt")):
+        text = file.read_text("utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        found += [(file.stem, part) for part in {text, terms, terms + end}]
+    return found
+
+
 def _digest_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, lines, found = [], [], []
@@ -86,12 +133,13 @@ def _digest_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(found, pa.binary())], ["doc_id", "line", "digest"])
 
 
-def scan_licences(docs: DataFrame, licences: Iterable[tuple[str, str]] = KNOWN_LICENCES) -> DataFrame:
+def scan_licences(docs: DataFrame, licences: Iterable[tuple[str, str]] | None = None) -> DataFrame:
     """Find documents that are a known licence, and lines that are one or its notice.
 
     Case, punctuation, copyright lines, line breaks and variant spellings don't
-    matter; all other words must agree. ``licences`` gives names and texts; the
-    list is broadcast, so it must be small (thousands of texts are).
+    matter; all other words must agree. ``licences`` gives names and texts
+    (default: the common licences and their notices); the list is broadcast, so it
+    must be small (thousands of texts are).
 
     Returns one row per match: doc_id, line (from 1; 0 for the whole text) and
     licence. A text of one line that matches is reported as a whole and as a line.
@@ -99,6 +147,8 @@ def scan_licences(docs: DataFrame, licences: Iterable[tuple[str, str]] = KNOWN_L
     """
     spark = docs.sparkSession
     ship_package(spark)
+    if licences is None:
+        licences = [*KNOWN_LICENCES, *whole_licences()]
     known = sorted({(dict(digests(text))[0], name) for name, text in licences if digests(text)})
     table = F.broadcast(spark.createDataFrame(known, "digest binary, licence string"))
     rows = docs.select("doc_id", whole_text().alias("text"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -104,6 +105,24 @@ def test_licences_in_other_spelling(spark):
     assert got == [(0, 0, "MIT"), (1, 2, "MIT")]
 
 
+@pytest.mark.parametrize("width", [40, 60, 72, 80, 100])
+def test_whole_licences_in_any_wrapping(width):
+    known = {dict(licences.digests(text))[0]: name for name, text in licences.whole_licences()}
+    assert set(known.values()) >= {"MIT", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "GPL-2.0",
+                                   "GPL-3.0", "LGPL-2.1", "LGPL-3.0"}
+    for name in ("MIT", "BSD-3-Clause", "Apache-2.0", "MPL-2.0"):
+        text = next(t for n, t in licences.whole_licences() if n == name).partition(licences.END_OF_TERMS)[0]
+        wrapped = "Copyright 2020 Some Body\n" + textwrap.fill(" ".join(text.split()), width)
+        assert known.get(dict(licences.digests(wrapped))[0]) == name
+
+
+def test_copyright_lines():
+    stated = ["Copyright (c) 2020 A", "(c) 2020 A", "© A", "Copyright Some Body", "copyright 2020 by A", "Copyright [yyyy] [name]"]
+    assert not any(map(licences.canonical, stated))
+    terms = ["COPYRIGHT HOLDERS BE LIABLE", "copyright notice and", "(c) You must retain", "Copyright License. Subject to"]
+    assert all(map(licences.canonical, terms))
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     root = os.path.join(os.path.dirname(sf001), "sf0.1")
     labels = jobs.table(spark, root, "labels").select("doc_id", "quality")
