@@ -135,6 +135,19 @@ def test_quality_on_held_out_labels(spark, sf001):
     assert quality.score_quality(empty(spark), model).count() == 0
 
 
+def test_short_and_digit_free_candidates(spark):
+    """All credentials here are made up for the test."""
+    texts = ['password = "hunter"', "pwd=correct!horse", "the DB_PASSWORD: swordfish now", 'key "ABCDEFGHQRSTUVWX" end',
+             "say qWertYuiop", "plain words only: nothing here", 'token = "a1b2c3d4e5f60718293a"###', "x?api_key=abc&sig=0123456789abcdef0",
+             '{"secret":"s3","other":"plain"}']
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r.doc_id, r.candidate) for r in secrets.candidates(docs).collect())
+    assert got == [(0, "hunter"), (1, "correct!horse"), (2, "swordfish"), (3, "ABCDEFGHQRSTUVWX"), (4, "qWertYuiop"),
+                   (6, "a1b2c3d4e5f60718293a"), (7, "abc"), (7, "sig=0123456789abcdef0"), (8, "s3")]
+    before = {r.candidate: r.before for r in secrets.candidates(docs).collect()}
+    assert before["hunter"] == 'password = "' and before["correct!horse"] == " pwd="
+
+
 def test_secrets_on_unseen_findings(spark):
     """All credentials here are random strings made up for the test."""
     draw = random.Random(9)
