@@ -12,8 +12,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm import (decontaminate, exact_dedup, licences, mixing, near_dedup, quality, secrets, sharding,
-                          token_files, url_filter)
+from rillflow.llm import (decontaminate, exact_dedup, licences, line_dedup, merkle, mixing, near_dedup, periodic_runs,
+                          quality, secrets, sharding, token_files, url_filter)
+from rillflow.llm.text import whole_text
 from rillflow.sources.tables import table_path
 
 #: Share of all words that a mix takes, most passes over a source, and the sources' weights in turn.
@@ -94,3 +95,33 @@ def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents in random order as shards, and say where each one lies."""
     return sharding.shard_digest(sharding.write_shards(table(spark, root, "documents"), SHARDS, stored=True))
+
+
+def boilerplate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Drop every line that ten or more documents hold, and say what is left of each document."""
+    documents = table(spark, root, "documents")
+    bitmaps = line_dedup.line_bitmaps(documents, min_docs=10, keep_first=False)
+    return line_dedup.without_dropped_lines(documents, bitmaps).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(whole_text(), 256).alias("kept_sha256"))
+
+
+def repetitive_texts(documents: DataFrame) -> DataFrame:
+    """Summarize the periodic runs of each document, and the text that is left without the repeats."""
+    found = periodic_runs.periodic_runs(documents).withColumn("top", periodic_runs.longest_run(F.col("runs")))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n"))), "")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def verified_copy(documents: DataFrame) -> DataFrame:
+    """Prove for each document whether a copy's text, received_text, is the one in the manifest."""
+    described = ["doc_id", "source", "lang", "n_chars"]
+    rows = documents.select("doc_id", "source", merkle.row_digest(*map(F.col, [*described, "text"])).alias("leaf"),
+                            merkle.row_digest(*map(F.col, [*described, "received_text"])).alias("received"))
+    folded = merkle.fold(F.col("received"), F.col("proof"))
+    return merkle.manifest(rows, group="source", order="doc_id").select(
+        "doc_id", "leaf", "subroot", "root", merkle.siblings_digest(F.col("proof")).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
