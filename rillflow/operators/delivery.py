@@ -96,18 +96,16 @@ def explode_messages(unpacked: DataFrame, *cols: str) -> DataFrame:
     return unpacked.select(*cols, F.explode("messages").alias("m")).select(*cols, "m.*")
 
 
-def ledger(unpacked: DataFrame) -> DataFrame:
-    """Per request and distinct message id: the first position and the last payload.
+def with_entries(unpacked: DataFrame) -> DataFrame:
+    """Add ``entries``, the request's ledger: id, first position and last payload per distinct message id.
 
-    Only requests that publish or spool (not rejected) take part; elements
-    without an id (possible on the unreachable path) have no entry.
+    Rejected requests have none; neither do elements without an id (possible on
+    the unreachable path).
     """
-    own = ["request_id", "event_key", "topic", "received_at", "route_hint"]
     # A request's messages share its row, so copies of an id are brought together by sorting them there.
-    sent = F.transform(F.filter("messages", lambda m: m["id"].isNotNull()),
+    sent = F.transform(F.filter("messages", lambda m: m["id"].isNotNull() & (F.col("route_hint") != "rejected")),
                        lambda m: F.struct(m["id"].alias("id"), m["pos"].alias("pos"), m["payload"].alias("payload")))
-    rows = J.computed_once(unpacked.where(F.col("route_hint") != "rejected").select(*own, "messages"),
-                           {"_sent": F.sort_array(sent)})
+    rows = J.computed_once(unpacked, {"_sent": F.sort_array(sent)})
 
     def ends(step: int) -> Column:
         """The messages whose neighbour on one side has another id."""
@@ -115,7 +113,14 @@ def ledger(unpacked: DataFrame) -> DataFrame:
 
     entries = F.zip_with(ends(-1), ends(1), lambda first, last: F.struct(
         first["id"].alias("id"), first["pos"].alias("pos"), last["payload"].alias("payload")))
-    return rows.select(*own, F.inline(entries)).select(
+    return rows.withColumn("entries", entries).drop("_sent")
+
+
+def ledger(unpacked: DataFrame) -> DataFrame:
+    """One row per request and distinct message id: the first position and the last payload."""
+    own = ["request_id", "event_key", "topic", "received_at", "route_hint"]
+    rows = with_entries(unpacked.where(F.col("route_hint") != "rejected").select(*own, "messages"))
+    return rows.select(*own, F.inline("entries")).select(
         "request_id", "id", "event_key", "topic", "received_at", "route_hint", "pos", "payload")
 
 
@@ -131,31 +136,46 @@ def failed_entries(entries: DataFrame, acks: DataFrame, wait_seconds: int = ACK_
     return entries.join(a, counted_acks(entries, a, wait_seconds), "left_anti")
 
 
-def reports(unpacked: DataFrame, failed: DataFrame) -> DataFrame:
-    """Per request: failed_count, the failed list in position order, and the route.
+def with_failures(unpacked: DataFrame, acks: DataFrame, wait_seconds: int = ACK_WAIT_SECONDS) -> DataFrame:
+    """Add ``failures``: the request's ledger entries without a counted ack, by position.
 
-    Rejected requests get route ``rejected``, success null, no failures.
+    Acks meet the request's own row, so the request log is read and shuffled once.
+    There they are sorted in among the entries by id, where an entry that no ack
+    follows has failed.
+    """
+    acked = acks.repartition("request_id").groupBy("request_id", "id").agg(F.min("acked_at").alias("at"))
+    acked = acked.groupBy("request_id").agg(F.collect_list(F.struct("id", "at")).alias("_acked"))
+    rows = with_entries(unpacked).join(acked, "request_id", "left")
+    end = F.col("received_at") + F.expr(f"INTERVAL {int(wait_seconds)} SECONDS")
+    in_time = F.filter(F.coalesce("_acked", F.array().cast(acked.schema["_acked"].dataType)), lambda a: a["at"] <= end)
+    both = F.concat(
+        F.transform("entries", lambda e: F.struct(e["id"].alias("id"), F.lit(False).alias("ack"), e["pos"].alias("pos"),
+                                                  e["payload"].alias("payload"))),
+        F.transform(in_time, lambda a: F.struct(a["id"].alias("id"), F.lit(True).alias("ack"),
+                                                F.lit(None).cast("int").alias("pos"),
+                                                F.lit(None).cast("string").alias("payload"))))
+    rows = J.computed_once(rows, {"_both": F.sort_array(both)})
+    silent = F.filter("_both", lambda e, i: ~e["ack"] & ~e["id"].eqNullSafe(F.get("_both", i + 1)["id"]))
+    failures = F.sort_array(F.transform(silent, lambda e: F.struct(
+        e["pos"].alias("pos"), e["id"].alias("id"), e["payload"].alias("payload"))))
+    return rows.withColumn("failures", failures).drop("_both", "_acked", "entries")
+
+
+def reports(unpacked: DataFrame, acks: DataFrame) -> DataFrame:
+    """Per request: its failures in position order, their count, and the route.
+
+    Rejected requests get route ``rejected`` and no failures.
     """
-    per_request = (failed.groupBy("request_id")
-                   .agg(F.count(F.lit(1)).alias("failed_count"),
-                        F.sort_array(F.collect_list(F.struct("pos", F.col("event_key").alias("key"),
-                                                             "payload"))).alias("_failed")))
-    joined = unpacked.join(per_request, "request_id", "left")
-    rejected = F.col("reason").isNotNull()
-    failed_count = F.when(rejected, F.lit(0)).otherwise(F.coalesce(F.col("failed_count"), F.lit(0))).cast("long")
-    some_failed = failed_count > 0
-    route = (F.when(rejected, F.lit("rejected"))
+    some_failed = F.col("failed_count") > 0
+    route = (F.when(F.col("reason").isNotNull(), F.lit("rejected"))
              .when(F.col("unreachable"), F.lit("spool_unreachable"))
-             .when(F.col("fallback") & some_failed & (failed_count == F.col("total_count")),
+             .when(F.col("fallback") & some_failed & (F.col("failed_count") == F.col("total_count")),
                    F.lit("spool_all_failed"))
              .when(some_failed, F.lit("retry"))
              .otherwise(F.lit("delivered")))
-    failed_list = F.coalesce(F.transform("_failed", lambda s: F.struct(s["key"].alias("key"),
-                                                                        s["payload"].alias("payload"))),
-                             F.array().cast("array<struct<key:string,payload:string>>"))
-    return joined.select("*", failed_count.alias("_fc"), route.alias("route"), failed_list.alias("_fl")) \
-        .drop("failed_count").withColumnRenamed("_fc", "failed_count").drop("_failed") \
-        .withColumnRenamed("_fl", "failed_all")
+    listed = F.transform("failures", lambda e: F.struct(F.col("event_key").alias("key"), e["payload"].alias("payload")))
+    return (with_failures(unpacked, acks).withColumn("failed_count", F.size("failures").cast("long"))
+            .withColumns({"route": route, "failed_all": listed}))
 
 
 def spooled_count() -> Column:
@@ -178,15 +198,20 @@ def published_rows(unpacked: DataFrame) -> DataFrame:
                        F.col("payload").alias("value"))
 
 
-def spooled_rows(unpacked: DataFrame, rep: DataFrame, failed: DataFrame) -> DataFrame:
+def rejected_rows(unpacked: DataFrame) -> DataFrame:
+    """Requests that cannot be accepted, each with the first reason."""
+    return unpacked.where(F.col("reason").isNotNull()).select("request_id", "endpoint", "event_key", "received_at", "reason")
+
+
+def spooled_rows(rep: DataFrame) -> DataFrame:
     """Spool lines: every element of unreachable requests, the failed entries of wholly failed ones."""
-    unreachable = explode_messages(unpacked.where(F.col("route_hint") == "spool_unreachable"),
-                                   "request_id", "topic", "event_key") \
-        .select("request_id", "pos", "topic", F.col("event_key").alias("key"), F.col("payload").alias("value"))
-    all_failed = rep.where(F.col("route") == "spool_all_failed").select("request_id")
-    wholly = failed.join(all_failed, "request_id", "left_semi") \
-        .select("request_id", "pos", "topic", F.col("event_key").alias("key"), F.col("payload").alias("value"))
-    return unreachable.unionByName(wholly)
+    def lines(name: str) -> Column:
+        return F.transform(name, lambda m: F.struct(m["pos"].alias("pos"), m["payload"].alias("value")))
+
+    spooled = (F.when(F.col("route") == "spool_unreachable", lines("messages"))
+               .when(F.col("route") == "spool_all_failed", lines("failures")))
+    return rep.select("request_id", "topic", F.col("event_key").alias("key"), F.inline(spooled)).select(
+        "request_id", "pos", "topic", "key", "value")
 
 
 def fallback_report(rep: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from rillflow.operators import delivery as D
@@ -75,8 +77,7 @@ def test_routing_table_with_fallback(spark):
     req = requests(spark, [(rid, "ingest_fallback", json.dumps(body), reach) for rid, body, reach, _ in rows])
     ack = acks(spark, [(rid, i) for rid, _, _, acked in rows for i in acked])
     unpacked = D.unpack_requests(req)
-    failed = D.failed_entries(D.ledger(unpacked), ack)
-    rep = {r["request_id"]: r for r in D.fallback_report(D.reports(unpacked, failed)).collect()}
+    rep = {r["request_id"]: r for r in D.fallback_report(D.reports(unpacked, ack)).collect()}
     routes = {k: v["route"] for k, v in rep.items()}
     assert routes == {"delivered": "delivered", "retry": "retry", "all_failed": "spool_all_failed",
                       "unreachable": "spool_unreachable", "dup_retry": "retry", "dup_delivered": "delivered",
@@ -88,7 +89,7 @@ def test_routing_table_with_fallback(spark):
     assert rep["unreachable"]["n_spooled"] == 3 and rep["all_failed"]["n_spooled"] == 2
     assert rep["empty"]["success"] is True and rep["no_id_reachable"]["success"] is None
     assert all(rep[k]["success"] for k in ("all_failed", "unreachable"))
-    spooled = D.spooled_rows(unpacked, D.reports(unpacked, failed), failed)
+    spooled = D.spooled_rows(D.reports(unpacked, ack))
     by_req = {}
     for r in spooled.collect():
         by_req.setdefault(r["request_id"], []).append(r["value"])
@@ -123,3 +124,10 @@ def test_topic_sink_round_trip(spark, odd, tmp_path):
     back = read_published(spark, sink).select("topic", "key", "value")
     want = records.select("topic", "key", "value")
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+@pytest.mark.parametrize("job", ["delivery_report", "route_requests", "delivery_rate_daily"])
+def test_reports_read_the_request_log_once(spark, sf001, job):
+    from rillflow.plans import gateway
+    plan = getattr(gateway, job)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("broker_reachable") and len(re.findall(r"Relation \[request_id#\d+,received_at", plan)) == 1

@@ -7,6 +7,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rillflow.operators import cdc
@@ -117,15 +118,17 @@ def test_reconcile_stream_equals_failed_deliveries(spark, sf001):
 
 
 def test_gateway_stream_over_split_log_with_restarts_reports_each_request_once(spark, odd, work):
-    folder, staged = split_table(odd, "gateway_requests", 3)
-    held = None
-    for chunk in (staged[:1], staged[1:], []):
-        publish(chunk, folder, "gateway_requests")
-        held = gw.HeldRequests(spark, work, "reports", gw.settle_reports)
-        drain(gw.start_gateway_stream(stream_table(spark, folder, "gateway_requests", max_files=1),
-                                      lambda: read_table(spark, odd, "delivery_acks"), held, f"{work}/ck"))
-    assert read_batches(spark, f"{work}/reports", gw.REPORT_DDL).count() == 0  # the acks may not be complete yet
-    held.settle(lambda: read_table(spark, odd, "delivery_acks"))
+    folder, requests = split_table(odd, "gateway_requests", 3)
+    _, acks = split_table(odd, "delivery_acks", 3)
+    for i in range(4):
+        publish(requests[i:i + 1], folder, "gateway_requests")
+        publish(acks[i - 1:i] if i else [], folder, "delivery_acks")
+        held, log = gw.HeldRequests(spark, work, "reports", gw.settle_reports), gw.AckLog(spark, work)
+        if i:
+            drain(log.start(stream_table(spark, folder, "delivery_acks", max_files=1)))
+        drain(gw.start_gateway_stream(stream_table(spark, folder, "gateway_requests", max_files=1), log, held))
+    assert read_batches(spark, f"{work}/reports", gw.REPORT_DDL).count() == 0  # the inputs may not be complete yet
+    held.settle(log, complete=True)
     got = read_batches(spark, f"{work}/reports", gw.REPORT_DDL).drop("batch_id")
     assert got.count() == got.select("request_id").distinct().count()
     assert same(got, gateway.gateway_ingest_fallback(spark, odd))
@@ -133,28 +136,48 @@ def test_gateway_stream_over_split_log_with_restarts_reports_each_request_once(s
 
 def test_reconcile_stream_ignores_the_order_of_arrival(spark, odd, work):
     folder, requests = split_table(odd, "gateway_requests", 3)
-    _, acks = split_table(odd, "delivery_acks", 3)
-    held = None
+    _, acks = split_table(odd, "delivery_acks", 8)
     for i in range(3):  # the first requests come before any ack, the last acks after all requests
         publish(requests[:2] if i == 0 else requests[2:] if i == 1 else [], folder, "gateway_requests")
-        publish([] if i == 0 else acks[:1] if i == 1 else acks[1:], folder, "delivery_acks")
-        held = gw.HeldRequests(spark, work, "failed", gw.settle_failures)
+        publish([] if i == 0 else acks[:3] if i == 1 else acks[3:], folder, "delivery_acks")
+        held, log = gw.HeldRequests(spark, work, "failed", gw.settle_failures), gw.AckLog(spark, work)
         for query in gw.start_delivery_reconcile(stream_table(spark, folder, "gateway_requests", max_files=1),
-                                                 stream_table(spark, folder, "delivery_acks", max_files=1), held):
+                                                 stream_table(spark, folder, "delivery_acks", max_files=1), log, held):
             drain(query)
-    held.settle(lambda: gw.received_acks(spark, work))
-    held.settle(lambda: gw.received_acks(spark, work))  # nothing is left to settle
+    held.settle(log, complete=True)
+    held.settle(log, complete=True)  # nothing is left to settle
     got = read_batches(spark, f"{work}/failed", gw.FAILED_DDL).drop("batch_id")
     assert same(got, gateway.failed_deliveries(spark, odd))
 
 
+def test_live_requests_wait_for_acks_that_are_read_slowly(spark, sf001, work):
+    """Requests arrive at once and their acks in eight parts: no failure is told before its acks are read."""
+    requests = read_table(spark, sf001, "gateway_requests").distinct()
+    acks = read_table(spark, sf001, "delivery_acks").withColumn("part", F.ntile(8).over(Window.orderBy("acked_at"))).cache()
+    held, log = gw.HeldRequests(spark, work, "failed", gw.settle_failures), gw.AckLog(spark, work)
+    days = [r[0] for r in requests.select(F.to_date("received_at")).distinct().orderBy(F.to_date("received_at")).collect()]
+    for i in range(0, len(days), 7):
+        held.hold(requests.where(F.to_date("received_at").isin(days[i:i + 7])), i // 7)
+    held.settle(log)
+    assert held.settled == -1  # no ack has been read
+    expected, seen = gateway.failed_deliveries(spark, sf001).cache(), []
+    for part in range(1, 9):
+        log.keep(acks.where(F.col("part") == part), part - 1)
+        held = gw.HeldRequests(spark, work, "failed", gw.settle_failures)  # as after a restart
+        held.settle(log)
+        told = read_batches(spark, f"{work}/failed", gw.FAILED_DDL).drop("batch_id")
+        assert told.exceptAll(expected).count() == 0
+        seen.append(held.settled)
+    assert -1 < seen[3] < seen[-1]
+    held.settle(log, complete=True)
+    assert same(read_batches(spark, f"{work}/failed", gw.FAILED_DDL).drop("batch_id"), expected)
+
+
 def test_a_settled_failure_stays_and_its_late_ack_is_told(spark, odd, work):
     requests, acks = read_table(spark, odd, "gateway_requests"), read_table(spark, odd, "delivery_acks")
-    held = gw.HeldRequests(spark, work, "failed", gw.settle_failures)
+    held, log = gw.HeldRequests(spark, work, "failed", gw.settle_failures), gw.AckLog(spark, work)
     held.hold(requests.distinct(), 0)
-    held.settle(lambda: acks, after_seconds=3600)
-    assert held.waiting and held.settled == -1
-    held.settle(lambda: acks.limit(0))
+    held.settle(log, complete=True)
     failed = read_batches(spark, f"{work}/failed", gw.FAILED_DDL)
     late = gw.late_acks(failed, acks, requests)
     told = failed.join(late, ["request_id", "id"], "left_anti").drop("batch_id")
