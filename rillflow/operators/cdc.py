@@ -141,11 +141,12 @@ def route_changes(decoded: DataFrame, include=("site_tracking",), prefix: str =
 
     Schema and table come from ``payload.source``; tombstones, malformed values
     and values without a source take them from the second and third parts of
-    the record's topic. The match is exact and case-sensitive.
+    the record's topic; a topic without these names no schema, so its record is
+    left out. The match is exact and case-sensitive.
     """
     parts = F.split(F.col("topic"), r"\.")
-    schema = F.coalesce(F.col("src_schema"), parts.getItem(1))
-    table = F.coalesce(F.col("src_table"), parts.getItem(2))
+    schema = F.coalesce(F.col("src_schema"), F.get(parts, 1))
+    table = F.coalesce(F.col("src_table"), F.get(parts, 2))
     return (decoded.where(schema.isin(list(include)))
             .withColumn("source_topic", F.col("topic"))
             .withColumn("topic", F.concat_ws(".", F.lit(prefix), schema, table)))
@@ -193,17 +194,13 @@ def count_by(rows: DataFrame, dims, name: str = "count") -> DataFrame:
 # ---------------------------------------------------------------------------
 # Applying a feed to a table
 
-def feed_state(decoded: DataFrame) -> DataFrame:
-    """Per row key, what the feed leaves behind.
+def key_changes(decoded: DataFrame) -> DataFrame:
+    """What a feed does to each row key, as a state that merges with those of other parts of the feed.
 
-    The record with the highest (partition, offset) per key decides: a delete
-    or tombstone removes the key, a c, u or r upserts its after image. Malformed
-    records, other ops and upserts without an after image are skipped. An update
-    whose before key differs (a move) also removes the before key, unless that
-    key's deciding record has a higher lsn than the move.
-
-    Returns ``visit_id, visit_time, image`` for every touched key; ``image`` is
-    null when the key ends up removed.
+    Per key: ``place`` and ``d``, the record with the highest (partition, offset);
+    ``moved`` and ``move_lsn``, whether an update moved the row to another key, and
+    the highest lsn of those. Malformed records, other ops and upserts without an
+    after image are skipped.
     """
     op = F.col("op")
     usable = decoded.where(
@@ -223,25 +220,44 @@ def feed_state(decoded: DataFrame) -> DataFrame:
                         F.when(F.lit(not leaves), place).alias("place"), F.when(F.lit(not leaves), image).alias("d"),
                         F.when(F.lit(leaves), F.col("lsn")).alias("move_lsn"), F.lit(leaves).alias("moved"))
 
-    events = usable.select(F.inline(F.when(moved, F.array(event("", False), event("before.", True)))
-                                    .otherwise(F.array(event("", False)))))
-    state = events.groupBy(*VISIT_KEY).agg(
-        F.max_by("d", "place").alias("d"), F.max("move_lsn").alias("move_lsn"), F.bool_or("moved").alias("moved"))
-    removed_by_move = F.col("moved") & ~F.coalesce(
-        F.col("d.lsn") > F.col("move_lsn"), F.lit(False))
+    return merge_key_changes(usable.select(F.inline(
+        F.when(moved, F.array(event("", False), event("before.", True))).otherwise(F.array(event("", False))))))
+
+
+def merge_key_changes(changes: DataFrame) -> DataFrame:
+    """One state per row key from those of several parts of a feed, in any order."""
+    return changes.groupBy(*VISIT_KEY).agg(
+        F.max("place").alias("place"), F.max_by("d", "place").alias("d"), F.max("move_lsn").alias("move_lsn"),
+        F.bool_or("moved").alias("moved"))
+
+
+def final_images(changes: DataFrame) -> DataFrame:
+    """``visit_id, visit_time, image`` for every touched key; ``image`` is null when the key ends up removed.
+
+    The deciding record removes its key (a delete or tombstone) or upserts its after
+    image. A move also removes the key it left, unless that key's deciding record
+    has a higher lsn.
+    """
+    removed_by_move = F.col("moved") & ~F.coalesce(F.col("d.lsn") > F.col("move_lsn"), F.lit(False))
     live = F.col("d.op").isin(UPSERT_OPS) & ~removed_by_move
-    return state.select(*VISIT_KEY, F.when(live, F.col("d.after")).alias("image"))
+    return changes.select(*VISIT_KEY, F.when(live, F.col("d.after")).alias("image"))
+
+
+def with_images(base: DataFrame, images: DataFrame) -> DataFrame:
+    """Rows of ``base`` with every touched key replaced by its image; rows with a null key part stay."""
+    untouched = base.join(images.select(*VISIT_KEY), VISIT_KEY, "left_anti")
+    upserts = images.where(F.col("image").isNotNull()).select("image.*")
+    return untouched.select(*VISIT_COLUMNS).unionByName(upserts.select(*VISIT_COLUMNS))
 
 
 def apply_feed(base: DataFrame, decoded: DataFrame) -> DataFrame:
     """Rows of ``base`` after the decoded feed: untouched rows stay, touched keys take the feed's state.
 
-    Base rows with a null key part are never touched.
+    The keys' states are written once, with a reliable checkpoint, since both the
+    removed and the new rows follow from them; so the feed is read once.
     """
-    state = feed_state(decoded)
-    untouched = base.join(state.select(*VISIT_KEY), VISIT_KEY, "left_anti")
-    upserts = state.where(F.col("image").isNotNull()).select("image.*")
-    return untouched.select(*VISIT_COLUMNS).unionByName(upserts.select(*VISIT_COLUMNS))
+    ensure_checkpoint_dir(base.sparkSession)
+    return with_images(base, final_images(key_changes(decoded)).checkpoint())
 
 
 def topic_changes(records: DataFrame, topic: str = VISITS_TOPIC) -> DataFrame:
@@ -277,8 +293,8 @@ def without_resends(decoded: DataFrame) -> DataFrame:
     """Drop connector re-sends: per (topic, record_key, op, lsn) only the lowest offset stays.
 
     ``decoded`` holds distinct records. Malformed records and records without
-    an lsn all stay. A tombstone stays only when the previous record of its
-    topic and key, by offset, is a kept delete.
+    an lsn all stay. A tombstone goes only when the previous record of its topic
+    and key, by offset, is a delete that goes; one without its delete stays.
 
     No step orders a whole key in one task: the first copy of each event is
     a grouping aggregate, and "the previous record" is found by numbering
@@ -294,11 +310,9 @@ def without_resends(decoded: DataFrame) -> DataFrame:
               .agg(F.min(F.struct("topic_partition", "record_offset")).alias("_first")))
     marked = (numbered.join(firsts, event_cols, "left")
               .withColumn("_kept", ~ident | (F.struct("topic_partition", "record_offset") == F.col("_first"))))
-    kept_delete = (marked.where(F.col("_kept") & (F.col("op") == "d") & (F.col("kind") != TOMBSTONE))
-                   .select(*key, (F.col("_seq") + 1).alias("_seq"), F.lit(True).alias("_after_kept_delete")))
-    tombs = (marked.where(F.col("kind") == TOMBSTONE)
-             .join(kept_delete, [*key, "_seq"], "left")
-             .where(F.coalesce(F.col("_after_kept_delete"), F.lit(False))))
+    sent_again = (marked.where(~F.col("_kept") & (F.col("op") == "d"))
+                  .select(*key, (F.col("_seq") + 1).alias("_seq")))
+    tombs = marked.where(F.col("kind") == TOMBSTONE).join(sent_again, [*key, "_seq"], "left_anti")
     others = marked.where(F.col("_kept") & (F.col("kind") != TOMBSTONE))
     cols = decoded.columns
     return others.select(*cols).unionByName(tombs.select(*cols))

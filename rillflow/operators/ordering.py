@@ -43,6 +43,26 @@ def sequence_within(df: DataFrame, keys: list[str], order: list[Column], name: s
     return out.withColumn(name, (F.col("_local") + F.col("_offset")).cast("long")).drop("_pid", "_local", "_offset")
 
 
+def with_next(df: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
+    """Add ``next``, a struct of ``columns`` from the key's following row by ``order``; null for its last row.
+
+    The rows are range-partitioned on (keys, order), so a long key spreads over
+    adjacent slices. Within a slice the following row is looked up in a window. The
+    last row of a slice may go on in the next one, so each slice's first row is
+    handed to the slice before it: a table of one row per slice.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    # As in sequence_within, the slices are read twice and must stay the same.
+    ranged = df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    firsts = ranged.groupBy("_slice").agg(F.min(F.struct(
+        F.struct(*keys).alias("key"), F.struct(*order).alias("order"), F.struct(*columns).alias("row"))).alias("_first"))
+    edges = firsts.select("_slice", F.lead("_first").over(Window.orderBy("_slice")).alias("_edge"))
+    within = F.lead(F.struct(*columns)).over(Window.partitionBy("_slice", *keys).orderBy(*order))
+    goes_on = F.when(F.struct(*keys).eqNullSafe(F.col("_edge.key")), F.col("_edge.row"))
+    return (ranged.withColumn("_within", within).join(F.broadcast(edges), "_slice")
+            .withColumn("next", F.coalesce("_within", goes_on)).drop("_slice", "_within", "_edge"))
+
+
 def partition_by_key(df: DataFrame, key: str = "event_key", n: int = 20) -> DataFrame:
     """Hash-partition into ``n`` partitions so all rows of a key are written by one task."""
     return df.repartition(n, key)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillflow.operators.ordering import with_next
 from rillflow.schemas import DEVICE_TYPES, VISIT_COLUMNS, VISIT_KEY
 
 # Maximum lengths, in characters, of the source table's bounded text columns.
@@ -18,18 +19,22 @@ def _all_not_null(cols) -> Column:
     return cond
 
 
-def validate_rows(rows: DataFrame) -> DataFrame:
+def repeated_keys(rows: DataFrame) -> DataFrame:
+    """The non-null keys that several rows share, counted with partial sums."""
+    keys = rows.where(_all_not_null(VISIT_KEY)).groupBy(*VISIT_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    return keys.where(F.col("_n") > 1).select(*VISIT_KEY, F.lit(True).alias("_dup"))
+
+
+def validate_rows(rows: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Every row with ``violations``: the sorted codes of the rules it breaks.
 
     Codes: ``null_<column>``, ``bad_device_type`` (non-null and not exactly one
     of the enum values), ``long_<column>`` (length in characters above its
     bound) and ``duplicate_key`` (another row shares a non-null key). Duplicate
-    keys come from a grouping aggregate joined back, so a hot key is counted
-    with partial aggregation instead of being windowed in one task.
+    keys (``repeated``, by default those of ``rows``) are joined back, so a hot key is
+    never windowed in one task.
     """
-    dups = rows.where(_all_not_null(VISIT_KEY)).groupBy(*VISIT_KEY).agg(F.count(F.lit(1)).alias("_n")) \
-        .where(F.col("_n") > 1).select(*VISIT_KEY, F.lit(True).alias("_dup"))
-    joined = rows.join(dups, VISIT_KEY, "left")
+    joined = rows.join(repeated_keys(rows) if repeated is None else repeated, VISIT_KEY, "left")
     codes = [F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in VISIT_COLUMNS]
     codes.append(F.when(F.col("device_type").isNotNull() & ~F.col("device_type").isin(DEVICE_TYPES),
                         F.lit("bad_device_type")))
@@ -57,6 +62,38 @@ def mutate_table(df: DataFrame, insert: DataFrame | None = None,
     return out
 
 
+# --- visits and their pages ----------------------------------------------------------
+
+def summarize_visits(rows: DataFrame) -> DataFrame:
+    """Per visit: number of rows, first and last time, and the pages it entered and left by.
+
+    Of several rows at the first or last time, the smallest page that isn't null
+    counts. Rows without a time count as views only.
+    """
+    time, page = F.col("visit_time"), F.col("visited_page")
+    since = F.timestamp_diff("MICROSECOND", F.expr("timestamp_ntz'1970-01-01 00:00:00'"), time)
+
+    def page_at_least(key: Column) -> Column:
+        return F.min(F.when(time.isNotNull(), F.struct(key.alias("key"), page.isNull().alias("none"), page.alias("page"))))
+
+    return rows.groupBy("visit_id").agg(
+        F.count(F.lit(1)).alias("n_views"), F.min(time).alias("started_at"), F.max(time).alias("ended_at"),
+        page_at_least(since)["page"].alias("entry_page"), page_at_least(-since)["page"].alias("exit_page"))
+
+
+def page_steps(rows: DataFrame) -> DataFrame:
+    """Steps from one page to the next within a visit, and the visits that made them.
+
+    Views are ordered by time, then page; rows equal in both are one view, and rows
+    without a time or page are left out. A visit of any length is followed across
+    tasks.
+    """
+    views = rows.select("visit_id", "visit_time", "visited_page").dropna(subset=["visit_time", "visited_page"]).distinct()
+    steps = with_next(views, ["visit_id"], ["visit_time", "visited_page"], ["visited_page"]).where(F.col("next").isNotNull())
+    return steps.groupBy(F.col("visited_page").alias("from_page"), F.col("next.visited_page").alias("to_page")).agg(
+        F.count(F.lit(1)).alias("n_steps"), F.count_distinct("visit_id").alias("n_visits"))
+
+
 # --- device-type model -------------------------------------------------------------
 
 def normalized_os(col: Column) -> Column:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from rillflow.functions import json as J
 from rillflow.functions.time import seconds_between, utc_date, utc_hour
 from rillflow.operators import cdc
+from rillflow.operators import visits as V
 from rillflow.operators.ordering import sequence_within
 from rillflow.plans.outputs import write_table
-from rillflow.schemas import VISIT_COLUMNS, VISIT_KEY, VISITS_TOPIC
+from rillflow.schemas import RECORD_ID, VISIT_COLUMNS, VISIT_KEY, VISITS_TOPIC
 from rillflow.sources.tables import read_table
 
 
@@ -123,14 +124,12 @@ def dedup_change_feed(spark: SparkSession, root: str, path: str | None = None) -
     """The feed with connector re-sends removed, written as its own table.
 
     The decision needs only ids, keys, kinds, ops and lsns, so it runs on that
-    narrow projection (the per-key numbering writes it once); the stored
-    values are joined back by record id for the kept records only.
+    narrow projection. The stored values are shuffled once, to meet the ids of the
+    kept records; copies of a record are dropped there.
     """
-    records = cdc.distinct_records(_records(spark, root), "record_key", "record_value")
-    decoded = cdc.decode_records(records).select("topic", "topic_partition", "record_offset", "record_key",
-                                                 "kind", "op", "lsn")
-    kept = cdc.without_resends(decoded).select("topic", "topic_partition", "record_offset")
-    out = records.join(kept, ["topic", "topic_partition", "record_offset"], "left_semi")
+    decoded = cdc.decode_records(_records(spark, root, spread=True))
+    kept = cdc.without_resends(_distinct(decoded, "record_key", "kind", "op", "lsn")).select(*RECORD_ID)
+    out = _records(spark, root).join(kept, RECORD_ID, "left_semi").dropDuplicates(RECORD_ID)
     return write_table(out.select("topic", "topic_partition", "record_offset", _as_text("record_key"),
                                   _as_text("record_value")), "dedup_change_feed", path)
 
@@ -175,6 +174,16 @@ def live_rows_by_device(spark: SparkSession, root: str, topic: str = VISITS_TOPI
     return cdc.count_by(rebuilt_visits(spark, root, topic), ["device_type", "device_os"], "n_rows")
 
 
+def visit_summary(spark: SparkSession, root: str, topic: str = VISITS_TOPIC) -> DataFrame:
+    """Per visit in the rebuilt table: page views, first and last time, entry and exit page."""
+    return V.summarize_visits(rebuilt_visits(spark, root, topic))
+
+
+def page_transitions(spark: SparkSession, root: str, topic: str = VISITS_TOPIC) -> DataFrame:
+    """How often visits in the rebuilt table step from one page to the next."""
+    return V.page_steps(rebuilt_visits(spark, root, topic))
+
+
 # --- monitoring ------------------------------------------------------------------
 
 def change_op_counts_hourly(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.operators import cdc
@@ -35,23 +35,23 @@ def validate_visits(spark: SparkSession, root: str, table: str = "visit_dump_old
 
 
 def quarantine_invalid_visits(spark: SparkSession, root: str, table: str = "visit_dump_new",
-                              clean_path: str | None = None,
-                              quarantine_path: str | None = None) -> DataFrame:
+                              path: str | None = None) -> DataFrame:
     """Split an export into a clean table and a quarantine table; returns the quarantine.
 
-    Both tables are written; the job fails if their row counts do not add up
-    to the input's.
+    One write makes both, as the folders ``state=clean`` and ``state=quarantine`` of
+    ``path``. Rows are counted as they are read and written, and the job fails if
+    any is missing.
     """
     source = read_table(spark, root, table)
-    checked = V.validate_rows(source).cache()
-    has_codes = F.size("violations") > 0
-    clean = write_table(checked.where(~has_codes).select(*VISIT_COLUMNS), "visits_clean", clean_path)
-    quarantine = write_table(checked.where(has_codes), "visits_quarantine", quarantine_path)
-    n_in, n_clean, n_bad = source.count(), clean.count(), quarantine.count()
-    checked.unpersist()
-    if n_clean + n_bad != n_in:
-        raise RuntimeError(f"quarantine split lost rows: {n_clean} clean + {n_bad} quarantined != {n_in}")
-    return quarantine
+    read, written = Observation(), Observation()
+    rows = source.observe(read, F.count(F.lit(1)).alias("rows"))
+    state = F.when(F.size("violations") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
+    checked = V.validate_rows(rows, V.repeated_keys(source)).withColumn("state", state)
+    split = write_table(checked.observe(written, F.count(F.lit(1)).alias("rows")), "visits_by_state", path, ["state"])
+    # A task that ran again may have been observed twice, so a difference is settled by counting.
+    if read.get["rows"] != written.get["rows"] and source.count() != split.count():
+        raise RuntimeError(f"the split has {split.count()} rows, its input {source.count()}")
+    return split.where(F.col("state") == "quarantine").drop("state")
 
 
 def mutate_visits(spark: SparkSession, root: str, update_visit_id: str = "crawl-session-0000-aa17",

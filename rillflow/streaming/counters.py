@@ -1,4 +1,9 @@
-"""Running counts over the change topic: inserts per device type and OS, records per kind."""
+"""Running counts over the change topic: inserts per device type and OS, records per kind.
+
+A micro-batch counts its own records and adds them to the totals that the batch
+before it wrote, so the stream keeps no counts in its state. All totals are written
+anew each time; there is one row per group.
+"""
 
 from __future__ import annotations
 
@@ -11,31 +16,35 @@ from rillflow.schemas import RECORD_ID, VISITS_TOPIC
 from rillflow.session import work_dir
 from rillflow.sources.tables import stream_path
 from rillflow.sources.topic import read_topic
-from rillflow.streaming.common import drain, latest_per_group, read_batches, start, write_batch
+from rillflow.streaming.common import batch_path, drain, latest_per_group, read_batches, start, write_batch
+from rillflow.streaming.offsets import first_copies
 
 
-def _records(spark: SparkSession, source: str, topic: str | None, fmt: str, max_files: int | None,
-             dedupe_copies: bool | None) -> DataFrame:
-    records = read_topic(spark, source, topic, streaming=True, fmt=fmt, max_files=max_files)
-    # A broker never stores two records at one offset; a dump may. Copies are
-    # dropped by record identity, which keeps one id per stored record in state.
-    if dedupe_copies if dedupe_copies is not None else fmt != "kafka":
-        records = records.dropDuplicates(RECORD_ID)
-    return records
+def write_updates(rows: DataFrame, dims: list[str], name: str, sink: str, checkpoint: str,
+                  trigger: str | None = "availableNow") -> StreamingQuery:
+    """Count a stream's rows per group, and emit each micro-batch's changed groups with their new totals.
 
+    ``sink="console"`` prints them untruncated; any other value is a folder that
+    receives one sub-folder per batch id, so a retried batch replaces its own output.
+    All groups' totals are kept beside the checkpoint.
+    """
+    totals = f"{checkpoint.rstrip('/')}-totals"
 
-def write_updates(updates: DataFrame, sink: str, checkpoint: str, trigger: str | None = "availableNow") -> StreamingQuery:
-    """Emit each micro-batch's changed groups with their new totals (update mode), untruncated.
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        counts = cdc.count_by(batch, dims, name).withColumn("changed", F.lit(True))
+        if batch_id > 0:
+            before = spark.read.parquet(batch_path(totals, batch_id - 1)).withColumn("changed", F.lit(False))
+            counts = counts.unionByName(before)
+        write_batch(counts.groupBy(*dims).agg(F.sum(name).alias(name), F.bool_or("changed").alias("changed")),
+                    totals, batch_id)
+        changed = spark.read.parquet(batch_path(totals, batch_id)).where("changed").drop("changed")
+        if sink == "console":
+            changed.show(changed.count(), truncate=False)
+        else:
+            write_batch(changed, sink, batch_id)
 
-    ``sink="console"`` prints them; any other value is a folder that receives
-    one sub-folder per batch id, so a retried batch overwrites its own output.
-    """
-    writer = updates.writeStream.outputMode("update")
-    if sink == "console":
-        writer = writer.format("console").option("truncate", "false")
-    else:
-        writer = writer.foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id))
-    return start(writer, checkpoint, trigger)
+    return start(rows.writeStream.foreachBatch(add), checkpoint, trigger)
 
 
 def start_insert_counter(spark: SparkSession, source: str, checkpoint: str, sink: str,
@@ -44,12 +53,15 @@ def start_insert_counter(spark: SparkSession, source: str, checkpoint: str, sink
                          trigger: str | None = "availableNow") -> StreamingQuery:
     """Running insert counts per ``dims`` of the after image, from the topic's earliest offset.
 
-    Totals live in the state store under ``checkpoint``; a restart resumes
-    after the last committed batch without recounting. The state holds one
-    row per group, so it needs no watermark and totals never expire.
+    A restart resumes after the last committed batch without recounting, and totals
+    never expire. A broker never stores two records at one offset, but a dump may:
+    there, copies are dropped (``dedupe_copies``) with a bit of state per record.
     """
-    records = _records(spark, source, topic, fmt, max_files, dedupe_copies)
-    return write_updates(cdc.count_inserts(records, dims), sink, checkpoint, trigger)
+    records = read_topic(spark, source, topic, streaming=True, fmt=fmt, max_files=max_files)
+    inserts = cdc.filter_ops(cdc.parse_envelope(records)).select(*RECORD_ID, *dims)
+    if dedupe_copies if dedupe_copies is not None else fmt != "kafka":
+        inserts = first_copies(inserts)
+    return write_updates(inserts, list(dims), "n_inserts", sink, checkpoint, trigger)
 
 
 def running_totals(spark: SparkSession, sink: str, keys: list[str], schema: str) -> DataFrame:
@@ -82,9 +94,11 @@ def start_change_op_counter(spark: SparkSession, source: str, checkpoint: str, s
                             max_files: int | None = None, dedupe_copies: bool | None = None,
                             trigger: str | None = "availableNow") -> StreamingQuery:
     """Running record counts per topic and kind over all change topics."""
-    records = cdc.with_kind(_records(spark, source, None, fmt, max_files, dedupe_copies))
-    counts = records.groupBy("topic", "kind").agg(F.count(F.lit(1)).alias("n_records"))
-    return write_updates(counts, sink, checkpoint, trigger)
+    records = read_topic(spark, source, None, streaming=True, fmt=fmt, max_files=max_files)
+    kinds = cdc.with_kind(records).select(*RECORD_ID, "kind")
+    if dedupe_copies if dedupe_copies is not None else fmt != "kafka":
+        kinds = first_copies(kinds)
+    return write_updates(kinds, ["topic", "kind"], "n_records", sink, checkpoint, trigger)
 
 
 def change_op_counts_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:

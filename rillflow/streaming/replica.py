@@ -1,153 +1,50 @@
 """Keep a replica of the page-visit table current from the change stream.
 
-The feed's effect on a key is a mergeable aggregate: the deciding record (the
-highest partition and offset) and the highest lsn of any move away from the
-key. The stream keeps that aggregate per key in the state store (update
-mode), and every micro-batch merges the keys it changed into the replica.
-The replica is hash-bucketed on the key and stored as versions; a batch
-rewrites only the buckets its keys fall in, next to the older versions and
-never over a version being read, so a retried batch rewrites only its own
-version and a restart continues from the last committed one.
+What a feed does to a key is a state that merges in any order. So a micro-batch
+appends only the states of the keys it changed, as plain Parquet in a folder of its
+own, and the table follows from the base export and one merge per key. No
+micro-batch reads or rewrites what earlier ones wrote, and the stream itself keeps
+no state but its offsets.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillflow.operators import cdc
-from rillflow.schemas import VISIT_COLUMNS, VISIT_DDL, VISIT_KEY, VISITS_TOPIC
+from rillflow.schemas import VISIT_COLUMNS, VISITS_TOPIC
 from rillflow.session import work_dir
 from rillflow.sources.tables import read_table, stream_path
 from rillflow.sources.topic import read_topic
-from rillflow.streaming.common import drain, start, version_path, versions
-
-BASE_VERSION = -1
-
-
-def key_events(decoded: DataFrame) -> DataFrame:
-    """Records and move-outs as rows of one shape, keyed by the row key they affect."""
-    op = F.col("op")
-    usable = decoded.where(
-        F.col("visit_id").isNotNull() & F.col("visit_time").isNotNull()
-        & ((F.col("kind") == cdc.TOMBSTONE) | (op == "d")
-           | (op.isin(cdc.UPSERT_OPS) & F.col("after").isNotNull())))
-    decision = F.struct(F.col("kind").alias("kind"), op.alias("op"), F.col("lsn").alias("lsn"),
-                        F.col("after").alias("after"))
-    order = F.struct("topic_partition", "record_offset")
-    records = usable.select(*VISIT_KEY, decision.alias("d"), order.alias("o"),
-                            F.lit(None).cast("bigint").alias("move_lsn"), F.lit(False).alias("moved"))
-    moved = ((op == "u") & F.col("before.visit_id").isNotNull() & F.col("before.visit_time").isNotNull()
-             & ~(F.col("before.visit_id").eqNullSafe(F.col("visit_id"))
-                 & F.col("before.visit_time").eqNullSafe(F.col("visit_time"))))
-    moves = usable.where(moved).select(
-        F.col("before.visit_id").alias("visit_id"), F.col("before.visit_time").alias("visit_time"),
-        F.lit(None).cast(records.schema["d"].dataType).alias("d"), F.lit(None).cast(records.schema["o"].dataType).alias("o"),
-        F.col("lsn").alias("move_lsn"), F.lit(True).alias("moved"))
-    return records.unionByName(moves)
-
-
-def key_state(events: DataFrame) -> DataFrame:
-    """Per key: deciding record, newest move lsn, whether any move left the key."""
-    return (events.groupBy(*VISIT_KEY)
-            .agg(F.max_by("d", "o").alias("d"), F.max("move_lsn").alias("move_lsn"),
-                 F.max("moved").alias("moved")))
-
-
-def live_image(state: DataFrame) -> DataFrame:
-    """The row image each changed key ends with (null when the key is removed)."""
-    removed_by_move = F.coalesce(F.col("moved"), F.lit(False)) & ~F.coalesce(F.col("d.lsn") > F.col("move_lsn"),
-                                                                            F.lit(False))
-    live = F.col("d.op").isin(cdc.UPSERT_OPS) & ~removed_by_move
-    return state.select(*VISIT_KEY, F.when(live, F.col("d.after")).alias("image"))
-
-
-def bucket_of(buckets: int) -> F.Column:
-    """The replica bucket of a row: a hash of its key."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in VISIT_KEY]), F.lit(buckets)).cast("int")
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _bucket_versions(spark: SparkSession, replica: str, below: int | None = None) -> dict[int, int]:
-    """For every bucket, the newest committed version that rewrote it (strictly below ``below``)."""
-    committed = [v for v in versions(spark, f"{replica}/manifest") if below is None or v < below]
-    if not committed:
-        return {}
-    manifests = spark.read.schema("version int, bucket int").json(
-        [version_path(f"{replica}/manifest", v) for v in committed])
-    return {r["bucket"]: r["v"] for r in manifests.groupBy("bucket").agg(F.max("version").alias("v")).collect()}
-
-
-def _read_buckets(spark: SparkSession, replica: str, chosen: dict[int, int]) -> DataFrame:
-    paths = [f"{version_path(f'{replica}/data', v)}/bucket={b}" for b, v in sorted(chosen.items())]
-    paths = [p for p in paths if _path_exists(spark, p)]
-    if not paths:
-        return spark.createDataFrame([], VISIT_DDL)
-    return spark.read.option("basePath", f"{replica}/data").parquet(*paths).select(*VISIT_COLUMNS)
-
-
-def _write_version(spark: SparkSession, replica: str, rows: DataFrame, version: int, buckets_written: list[int],
-                   buckets: int) -> None:
-    """Rows of the rewritten buckets, then the manifest that makes the version visible."""
-    (rows.withColumn("bucket", bucket_of(buckets)).write.mode("overwrite").partitionBy("bucket")
-     .parquet(version_path(f"{replica}/data", version)))
-    (spark.createDataFrame([(int(version), int(b)) for b in buckets_written], "version int, bucket int")
-     .coalesce(1).write.mode("overwrite").json(version_path(f"{replica}/manifest", version)))
-
-
-def merge_batch(spark: SparkSession, replica: str, changed: DataFrame, batch_id: int, buckets: int) -> None:
-    """Write version ``batch_id``: only the buckets holding changed keys, with those keys replaced.
-
-    The changed keys name at most ``buckets`` buckets, so the list of touched
-    buckets that reaches the driver is bounded. Each touched bucket is read
-    from its newest earlier version and written anew; untouched buckets keep
-    their files.
-    """
-    images = live_image(changed).withColumn("bucket", bucket_of(buckets)).cache()
-    touched = sorted(r["bucket"] for r in images.select("bucket").distinct().collect())
-    if touched:
-        current = _bucket_versions(spark, replica, below=batch_id)
-        prev = _read_buckets(spark, replica, {b: current[b] for b in touched if b in current})
-        kept = prev.join(images.select(*VISIT_KEY), VISIT_KEY, "left_anti").select(*VISIT_COLUMNS)
-        merged = kept.unionByName(images.where(F.col("image").isNotNull()).select("image.*").select(*VISIT_COLUMNS))
-        _write_version(spark, replica, merged, batch_id, touched, buckets)
-    images.unpersist()
+from rillflow.streaming.common import drain, start, versions, write_batch
 
 
 def start_replica(spark: SparkSession, base: DataFrame, source: str, replica: str, checkpoint: str,
                   topic: str = VISITS_TOPIC, fmt: str = "parquet", max_files: int | None = None,
-                  buckets: int | None = None, trigger: str | None = "availableNow") -> StreamingQuery:
-    """Start the replica stream; the base snapshot becomes version -1 (all buckets) on first start.
+                  trigger: str | None = "availableNow") -> StreamingQuery:
+    """Start the replica stream; ``base`` is written below ``replica`` on first start.
 
-    The replica is a Parquet table hash-bucketed on the row key, stored as
-    versions: a micro-batch writes a new version of the buckets it changes and
-    a manifest naming them. A retried batch rewrites its own version; nothing
-    is overwritten while it is read. ``buckets`` defaults to the session's
-    shuffle partitions on first start; a restart reads the replica's own
-    bucket count back from its base manifest, so the layout never changes.
+    A retried batch replaces its own folder, and merging a state twice changes
+    nothing.
     """
-    if versions(spark, f"{replica}/manifest"):
-        buckets = len(_bucket_versions(spark, replica))
-    else:
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        _write_version(spark, replica, base.select(*VISIT_COLUMNS).distinct(), BASE_VERSION,
-                       list(range(buckets)), buckets)
+    if -1 not in versions(spark, f"{replica}/base", "batch_id="):
+        write_batch(base.select(*VISIT_COLUMNS).distinct(), f"{replica}/base", -1)
     records = read_topic(spark, source, topic, streaming=True, fmt=fmt, max_files=max_files)
-    state = key_state(key_events(cdc.decode_records(records)))
-    writer = state.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: merge_batch(spark, replica, df, batch_id, buckets))
-    return start(writer, checkpoint, trigger)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_batch(cdc.key_changes(cdc.decode_records(batch)), f"{replica}/changes", batch_id)
+
+    return start(records.writeStream.foreachBatch(append), checkpoint, trigger)
 
 
 def read_replica(spark: SparkSession, replica: str) -> DataFrame:
-    """The current replica: every bucket from the newest version that rewrote it."""
-    return _read_buckets(spark, replica, _bucket_versions(spark, replica))
+    """The table as of the last micro-batch."""
+    base = spark.read.parquet(f"{replica}/base").select(*VISIT_COLUMNS)
+    if not versions(spark, f"{replica}/changes", "batch_id="):
+        return base
+    changes = cdc.merge_key_changes(spark.read.parquet(f"{replica}/changes").drop("batch_id"))
+    return cdc.with_images(base, cdc.final_images(changes))
 
 
 def change_feed_to_table_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:

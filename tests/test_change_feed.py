@@ -92,7 +92,7 @@ def test_dedup_feed_law_applying_it_equals_applying_the_input(spark, sf001):
     assert kept.count() < cdc.distinct_records(decoded).count()
 
 
-def test_dedup_feed_drops_tombstones_without_a_kept_delete(spark):
+def test_dedup_feed_drops_only_the_tombstones_of_resent_deletes(spark):
     r = row("v1", 1, "p", 1, "pc", "os")
     recs = [(key_of(r), None, 0, 0),                                             # orphan tombstone
             (key_of(r), json.dumps(envelope("c", after=r, lsn=1)), 0, 1),
@@ -101,7 +101,7 @@ def test_dedup_feed_drops_tombstones_without_a_kept_delete(spark):
             (key_of(r), json.dumps(envelope("d", before=r, lsn=2)), 0, 4),        # re-sent delete
             (key_of(r), None, 0, 5)]                                              # its tombstone
     kept = cdc.without_resends(cdc.decode_records(records_df(spark, recs)))
-    assert sorted(x["record_offset"] for x in kept.collect()) == [1, 2, 3]
+    assert sorted(x["record_offset"] for x in kept.collect()) == [0, 1, 2, 3]
 
 
 def test_compaction_is_idempotent(spark, odd):

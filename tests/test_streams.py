@@ -185,7 +185,7 @@ def test_a_settled_failure_stays_and_its_late_ack_is_told(spark, odd, work):
     assert same(told, gateway.failed_deliveries(spark, odd))
 
 
-def test_replica_forgets_a_bucket_emptied_by_deletes(spark, work):
+def test_replica_forgets_deleted_rows(spark, work):
     import json
     import datetime as dt
     from tests.feeds import T0, envelope, key_of, records_df, row
@@ -196,8 +196,7 @@ def test_replica_forgets_a_bucket_emptied_by_deletes(spark, work):
     feed = f"{work}/feed"
     records_df(spark, [(key_of(r), json.dumps(envelope("d", before=r, lsn=1)), 0, 0), (key_of(r), None, 0, 1)]) \
         .write.parquet(f"{feed}/visit_changes.parquet")
-    drain(replica.start_replica(spark, base, stream_path(feed, "visit_changes"), f"{work}/replica", f"{work}/ck",
-                                buckets=4))
+    drain(replica.start_replica(spark, base, stream_path(feed, "visit_changes"), f"{work}/replica", f"{work}/ck"))
     assert replica.read_replica(spark, f"{work}/replica").count() == 0
 
 
