@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +59,10 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
                          (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
-def document_secrets(spark: SparkSession, root: str, forest: PipelineModel) -> DataFrame:
-    """Every possible credential in the documents, judged by ``forest``."""
-    return secrets.scan_secrets(table(spark, root, "documents"), forest, path=F.col("source"))
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Every possible credential in the documents, judged by a forest that is trained for them."""
+    documents, path = table(spark, root, "documents"), F.col("source")
+    return secrets.scan_secrets(documents, secrets.train_on_corpus(documents, path), path)
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:

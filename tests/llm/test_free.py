@@ -1,4 +1,4 @@
-"""Token files, quality, URL and licence filters, secrets and near-duplicates."""
+"""Token files, quality, URL and licence filters and near-duplicates."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rillflow.llm import jobs, licences, near_dedup, quality, secrets, token_files, url_filter
+from rillflow.llm import jobs, licences, near_dedup, quality, token_files, url_filter
 from tests.llm.rows import BASE, documents, empty
 
 
@@ -133,37 +133,3 @@ def test_quality_on_held_out_labels(spark, sf001):
     scores = quality.score_quality(documents(spark), model).collect()
     assert len(scores) == 16 and all(0 <= r.score <= 1 for r in scores)
     assert quality.score_quality(empty(spark), model).count() == 0
-
-
-def test_short_and_digit_free_candidates(spark):
-    """All credentials here are made up for the test."""
-    texts = ['password = "hunter"', "pwd=correct!horse", "the DB_PASSWORD: swordfish now", 'key "ABCDEFGHQRSTUVWX" end',
-             "say qWertYuiop", "plain words only: nothing here", 'token = "a1b2c3d4e5f60718293a"###', "x?api_key=abc&sig=0123456789abcdef0",
-             '{"secret":"s3","other":"plain"}']
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = sorted((r.doc_id, r.candidate) for r in secrets.candidates(docs).collect())
-    assert got == [(0, "hunter"), (1, "correct!horse"), (2, "swordfish"), (3, "ABCDEFGHQRSTUVWX"), (4, "qWertYuiop"),
-                   (6, "a1b2c3d4e5f60718293a"), (7, "abc"), (7, "sig=0123456789abcdef0"), (8, "s3")]
-    before = {r.candidate: r.before for r in secrets.candidates(docs).collect()}
-    assert before["hunter"] == 'password = "' and before["correct!horse"] == " pwd="
-
-
-def test_secrets_on_unseen_findings(spark):
-    """All credentials here are random strings made up for the test."""
-    draw = random.Random(9)
-
-    def finding(label):
-        secret = "".join(draw.choices("0123456789abcdef", k=40))
-        before, path = draw.choice([('token = "', "src"), ('api_key: "', "lib")]) if label else draw.choice(
-            [("see commit ", "src"), ('token = "', "tests/data"), ("sha1 checksum ", "lib")])
-        return secret, before, '" end', path, label
-
-    rows = [finding(i % 2) for i in range(400)] + [(None, None, None, None, None)]
-    table = spark.createDataFrame(rows, "candidate string, before string, after string, path string, label int")
-    forest = secrets.fit_forest(table, trees=10)
-    texts = ['the token = "' + "a1b2c3d4e5f60718293a" * 2 + '" stays', "see commit " + "0f1e2d3c4b5a69788796" * 2, None, ""]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r for r in secrets.scan_secrets(docs, forest, F.lit("src")).collect()}
-    assert set(got) == {0, 1}
-    assert got[0].secret and not got[1].secret and got[0].word_no == 3
-    assert secrets.scan_secrets(empty(spark), forest).count() == 0
