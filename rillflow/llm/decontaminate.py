@@ -9,8 +9,6 @@ from rillflow.llm.text import ascii_lower, broadcast_within, materialize, whole_
 
 #: Characters between words: ASCII ones other than digits and letters (after lower-casing).
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Stands for "this is a document", beside the hashes of its words.
-DOCUMENT = 0
 
 
 def words_of(text: Column) -> Column:
@@ -58,11 +56,9 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, percent:
     runs = materialize(
         windows.withColumn("run", run)
         .select("words", "item_ids", "run", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("run"))).alias("at"))
-        .withColumn("hash", F.xxhash64("run", F.slice("words", F.col("at") + 1, F.col("run"))))
-        .unionByName(docs.sparkSession.range(1).select(
-            F.array().cast("array<string>").alias("words"), F.array().cast("array<string>").alias("item_ids"),
-            F.lit(0).alias("run"), F.lit(0).alias("at"), F.lit(DOCUMENT).cast("long").alias("hash"))), "benchmark-runs")
-    runs = broadcast_within(runs, row_bytes=40 * window, max_bytes=max_broadcast_bytes)
+        .select(F.xxhash64("run", F.slice("words", F.col("at") + 1, F.col("run"))).alias("run_hash"), "words", "item_ids", "at"),
+        "benchmark-runs")
+    runs = broadcast_within(runs, max_broadcast_bytes)
 
     def looked_up(size: int) -> Column:
         """Place and hash of each run of ``size`` words that starts at a multiple of it."""
@@ -71,17 +67,18 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, percent:
         return F.transform(places, lambda i: F.struct(
             i.alias("place"), F.xxhash64(F.lit(size), F.slice("w", i, size)).alias("hash")))
 
-    document = F.array(F.struct(F.lit(0).alias("place"), F.lit(DOCUMENT).cast("long").alias("hash")))
+    # Each document also has a row of its own, at place 0, that no window matches. Its hash only spreads these rows.
+    document = F.array(F.struct(F.lit(0).alias("place"), F.xxhash64("doc_id", "text_key").alias("hash")))
     sizes = sorted({(n + 1) // 2 for n in lengths})
     rows = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_key"), words_of(whole_text()).alias("w"))
     found = (rows.select("doc_id", "text_key", "w", F.inline(F.concat(document, *map(looked_up, sizes))))
              .withColumn("first", F.greatest(F.lit(1), F.col("place") - window))
              .select("doc_id", "text_key", F.size("w").alias("n_words"), "place", "hash", "first",
                      F.when(F.col("place") > 0, F.slice("w", F.col("first"), 2 * window + 1)).alias("around"))
-             .join(runs, "hash"))
+             .join(runs, (F.col("hash") == F.col("run_hash")) & (F.col("place") > 0), "left"))
     start = F.col("place") - F.col("at")
-    is_document = (F.col("place") == 0) & (F.col("run") == 0)
-    is_hit = (F.col("run") > 0) & (start >= 1) & (
+    is_document = F.col("place") == 0
+    is_hit = F.col("run_hash").isNotNull() & (start >= 1) & (
         F.slice("around", F.greatest(F.lit(1), start - F.col("first") + 1), F.size("words")) == F.col("words"))
     hits = found.filter(is_document | is_hit).groupBy("doc_id", "text_key", "n_words").agg(
         F.sum(is_document.cast("int")).alias("copies"),
@@ -110,5 +107,5 @@ def without_contaminated(docs: DataFrame, items: DataFrame, window: int = 13, pe
     bad = materialize(contamination(docs, items, window, percent, max_broadcast_bytes).filter("contaminated")
                       .select(F.xxhash64("doc_id", "text_key").alias("bad")).distinct(), "contaminated")
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", F.xxhash64(whole_text())).alias("key"))
-    bad = broadcast_within(bad, row_bytes=16, max_bytes=max_broadcast_bytes)
+    bad = broadcast_within(bad, max_broadcast_bytes)
     return rows.join(bad, F.col("key") == F.col("bad"), "left_anti").select("doc.*")

@@ -178,13 +178,15 @@ def _candidate_groups(classes: DataFrame, side: int) -> DataFrame:
     """Groups of classes that share a table key: rows of group and node.
 
     A table key joins a half key of each side, so ``side`` squared keys cost only
-    2 * ``side`` half keys. Keys that hold the same classes give one group.
+    2 * ``side`` half keys. Keys that hold the same classes, by their number and 128
+    bits of hash, give one group.
     """
     halves = [F.posexplode(F.slice("half_keys", at, side)) for at in (1, side + 1)]
     keys = classes.select("node", "half_keys", halves[0].alias("i", "x")).select("node", "i", "x", halves[1].alias("j", "y"))
     keys = keys.select(F.xxhash64("i", "x", "j", "y").alias("key"), "node")
-    held = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum(F.shiftright(F.xxhash64("node"), 20)).alias("who"))
-    groups = held.filter("n > 1").groupBy("n", "who").agg(F.min("key").alias("key"))
+    held = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("who"),
+                                    F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("who_else"))
+    groups = held.filter("n > 1").groupBy("n", "who", "who_else").agg(F.min("key").alias("key"))
     return keys.join(groups.select("key"), "key").select(F.col("key").alias("group"), "node")
 
 
@@ -204,7 +206,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     Within a group every pair is compared on its full sets, by matrix products in
     one task, which returns only the links that hold its components together. A
     group of more than ``block_sets`` sets or ``block_shingles`` shingles is cut
-    into blocks, each pair of which is a task.
+    into blocks. Each is compared with itself and the first one; after that, only
+    sets that are not yet in the group's largest component are compared with all
+    blocks. So a group of similar texts costs little more than its size.
 
     Returns per document: doc_id, text_key (a hash of the text), n_shingles,
     component_id (the smallest doc_id reachable) and kept (that is its own).
@@ -229,19 +233,42 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     blocks = members.groupBy("group").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / block_sets), F.ceil(F.sum("n_shingles") / block_shingles)).alias("blocks"))
-    own = F.pmod(F.xxhash64("node", "group"), F.col("blocks"))
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.xxhash64(
-        "group", F.least(own, other), F.greatest(own, other)))
-    work = materialize(members.join(blocks, "group").select("node", "set_id", "example.*", F.explode(pairs).alias("work")),
-                       "work")
-    needed = work.groupBy("node", "set_id", "doc_id", "text_key").agg(F.collect_list("work").alias("work"))
-    if work.count() * 100 <= max_broadcast_bytes:
-        needed = F.broadcast(needed)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sets = (texts.alias("t").join(needed.alias("n"), (F.col("t.text_key") == F.col("n.text_key"))
-                                  & F.col("t.doc_id").eqNullSafe(F.col("n.doc_id")))
-            .select("node", "set_id", "text", "work").mapInArrow(_sets(shingle_words), "work long, node long, shingles binary"))
-    links = sets.repartition(tasks, "work").sortWithinPartitions("work").mapInArrow(_verify(percent), "a long, b long")
+    members = members.join(blocks, "group").withColumn("own", F.pmod(F.xxhash64("node", "group"), F.col("blocks")))
+
+    def links_of(work: DataFrame) -> DataFrame:
+        """Compare the sets that share a piece of work; rows of ``work`` may hold several pieces of a set."""
+        needed = work.groupBy("node", "set_id", "example.doc_id", "example.text_key").agg(
+            F.array_distinct(F.flatten(F.collect_list("work"))).alias("work"))
+        needed = broadcast_within(materialize(needed, "work"), max_broadcast_bytes)
+        sets = (texts.alias("t").join(needed.alias("n"), (F.col("t.text_key") == F.col("n.text_key"))
+                                      & F.col("t.doc_id").eqNullSafe(F.col("n.doc_id")))
+                .select("node", "set_id", "text", "work")
+                .mapInArrow(_sets(shingle_words), "work long, node long, shingles binary"))
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return materialize(sets.repartition(tasks, "work").sortWithinPartitions("work").mapInArrow(
+            _verify(percent), "a long, b long"), "links")
+
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    # First each block is compared with itself and with the group's first block, which joins most of a dense group.
+    first = F.when(F.col("own") == 0, every).otherwise(F.array("own"))
+    links = links_of(members.withColumn("work", F.transform(first, lambda block: F.xxhash64("group", block))))
+    large = members.filter("blocks > 1")
+    if large.head(1):
+        # Then the sets that lie outside of the group's largest component so far are compared with all others.
+        joined = connected_components(links)
+        large = materialize(large.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node")), "large-groups")
+        sizes = large.groupBy("group", "root").agg(F.count(F.lit(1)).alias("n"))
+        largest = sizes.groupBy("group").agg(F.max_by("root", F.struct("n", "root")).alias("largest"))
+        large = large.join(largest, "group")
+        apart = large.filter("root != largest")
+        parts = apart.groupBy("group").agg(F.greatest(F.ceil(F.count(F.lit(1)) / block_sets), F.ceil(
+            F.sum("n_shingles") / block_shingles)).alias("parts"))
+        all_parts = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+        with_all = apart.join(parts, "group").withColumn("work", F.transform(
+            every, lambda block: F.xxhash64("group", F.pmod("own", "parts"), block)))
+        others = large.join(parts, "group").withColumn("work", F.transform(
+            all_parts, lambda part: F.xxhash64("group", part, "own")))
+        links = links.unionByName(links_of(with_all.unionByName(others)))
 
     roots = connected_components(links)
     labelled = classes.join(roots, "node", "left").select(
@@ -265,7 +292,7 @@ def without_near_duplicates(docs: DataFrame, max_broadcast_bytes: int = 128 << 2
     judged = materialize(near_duplicates(docs, **settings).groupBy(key("text_key").alias("judged")).agg(
         F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n")).filter("not kept or n > 1"), "judged")
     rows = docs.select(F.struct("*").alias("doc"), key(F.xxhash64(whole_text())).alias("key"))
-    known = broadcast_within(judged, row_bytes=24, max_bytes=max_broadcast_bytes)
+    known = broadcast_within(judged, max_broadcast_bytes)
     single = rows.join(known, F.col("key") == F.col("judged"), "left_anti")
     repeated = rows.join(known.filter("kept"), F.col("key") == F.col("judged"), "left_semi").dropDuplicates(["key"])
     return single.unionByName(repeated).select("doc.*")

@@ -86,7 +86,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = 3000, sam
     by a hash of their ids. Half of them give at most ``sample_blocks`` blocks of
     ``block`` bytes for that label's dictionary; the other half calibrate the
     score, weighted so that each label counts as often as it occurs among all
-    labels. Missing labels are left out. Both labels must occur.
+    labels. Missing labels are left out. A label without texts gives an empty
+    dictionary; with no texts to calibrate on, every score is 0.5.
     """
     import zstandard
 
@@ -94,8 +95,6 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = 3000, sam
     known = labels.filter("doc_id is not null and label in (0, 1)").select(
         "doc_id", F.col("label").cast("int").alias("label"), F.xxhash64(F.lit(seed), "doc_id").alias("order"))
     shares = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    if set(shares) != {0, 1}:
-        raise ValueError("quality labels need documents of both kinds, 0 and 1")
     parts = [known.filter(F.col("label") == k).orderBy("order", "doc_id").limit(sample_docs) for k in (0, 1)]
     texts = materialize(docs.select("doc_id", whole_text().alias("text")).join(
         F.broadcast(parts[0].union(parts[1])), "doc_id"), "labelled-texts")
@@ -114,7 +113,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = 3000, sam
         try:
             made = zstandard.train_dictionary(dictionary, samples, level=level).as_bytes()
         except zstandard.ZstdError:  # too little text to train on: the text itself serves
-            made = b"".join(samples)[-dictionary:]
+            made = b"".join(samples)[-dictionary:] or bytes(8)
         dictionaries.append(made)
     model = CompressionClassifier(*dictionaries, block=block, level=level)
 
@@ -125,8 +124,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = 3000, sam
 
     rows = sorted(texts.filter(~for_dictionary).select("doc_id", "label", "text").mapInPandas(
         measure, "doc_id long, label int, x array<double>").collect())
+    if not rows:
+        model.weights = np.zeros(len(model.features("")))
+        return model
     y = np.array([r["label"] for r in rows], float)
-    per_label = {k: shares[k] / sum(shares.values()) / max(1, (y == k).sum()) * len(y) for k in (0, 1)}
+    per_label = {k: shares.get(k, 0) / sum(shares.values()) / max(1, (y == k).sum()) * len(y) for k in (0, 1)}
     model.weights = logistic_weights(np.array([r["x"] for r in rows]).reshape(len(rows), -1), y,
                                      np.where(y == 1, per_label[1], per_label[0]))
     return model

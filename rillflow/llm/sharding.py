@@ -25,13 +25,14 @@ def shard_of(position: Column, rows: Column, n_shards: int) -> tuple[Column, Col
 
 
 def write_shards(docs: DataFrame, n_shards: int, seed: int = 17, rows_per_bucket: int = 2048,
-                 path: str | None = None, stored: bool = False) -> DataFrame:
+                 bucket_bytes: int = 32 << 20, path: str | None = None, stored: bool = False) -> DataFrame:
     """Write ``docs`` in random order as ``n_shards`` shards and return the written rows.
 
     The first pass scatters the rows over buckets by a seeded hash of the place
     where each row is stored, so that copies of a document part too. A bucket has
-    about ``rows_per_bucket`` rows, which must fit in a task's memory. The second
-    pass shuffles each bucket (Fisher-Yates) and writes it.
+    about ``rows_per_bucket`` rows, and fewer where texts are so long that these
+    would hold more than ``bucket_bytes``, so that it fits in a task's memory. The
+    second pass shuffles each bucket (Fisher-Yates) and writes it.
     The buckets laid end to end are one random order of all rows; each shard is a
     run of it, so the shards' row counts differ by one at most.
 
@@ -49,7 +50,8 @@ def write_shards(docs: DataFrame, n_shards: int, seed: int = 17, rows_per_bucket
     docs = docs.drop("shard", "slot")
     if not stored:
         docs = materialize(docs, "unshuffled")
-    buckets = docs.count() // rows_per_bucket + 1
+    n = docs.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length(whole_text())).alias("bytes")).first()
+    buckets = max(n["rows"] // rows_per_bucket, (n["bytes"] or 0) // bucket_bytes) + 1
     place = docs.metadataColumn("_metadata")
     key = F.xxhash64(F.lit(seed), place["file_path"], place["row_index"])
     rows = docs.select(F.pmod(key, F.lit(buckets)).alias("bucket"), key.alias("key"), F.struct("*").alias("doc"))

@@ -177,7 +177,7 @@ def _writer(folder: str, tokenizer: str, end_id: int):
                         at += len(tokens) // encoder.dtype.itemsize + 1
                         offsets.append(at)
                 ids.append(batch.column("doc_id").fill_null(NO_ID).to_numpy())
-        for end_name, data in (("off", np.array(offsets, "<u8")), ("doc", np.concatenate([*ids, []]).astype("<i8"))):
+        for end_name, data in (("off", np.array(offsets, "<u8")), ("doc", np.concatenate([*ids, np.empty(0, np.int64)]).astype("<i8"))):
             with store.open_output_stream(f"{own}.{end_name}") as out:
                 out.write(data.tobytes())
         for end_name in ("bin", "off", "doc"):
@@ -201,7 +201,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None
     A shard N is three little-endian files below ``folder`` (default: a new one in
     the session's shared folder): ``N.bin`` with the ids (16-bit if the vocabulary
     allows, else 32-bit), ``N.off`` with the 64-bit offset of each document and of
-    the end, ``N.doc`` with the 64-bit doc_ids. Returns the manifest and the
+    the end, ``N.doc`` with the 64-bit doc_ids (-2**63 stands for none). Returns the manifest and the
     folder. The manifest has a row for each shard: shard, docs, tokens, width (in
     bytes) and base, the number of ids in all shards before it. An empty table has
     no ids and reads back as no rows.

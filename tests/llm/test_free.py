@@ -36,6 +36,13 @@ def test_token_files_round_trip(spark, tokenizer):
     assert token_files.token_digest(*token_files.write_token_files(empty(spark), tokenizer)).count() == 0
 
 
+def test_ids_of_any_size_survive_the_files(spark, tokenizer):
+    ids = [2**63 - 1, -2**63 + 1, 2**53 + 1, -2**53 - 1, 0, None]
+    docs = spark.createDataFrame([(i, "text") for i in ids], "doc_id long, text string")
+    got = token_files.token_digest(*token_files.write_token_files(docs, tokenizer, shards=2)).orderBy("start").collect()
+    assert [r.doc_id for r in got] == [None, *sorted(ids[:-1])]
+
+
 def test_words_encode_as_in_the_whole_text(tokenizer):
     encoder, draw = token_files.PieceEncoder(tokenizer, remember=50), random.Random(4)
     parts = ["a", "B", "é", " ", "  ", "\n", "\n\n", " \n", "\t", ".", ",", "'s", "don't", "12", "²", "ß", "\x1c", "\x85",
@@ -81,6 +88,19 @@ def test_near_duplicates_match_brute_force(spark, block):
     assert near_dedup.near_duplicates(empty(spark)).count() == 0
 
 
+def test_a_large_group_of_similar_texts_is_one_component(spark):
+    draw, words = random.Random(8), BASE.split()
+    rows = []
+    for i in range(3000):  # copies with a word changed, and some with so many that only others of their kind are near
+        copy, strange = list(words), i % 100 == 0
+        for at in range(30) if strange else draw.sample(range(60), 1):
+            copy[at] = f"strange{at}" if strange else f"new{i}"
+        rows.append((i, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_dedup.near_duplicates(docs, 3, 85, block_sets=100).groupBy("component_id").count().collect()
+    assert {(r.component_id, r["count"]) for r in got} == {(0, 30), (1, 2970)}
+
+
 def test_enough_half_keys_for_the_recall():
     side = near_dedup.tensor_side(0.8, 2, 1e-4)
     assert 1 - (1 - (1 - 0.8**2) ** side) ** 2 <= 1e-4
@@ -133,3 +153,10 @@ def test_quality_on_held_out_labels(spark, sf001):
     scores = quality.score_quality(documents(spark), model).collect()
     assert len(scores) == 16 and all(0 <= r.score <= 1 for r in scores)
     assert quality.score_quality(empty(spark), model).count() == 0
+
+
+def test_quality_without_texts_or_labels(spark):
+    known = spark.createDataFrame([(1, 1), (2, 0), (None, 1), (3, None)], "doc_id long, label int")
+    for docs, labels in ((empty(spark), known), (documents(spark), known.limit(0)), (documents(spark), known.where("label = 1"))):
+        scores = quality.score_quality(documents(spark), quality.fit_quality(docs, labels)).collect()
+        assert len(scores) == 16 and all(0 <= r.score <= 1 for r in scores)
