@@ -2,66 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rillflow.operators.clicks import BATCH_SIZE
+from rillflow.operators.clicks import BATCH_SIZE, distinct_clicks
+from rillflow.operators.ordering import sequence_within
 from rillflow.schemas import TABLE_SCHEMAS
-from rillflow.session import ship_package, work_dir
+from rillflow.session import work_dir
 from rillflow.sources.tables import stream_table
-from rillflow.streaming.common import drain, latest_per_group, read_batches, start, write_batch
+from rillflow.streaming.common import batch_path, drain, latest_per_group, read_batches, start, write_batch
 
 VIEW_DDL = TABLE_SCHEMAS["page_views"]
+HOUR = 3_600_000_000
 
 
 # --- first arrival per view id ----------------------------------------------------------------
 
-VIEW_COLUMNS = ["view_id", "event_key", "link", "view_time_ms", "received_at", "referrer", "user_agent"]
-
-
-def first_arrivals(views: DataFrame) -> DataFrame:
-    """Per view id: its earliest-received row so far, and the batch times it was first and last seen.
+def start_view_dedup(views: DataFrame, base: str, horizon_hours: int = 72,
+                     trigger: str | None = "availableNow") -> StreamingQuery:
+    """Keep each micro-batch's first arrivals below ``base``, and emit views once their resends are past.
 
-    ``current_timestamp()`` is fixed per micro-batch (and restored from the
-    offset log when a batch is retried), so a view id whose first and last
-    batch times are equal arrived for the first time in the current batch.
-    The state holds one row per view id.
+    The stream has no state but its offsets. On a live input, views are emitted
+    (:func:`emit_views`) when arrivals ``horizon_hours`` younger have been read.
     """
-    cols = [c for c in VIEW_COLUMNS if c != "view_id"]
-    stamped = views.withColumn("_batch_ts", F.current_timestamp())
-    return (stamped.groupBy("view_id")
-            .agg(F.min_by(F.struct(*cols), F.struct("received_at", "view_time_ms", "link")).alias("v"),
-                 F.min("_batch_ts").alias("_first"), F.max("_batch_ts").alias("_last")))
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        write_batch(distinct_clicks(batch), f"{base}/arrivals", batch_id)
+        if trigger != "availableNow":
+            emit_views(batch.sparkSession, base, horizon_hours)
 
+    return start(views.writeStream.foreachBatch(keep), f"{base}/checkpoint", trigger)
 
-def emit_new_views(batch: DataFrame, batch_id: int, sink: str) -> None:
-    """Write the view ids first seen in this micro-batch; a retried batch overwrites its own folder."""
-    new = batch.where(F.col("_first") == F.col("_last")).select("view_id", "v.*")
-    write_batch(new.select(*VIEW_COLUMNS), sink, batch_id)
 
+def emit_views(spark: SparkSession, base: str, horizon_hours: int = 72, complete: bool = False) -> None:
+    """Write the views that are final, each once, by the earliest of its arrivals, whatever file that came in.
 
-def start_view_dedup(spark: SparkSession, views: DataFrame, sink: str, checkpoint: str,
-                     trigger: str | None = "availableNow") -> StreamingQuery:
-    """One row per view id across micro-batches and restarts, with its earliest arrival.
-
-    Within a micro-batch the earliest-received copy wins; a resend in a later
-    batch only updates the state and is never written again.
+    Final are views that first arrived ``horizon_hours`` before the newest arrival, or
+    all if the input is ``complete``. A resend that comes later than that after its
+    view counts as a new one, and an arrival that is read that much too late is lost.
+    Each emission has a folder of its own, and the time it reached is written after
+    it; so one that broke off is written anew.
     """
-    writer = first_arrivals(views).writeStream.outputMode("update") \
-        .foreachBatch(lambda df, batch_id: emit_new_views(df, batch_id, sink))
-    return start(writer, checkpoint, trigger)
+    arrivals, at = read_batches(spark, f"{base}/arrivals", VIEW_DDL).drop("batch_id"), F.unix_micros("received_at")
+    done = read_batches(spark, f"{base}/emitted-up-to", "time bigint").agg(F.max("time"), F.max("batch_id")).first()
+    since, number = (done[0], done[1] + 1) if done[1] is not None else (None, 0)
+    newest = arrivals.agg(F.max(at)).first()[0]
+    if newest is None:
+        return
+    until = newest + 1 if complete else newest - horizon_hours * HOUR
+    if since is not None and until <= since:
+        return
+    if since is not None:  # earlier views can't be sent again any more
+        arrivals = arrivals.where(at >= since - horizon_hours * HOUR)
+    final = distinct_clicks(arrivals).where(at < until)
+    if since is not None:
+        final = final.where(at >= since)
+    write_batch(final, f"{base}/views", number)
+    write_batch(spark.range(1).select(F.lit(until).alias("time")), f"{base}/emitted-up-to", number)
 
 
 def view_dedup_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Drain page views through the deduplicating stream and return what it emitted."""
     base = work_dir(spark, "view-dedup")
-    drain(start_view_dedup(spark, stream_table(spark, root, "page_views", max_files), f"{base}/views",
-                           f"{base}/checkpoint"))
+    drain(start_view_dedup(stream_table(spark, root, "page_views", max_files), base))
+    emit_views(spark, base, complete=True)
     return read_batches(spark, f"{base}/views", VIEW_DDL).drop("batch_id")
 
 
@@ -97,51 +101,54 @@ def windowed_view_counts_stream(spark: SparkSession, root: str, window: str = "1
 
 # --- client-side batching on a stream ------------------------------------------------------------
 
-BUFFER_OUT = "event_key string, view_id string, batch_no bigint, pos int, flushed boolean"
-BUFFER_STATE = "pending_ids array<string>, pending_times array<bigint>, next_batch bigint"
-
-
-def _buffer(size: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (event_key,) = key
-        if state.exists:
-            ids, times, next_batch = state.get
-            ids, times = list(ids), [None if pd.isna(t) else int(t) for t in times]
-        else:
-            ids, times, next_batch = [], [], 0
-        new = pd.concat(list(batches), ignore_index=True)
-        new = new.sort_values(["view_time_ms", "view_id"], na_position="first", kind="stable")
-        ids += new["view_id"].tolist()
-        times += [None if pd.isna(t) else int(t) for t in new["view_time_ms"].tolist()]
-        full = len(ids) // size
-        out = []
-        for b in range(full):
-            for p in range(size):
-                out.append((event_key, ids[b * size + p], next_batch + b, p, True))
-        ids, times = ids[full * size:], times[full * size:]
-        state.update((ids, times, int(next_batch + full)))
-        yield pd.DataFrame(out, columns=["event_key", "view_id", "batch_no", "pos", "flushed"]).astype(
-            {"batch_no": "int64", "pos": "int32", "flushed": "bool"})
-    return step
-
-
-def buffer_clicks(clicks: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """Full batches of ``size`` clicks per key, emitted as they fill; at most size-1 clicks wait in state.
-
-    Within a micro-batch a key's new clicks are taken in (client time, id)
-    order after the ones already waiting.
+BUFFER_DDL = "event_key string, view_id string, batch_no bigint, pos int, flushed boolean"
+WAITING_DDL = "event_key string, next_batch bigint, waiting array<struct<at:bigint,view_id:string,view_time_ms:bigint>>"
+
+
+def fill_batches(clicks: DataFrame, held: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """Number new clicks (event_key, view_id, view_time_ms) behind those that wait in ``held``.
+
+    ``held`` has a row per key: next_batch, the number of its unfilled batch, and
+    waiting, the clicks in it. New clicks follow in order of client time (none
+    first) and id. A busy key's clicks are numbered by several tasks. Returns a row
+    per click: event_key, view_id, view_time_ms, batch_no, pos, and flushed, whether
+    its batch is full now.
     """
-    ship_package(clicks.sparkSession)
-    return clicks.groupBy("event_key").applyInPandasWithState(
-        _buffer(size), outputStructType=BUFFER_OUT, stateStructType=BUFFER_STATE,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    columns = ["event_key", "at", "view_id", "view_time_ms"]
+    rows = held.select("event_key", F.inline("waiting")).select(*columns).unionByName(
+        clicks.select("event_key", F.lit(size).cast("long").alias("at"), "view_id", "view_time_ms"))
+    order = [F.col("at"), F.col("view_time_ms").asc_nulls_first(), F.col("view_id")]
+    numbered = sequence_within(rows, ["event_key"], order, name="n", total="of_key")
+    place, first = F.col("n") - 1, F.coalesce("next_batch", F.lit(0))
+    return numbered.join(held.select("event_key", "next_batch"), "event_key", "left").select(
+        "event_key", "view_id", "view_time_ms", (first + F.floor(place / size)).cast("long").alias("batch_no"),
+        (place % size).cast("int").alias("pos"), (F.floor(place / size) < F.floor(F.col("of_key") / size)).alias("flushed"))
 
 
 def start_click_buffer(spark: SparkSession, views: DataFrame, sink: str, checkpoint: str, size: int = BATCH_SIZE,
                        trigger: str | None = "availableNow") -> StreamingQuery:
+    """Write full batches of ``size`` clicks per key to ``sink`` as they fill.
+
+    What is left of each key, at most ``size`` - 1 clicks, is a table beside the
+    checkpoint that the next micro-batch takes up. Every micro-batch has a folder of
+    its own there and in ``sink``, so a retried one replaces what it wrote.
+    """
+    table = f"{checkpoint.rstrip('/')}-waiting"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        held = (spark.read.parquet(batch_path(table, batch_id - 1)) if batch_id > 0
+                else spark.createDataFrame([], WAITING_DDL))
+        filled = fill_batches(batch, held, size).cache()
+        write_batch(filled.where("flushed").select("event_key", "view_id", "batch_no", "pos", "flushed"), sink, batch_id)
+        click = F.struct(F.col("pos").cast("long").alias("at"), "view_id", "view_time_ms")
+        left = filled.groupBy("event_key").agg(
+            F.max(F.col("batch_no") + F.when(F.col("flushed"), 1).otherwise(0)).alias("next_batch"),
+            F.array_sort(F.collect_list(F.when(~F.col("flushed"), click))).alias("waiting"))
+        write_batch(left.unionByName(held.join(left, "event_key", "left_anti")), table, batch_id)
+        filled.unpersist()
+
     clicks = views.select("view_id", "event_key", "view_time_ms").dropDuplicates(["view_id"])
-    writer = buffer_clicks(clicks, size).writeStream.format("parquet").outputMode("append").option("path", sink)
-    return start(writer, checkpoint, trigger)
+    return start(clicks.writeStream.foreachBatch(step), checkpoint, trigger)
 
 
 def buffer_clicks_stream(spark: SparkSession, root: str, size: int = BATCH_SIZE,
@@ -150,4 +157,4 @@ def buffer_clicks_stream(spark: SparkSession, root: str, size: int = BATCH_SIZE,
     base = work_dir(spark, "click-buffer")
     drain(start_click_buffer(spark, stream_table(spark, root, "page_views", max_files), f"{base}/batches",
                              f"{base}/checkpoint", size))
-    return spark.read.parquet(f"{base}/batches")
+    return read_batches(spark, f"{base}/batches", BUFFER_DDL).drop("batch_id")

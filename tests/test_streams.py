@@ -103,6 +103,34 @@ def test_view_dedup_stream_keeps_one_row_per_view_with_first_arrival(spark, sf00
     assert same(got.select("view_id", "received_at"), first)
 
 
+def test_view_dedup_finds_the_first_arrival_in_any_file(spark, odd, work):
+    """The newest arrivals are read first, with a restart before each file."""
+    rows = read_table(spark, odd, "page_views").orderBy(F.desc("received_at"))
+    parts = rows.withColumn("part", F.ntile(3).over(Window.orderBy(F.desc("received_at")))).cache()
+    for part in (1, 2, 3):
+        parts.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{work}/page_views.parquet")
+        drain(views.start_view_dedup(stream_table(spark, work, "page_views"), f"{work}/out"))
+    views.emit_views(spark, f"{work}/out", complete=True)
+    views.emit_views(spark, f"{work}/out", complete=True)  # nothing is left
+    got = spark.read.parquet(f"{work}/out/views")
+    assert got.count() == got.select("view_id").distinct().count()
+    assert same(got.select("view_id", "received_at"), rows.groupBy("view_id").agg(F.min("received_at").alias("received_at")))
+
+
+def test_live_views_are_emitted_once_their_resends_are_past(spark, sf0001, work):
+    rows = read_table(spark, sf0001, "page_views")
+    day, seen = F.dayofmonth("received_at"), []
+    for i, last in enumerate((10, 20, 31)):
+        batch = rows.where((day <= last) & (day > last - (11 if last == 31 else 10)) & (F.month("received_at") == 3))
+        batch.groupBy("view_id").agg(*[F.min_by(c, "received_at").alias(c) for c in rows.columns if c != "view_id"]) \
+            .write.parquet(f"{work}/arrivals/batch_id={i}")
+        views.emit_views(spark, work, horizon_hours=48)
+        emitted = spark.read.parquet(f"{work}/views")
+        seen.append(emitted.count())
+        assert emitted.agg(F.max(F.dayofmonth("received_at"))).first()[0] <= last - 1
+    assert 0 < seen[0] < seen[1] < seen[2]
+
+
 def test_stream_buffer_agrees_with_batch_buffer(spark, sf0001):
     got = views.buffer_clicks_stream(spark, sf0001)
     want = clicks.buffer_clicks(spark, sf0001).where("flushed")
@@ -248,6 +276,6 @@ def test_stream_buffer_over_time_ordered_batches_agrees_with_batch(spark, sf0001
     for i in range(3):
         pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i}.parquet"))
         drain(views.start_click_buffer(spark, stream_table(spark, f"{work}/views", "page_views", max_files=1), sink, ck))
-    got = spark.read.parquet(sink)
+    got = spark.read.parquet(sink).drop("batch_id")
     want = clicks.buffer_clicks(spark, sf0001).where("flushed")
     assert same(got, want)
