@@ -17,3 +17,15 @@ def test_run_writes_the_result(spark, sf0001, tmp_path, capsys):
     cli.main(["run", "insert_counter_batch", sf0001, "--show", "3", "--out", target])
     assert spark.read.parquet(target).count() > 0
     assert "n_inserts" in capsys.readouterr().out
+
+
+def test_streams_start_from_their_settings(spark, sf0001, tmp_path):
+    from tests.test_spool_replay import make_spool
+    source, sink = f"{sf0001}/{{visit_changes.parquet}}", str(tmp_path / "counts")
+    cli.main(["stream", "insert_counter", source, sink, "--checkpoint", str(tmp_path / "counter")])
+    assert spark.read.parquet(sink).count() > 0
+    root, folder = make_spool()
+    for _ in range(2):  # the second run finds nothing new
+        cli.main(["stream", "replay_spool", folder, f"{root}/sent", "--topic", "cities", "--checkpoint", f"{root}/replay"])
+    assert spark.read.parquet(f"{root}/sent").count() == 4
+    assert spark.read.parquet(f"{root}/replay-rejects").count() == 1
