@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rillflow.operators import cdc
+from tests.conftest import data_root
 from tests.feeds import T0, envelope, golden_feed, key_of, records_df, row
 
 
@@ -104,6 +107,36 @@ def test_dedup_feed_drops_only_the_tombstones_of_resent_deletes(spark):
     assert sorted(x["record_offset"] for x in kept.collect()) == [0, 1, 2, 3]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dedup_feed_matches_python(spark, folder):
+    from rillflow.plans import changes
+    from rillflow.sources.tables import read_table
+    root = os.path.join(data_root(), folder)
+    records = {(r.topic, r.topic_partition, r.record_offset): r for r in read_table(spark, root, "visit_changes").collect()}
+    seen, kept, last = set(), set(), {}
+    for place in sorted(records):
+        r = records[place]
+        key = (r.topic, bytes(r.record_key))
+        resent_delete = False
+        if r.record_value is None:
+            keep = not last.get(key, False)
+        else:
+            try:
+                payload = json.loads(r.record_value).get("payload")
+            except ValueError:
+                payload = None
+            lsn = ((payload or {}).get("source") or {}).get("lsn")
+            event = (*key, (payload or {}).get("op"), lsn)
+            keep = not (lsn is not None and event[2] is not None and event in seen)
+            seen.add(event)
+            resent_delete = not keep and event[2] == "d"
+        last[key] = resent_delete
+        if keep:
+            kept.add(place)
+    got = [(r.topic, r.topic_partition, r.record_offset) for r in changes.dedup_change_feed(spark, root).collect()]
+    assert len(got) == len(kept) and set(got) == kept and len(kept) < len(records)
+
+
 def test_compaction_is_idempotent(spark, odd):
     from rillflow.sources.tables import read_table
     once = cdc.compact_log(read_table(spark, odd, "visit_changes"))
