@@ -318,6 +318,40 @@ def without_resends(decoded: DataFrame) -> DataFrame:
     return others.select(*cols).unionByName(tombs.select(*cols))
 
 
+# ---------------------------------------------------------------------------
+# Erasing users
+
+def _unwrapped(v: Column) -> Column:
+    """The ``payload`` of a document, or the document itself where that wrapper is missing."""
+    return F.coalesce(J.get(v, "$.payload"), v)
+
+
+def without_users(records: DataFrame, user_ids) -> DataFrame:
+    """Records that neither hold a row image of the given users nor share a row key with one.
+
+    The keys are taken from the before and after images of all records. So a user's
+    tombstones, re-sent records and values that can't be parsed go as well, in
+    every topic. Erasing the same users again changes nothing.
+    """
+    parsed = J.computed_once(records, {"_body": _unwrapped(value_json()),
+                                       "_row": _unwrapped(J.parse(F.col("record_key").cast("string")))})
+
+    def field(body: str, path: str, kind: str) -> Column:
+        return F.try_variant_get(F.col(body), path, kind)
+
+    images = F.array(*[F.struct(field("_body", f"$.{side}.user_id", "bigint").alias("user_id"),
+                                field("_body", f"$.{side}.visit_id", "string").alias("visit_id"),
+                                field("_body", f"$.{side}.visit_time", "bigint").alias("visit_time"))
+                       for side in ("before", "after")])
+    ids = [int(i) for i in user_ids]
+    parsed = J.computed_once(parsed, {"_images": F.filter(images, lambda image: image["user_id"].isin(ids)),
+                                      "_id": field("_row", "$.visit_id", "string"),
+                                      "_time": field("_row", "$.visit_time", "bigint")})
+    erased = (parsed.select(F.explode("_images").alias("image"))
+              .select(F.col("image.visit_id").alias("_id"), F.col("image.visit_time").alias("_time")).distinct())
+    return parsed.where(F.size("_images") == 0).join(erased, ["_id", "_time"], "left_anti").select(*records.columns)
+
+
 # ---------------------------------------------------------------------------
 # Net changes between two snapshots
 

@@ -63,6 +63,34 @@ def with_next(df: DataFrame, keys: list[str], order: list[str], columns: list[st
             .withColumn("next", F.coalesce("_within", goes_on)).drop("_slice", "_within", "_edge"))
 
 
+def number_sessions(df: DataFrame, keys: list[str], order: list[str], gap: int, name: str = "session_no") -> DataFrame:
+    """Number each key's sessions from 1: a row more than ``gap`` after the row before it starts a new one.
+
+    ``order`` is a total order of a key's rows that begins with the column ``gap``
+    applies to, which is never null. As in :func:`with_next`, a long key spreads over
+    adjacent slices. Each slice is told the last row before it and, for the one key it
+    may have taken over, how many sessions that key began earlier: a row per slice each.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    at = F.struct(F.struct(*keys).alias("key"), F.col(order[0]).alias("at"))
+    lasts = ranged.groupBy("_slice").agg(F.max(at).alias("_last"))
+    lasts = lasts.select("_slice", F.lag("_last").over(Window.orderBy("_slice")).alias("_edge"))
+    within = Window.partitionBy("_slice", *keys).orderBy(*order)
+    taken_over = F.when(F.struct(*keys).eqNullSafe(F.col("_edge.key")), F.col("_edge.at"))
+    before = F.coalesce(F.lag(order[0]).over(within), taken_over)
+    starts = (ranged.join(F.broadcast(lasts), "_slice")
+              .withColumn("_starts", F.when(before.isNull() | (F.col(order[0]) - before > gap), 1).otherwise(0)))
+    counts = starts.groupBy("_slice", *keys).agg(F.sum("_starts").alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_earlier", F.sum("_n").over(earlier)).where("_earlier > 0")
+    counts = counts.select(F.col("_slice").alias("_of"), F.struct(*keys).alias("_key"), "_earlier")
+    same = (F.col("_slice") == F.col("_of")) & F.struct(*keys).eqNullSafe(F.col("_key"))
+    return (starts.join(F.broadcast(counts), same, "left")
+            .withColumn(name, F.sum("_starts").over(within) + F.coalesce("_earlier", F.lit(0)))
+            .drop("_slice", "_edge", "_starts", "_of", "_key", "_earlier"))
+
+
 def partition_by_key(df: DataFrame, key: str = "event_key", n: int = 20) -> DataFrame:
     """Hash-partition into ``n`` partitions so all rows of a key are written by one task."""
     return df.repartition(n, key)

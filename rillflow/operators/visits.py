@@ -94,6 +94,51 @@ def page_steps(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_steps"), F.count_distinct("visit_id").alias("n_visits"))
 
 
+def weekly_retention(rows: DataFrame) -> DataFrame:
+    """Users by the week they were first active in, and how many of them were active in each later week.
+
+    Weeks begin on Monday. Rows without a user or time are left out. What is gathered
+    per user is the set of its weeks, which the calendar bounds, however many rows it has.
+    """
+    active = rows.dropna(subset=["user_id", "visit_time"]).select(
+        "user_id", F.trunc(F.col("visit_time").cast("date"), "week").alias("week"))
+    users = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"), F.collect_set("week").alias("weeks"))
+    weeks = users.select("cohort_week", F.explode("weeks").alias("week"))
+    after = (F.date_diff("week", "cohort_week") / 7).cast("int")
+    return weeks.groupBy("cohort_week", after.alias("weeks_after")).agg(F.count(F.lit(1)).alias("n_users"))
+
+
+# --- comparing two copies of the table ----------------------------------------------
+
+def audit_copy(copy: DataFrame, original: DataFrame) -> DataFrame:
+    """Keys at which a copy of the table and the original hold different sets of rows.
+
+    ``status`` is ``missing`` (from the copy), ``extra`` (only in the copy) or
+    ``differs``; then ``differing_columns`` names the columns whose values differ.
+    Nulls are values. Sets are compared by aggregates over (key, column, value), so a
+    key shared by very many rows is never gathered.
+    """
+    in_copy, in_original = F.col("in_copy"), F.col("in_original")
+    rows = (copy.select(*VISIT_COLUMNS, F.lit(True).alias("in_copy"), F.lit(False).alias("in_original"))
+            .unionByName(original.select(*VISIT_COLUMNS, F.lit(False).alias("in_copy"), F.lit(True).alias("in_original")))
+            .groupBy(*VISIT_COLUMNS).agg(F.bool_or("in_copy").alias("in_copy"), F.bool_or("in_original").alias("in_original")))
+    both = [F.bool_or("in_copy").alias("in_copy"), F.bool_or("in_original").alias("in_original")]
+    keys = rows.groupBy(*VISIT_KEY).agg(*both, F.bool_or(in_copy != in_original).alias("differs")).where("differs")
+    status = F.when(~in_copy, "missing").when(~in_original, "extra").otherwise("differs")
+    keys = keys.select(*VISIT_KEY, status.alias("status"))
+    wanted = keys.where("status = 'differs'").select(*[F.col(c).alias(f"_{c}") for c in VISIT_KEY])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in VISIT_KEY]
+    columns = sorted(set(VISIT_COLUMNS) - set(VISIT_KEY))
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in columns]))
+    unequal = (rows.join(wanted, same, "left_semi").select(*VISIT_KEY, "in_copy", "in_original", values.alias("v"))
+               .groupBy(*VISIT_KEY, "v").agg(*both).where(in_copy != in_original)
+               .groupBy(*VISIT_KEY).agg(F.array_sort(F.collect_set("v.name")).alias("differing_columns")))
+    unequal = unequal.withColumnsRenamed({c: f"_{c}" for c in VISIT_KEY})
+    none = F.array().cast("array<string>")
+    return keys.join(unequal, same, "left").select(
+        *VISIT_KEY, "status", F.coalesce("differing_columns", none).alias("differing_columns"))
+
+
 # --- device-type model -------------------------------------------------------------
 
 def normalized_os(col: Column) -> Column:

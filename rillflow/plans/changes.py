@@ -12,6 +12,7 @@ from rillflow.functions.time import seconds_between, utc_date, utc_hour
 from rillflow.operators import cdc
 from rillflow.operators import visits as V
 from rillflow.operators.ordering import sequence_within
+from rillflow.operators.structure import profile_values
 from rillflow.plans.outputs import write_table
 from rillflow.schemas import RECORD_ID, VISIT_COLUMNS, VISIT_KEY, VISITS_TOPIC
 from rillflow.sources.tables import read_table
@@ -184,6 +185,30 @@ def page_transitions(spark: SparkSession, root: str, topic: str = VISITS_TOPIC)
     return V.page_steps(rebuilt_visits(spark, root, topic))
 
 
+def user_retention(spark: SparkSession, root: str, topic: str = VISITS_TOPIC) -> DataFrame:
+    """Weekly cohorts of the rebuilt table's users, and how many of them return in each later week."""
+    return V.weekly_retention(rebuilt_visits(spark, root, topic))
+
+
+def replica_audit(spark: SparkSession, root: str, topic: str = VISITS_TOPIC) -> DataFrame:
+    """Keys at which the rebuilt table and the later export disagree, and in which columns."""
+    return V.audit_copy(rebuilt_visits(spark, root, topic), read_table(spark, root, "visit_dump_new"))
+
+
+# --- privacy and structure of the stored log ----------------------------------------
+
+def erase_users(spark: SparkSession, root: str, user_ids=(1,), path: str | None = None) -> DataFrame:
+    """The stored change log without any record of the given users; written as its own table."""
+    kept = cdc.without_users(_records(spark, root, spread=True), user_ids).dropDuplicates(RECORD_ID)
+    return write_table(kept.select(*RECORD_ID, _as_text("record_key"), _as_text("record_value"), "produced_at"),
+                       "change_log_without_users", path)
+
+
+def feed_schema_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every place in the feed's values with its JSON types, their number of records and time range."""
+    return profile_values(_records(spark, root, spread=True))
+
+
 # --- monitoring ------------------------------------------------------------------
 
 def change_op_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
