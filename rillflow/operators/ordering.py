@@ -43,52 +43,70 @@ def sequence_within(df: DataFrame, keys: list[str], order: list[Column], name: s
     return out.withColumn(name, (F.col("_local") + F.col("_offset")).cast("long")).drop("_pid", "_local", "_offset")
 
 
-def with_next(df: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
-    """Add ``next``, a struct of ``columns`` from the key's following row by ``order``; null for its last row.
+# --- looking along keys of any length -----------------------------------------------
+
+def sliced(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Range-partition rows on (keys, order) and name each one's partition in ``_slice``.
 
-    The rows are range-partitioned on (keys, order), so a long key spreads over
-    adjacent slices. Within a slice the following row is looked up in a window. The
-    last row of a slice may go on in the next one, so each slice's first row is
-    handed to the slice before it: a table of one row per slice.
+    A long key then spreads over adjacent slices, and at most one key goes on from one
+    slice to the next. The functions below look along a key within a slice and hand
+    over at its edge what concerns that key: a table of one row per slice.
     """
     ensure_checkpoint_dir(df.sparkSession)
     # As in sequence_within, the slices are read twice and must stay the same.
-    ranged = df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
-    firsts = ranged.groupBy("_slice").agg(F.min(F.struct(
-        F.struct(*keys).alias("key"), F.struct(*order).alias("order"), F.struct(*columns).alias("row"))).alias("_first"))
-    edges = firsts.select("_slice", F.lead("_first").over(Window.orderBy("_slice")).alias("_edge"))
-    within = F.lead(F.struct(*columns)).over(Window.partitionBy("_slice", *keys).orderBy(*order))
+    return df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+
+
+def _neighbour(rows: DataFrame, keys: list[str], order: list[str], columns: list[str], name: str, later: bool) -> DataFrame:
+    look, outermost = (F.lead, F.min) if later else (F.lag, F.max)
+    edge = F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("order"), F.struct(*columns).alias("row"))
+    edges = rows.groupBy("_slice").agg(outermost(edge).alias("_edge"))
+    edges = edges.select("_slice", look("_edge").over(Window.orderBy("_slice")).alias("_edge"))
+    within = look(F.struct(*columns)).over(Window.partitionBy("_slice", *keys).orderBy(*order))
     goes_on = F.when(F.struct(*keys).eqNullSafe(F.col("_edge.key")), F.col("_edge.row"))
-    return (ranged.withColumn("_within", within).join(F.broadcast(edges), "_slice")
-            .withColumn("next", F.coalesce("_within", goes_on)).drop("_slice", "_within", "_edge"))
+    return (rows.withColumn("_within", within).join(F.broadcast(edges), "_slice")
+            .withColumn(name, F.coalesce("_within", goes_on)).drop("_within", "_edge"))
+
+
+def next_row(rows: DataFrame, keys: list[str], order: list[str], columns: list[str], name: str = "next") -> DataFrame:
+    """Add a struct of ``columns`` from the key's following row; null for its last. ``rows`` are :func:`sliced`."""
+    return _neighbour(rows, keys, order, columns, name, later=True)
+
+
+def previous_row(rows: DataFrame, keys: list[str], order: list[str], columns: list[str], name: str = "previous") -> DataFrame:
+    """Add a struct of ``columns`` from the key's row before; null for its first. ``rows`` are :func:`sliced`."""
+    return _neighbour(rows, keys, order, columns, name, later=False)
+
+
+def running_count(rows: DataFrame, keys: list[str], order: list[str], counted: Column, name: str) -> DataFrame:
+    """Add how many rows of the key are ``counted`` up to and with this one. ``rows`` are :func:`sliced`."""
+    rows = rows.withColumn("_counted", counted.cast("int"))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (rows.groupBy("_slice", *keys).agg(F.sum("_counted").alias("_n"))
+              .withColumn("_earlier", F.sum("_n").over(earlier)).where("_earlier > 0")
+              .select(F.col("_slice").alias("_of"), F.struct(*keys).alias("_key"), "_earlier"))
+    same = (F.col("_slice") == F.col("_of")) & F.struct(*keys).eqNullSafe(F.col("_key"))
+    # Rows equal in their order lie in one slice, and there each is counted apart.
+    upto = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.withColumn(name, F.sum("_counted").over(upto)).join(F.broadcast(counts), same, "left")
+            .withColumn(name, F.col(name) + F.coalesce("_earlier", F.lit(0))).drop("_counted", "_of", "_key", "_earlier"))
+
+
+def with_next(df: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
+    """Add ``next``, a struct of ``columns`` from the key's following row by ``order``; null for its last row."""
+    return next_row(sliced(df, keys, order), keys, order, columns).drop("_slice")
 
 
 def number_sessions(df: DataFrame, keys: list[str], order: list[str], gap: int, name: str = "session_no") -> DataFrame:
     """Number each key's sessions from 1: a row more than ``gap`` after the row before it starts a new one.
 
     ``order`` is a total order of a key's rows that begins with the column ``gap``
-    applies to, which is never null. As in :func:`with_next`, a long key spreads over
-    adjacent slices. Each slice is told the last row before it and, for the one key it
-    may have taken over, how many sessions that key began earlier: a row per slice each.
+    applies to, which is never null.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    ranged = df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
-    at = F.struct(F.struct(*keys).alias("key"), F.col(order[0]).alias("at"))
-    lasts = ranged.groupBy("_slice").agg(F.max(at).alias("_last"))
-    lasts = lasts.select("_slice", F.lag("_last").over(Window.orderBy("_slice")).alias("_edge"))
-    within = Window.partitionBy("_slice", *keys).orderBy(*order)
-    taken_over = F.when(F.struct(*keys).eqNullSafe(F.col("_edge.key")), F.col("_edge.at"))
-    before = F.coalesce(F.lag(order[0]).over(within), taken_over)
-    starts = (ranged.join(F.broadcast(lasts), "_slice")
-              .withColumn("_starts", F.when(before.isNull() | (F.col(order[0]) - before > gap), 1).otherwise(0)))
-    counts = starts.groupBy("_slice", *keys).agg(F.sum("_starts").alias("_n"))
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_earlier", F.sum("_n").over(earlier)).where("_earlier > 0")
-    counts = counts.select(F.col("_slice").alias("_of"), F.struct(*keys).alias("_key"), "_earlier")
-    same = (F.col("_slice") == F.col("_of")) & F.struct(*keys).eqNullSafe(F.col("_key"))
-    return (starts.join(F.broadcast(counts), same, "left")
-            .withColumn(name, F.sum("_starts").over(within) + F.coalesce("_earlier", F.lit(0)))
-            .drop("_slice", "_edge", "_starts", "_of", "_key", "_earlier"))
+    rows = previous_row(sliced(df, keys, order), keys, order, order[:1])
+    before = F.col("previous")[order[0]]
+    starts = before.isNull() | (F.col(order[0]) - before > gap)
+    return running_count(rows, keys, order, starts, name).drop("_slice", "previous")
 
 
 def partition_by_key(df: DataFrame, key: str = "event_key", n: int = 20) -> DataFrame:

@@ -11,7 +11,7 @@ from rillflow.functions import json as J
 from rillflow.functions.time import seconds_between, utc_date, utc_hour
 from rillflow.operators import cdc
 from rillflow.operators import visits as V
-from rillflow.operators.ordering import sequence_within
+from rillflow.operators.ordering import next_row, running_count, sliced
 from rillflow.operators.structure import profile_values
 from rillflow.plans.outputs import write_table
 from rillflow.schemas import RECORD_ID, VISIT_COLUMNS, VISIT_KEY, VISITS_TOPIC
@@ -303,24 +303,19 @@ def visit_version_history(spark: SparkSession, root: str, topic: str = VISITS_TO
                 .select(F.col("before.visit_id").alias("visit_id"), F.col("before.visit_time").alias("visit_time"),
                         "lsn", "commit_ms", F.lit("move_out").alias("op"),
                         F.lit(None).cast(events.schema["after"].dataType).alias("after")))
-    timeline = (opening.unionByName(move_out).where(F.col("visit_time").isNotNull())
-                .select(*VISIT_KEY, "lsn", "op", "commit_ms"))
-    # Each event ends the version before it: number the key's events (skew-safe)
-    # and join event n to event n + 1 instead of ordering the key in one task.
-    # The numbering runs on the narrow timeline; images are joined back after.
-    order = [F.col("lsn").asc_nulls_first(), F.col("op"), F.col("commit_ms")]
-    numbered = sequence_within(timeline, VISIT_KEY, order, name="_n")
-    ts = F.timestamp_millis(F.col("commit_ms").cast("long"))
-    ends = numbered.select(*VISIT_KEY, (F.col("_n") - 1).alias("_n"), ts.alias("valid_to"))
-    opened = numbered.where(F.col("op").isin(cdc.UPSERT_OPS)).join(ends, [*VISIT_KEY, "_n"], "left")
-    images = opening.select(*[F.col(c).alias(f"_i_{c}") for c in (*VISIT_KEY, "lsn", "op")], "after")
-    same_event = ((opened["visit_id"] == images["_i_visit_id"]) & (opened["visit_time"] == images["_i_visit_time"])
-                  & opened["lsn"].eqNullSafe(images["_i_lsn"]) & (opened["op"] == images["_i_op"]))
-    opened = opened.join(images, same_event).drop(*[f"_i_{c}" for c in (*VISIT_KEY, "lsn", "op")])
-    versions = (sequence_within(opened, VISIT_KEY, [F.col("_n")], name="version")
-                .select("visit_id", "visit_time", "version", ts.alias("valid_from"), "valid_to",
-                        F.col("after.user_id").alias("user_id"), F.col("after.visited_page").alias("visited_page"),
-                        F.col("after.device_type").alias("device_type"), F.col("after.device_os").alias("device_os")))
+    timeline = opening.unionByName(move_out).where(F.col("visit_time").isNotNull())
+    # Each event ends the version before it, and each upsert opens the key's next version.
+    order = ["lsn", "op", "commit_ms"]
+    rows = next_row(sliced(timeline, VISIT_KEY, order), VISIT_KEY, order, ["commit_ms"])
+    rows = running_count(rows, VISIT_KEY, order, F.col("op").isin(cdc.UPSERT_OPS), "version")
+
+    def moment(ms: str) -> F.Column:
+        return F.timestamp_millis(F.col(ms).cast("long"))
+
+    versions = rows.where(F.col("op").isin(cdc.UPSERT_OPS)).select(
+        "visit_id", "visit_time", "version", moment("commit_ms").alias("valid_from"),
+        moment("next.commit_ms").alias("valid_to"), "after.user_id", "after.visited_page", "after.device_type",
+        "after.device_os")
     return write_table(versions, "visit_version_history", path)
 
 
