@@ -9,6 +9,8 @@ from rillflow.operators import cdc
 from rillflow.operators import visits as V
 from rillflow.plans.outputs import write_table
 from rillflow.schemas import VISIT_COLUMNS
+from rillflow.session import work_dir
+from rillflow.sources.exports import read_differing, store_export
 from rillflow.sources.tables import read_table
 
 
@@ -19,6 +21,19 @@ def capture_changes(spark: SparkSession, root: str) -> DataFrame:
     return cdc.capture_changes(old, new)
 
 
+def capture_stored_changes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The same changes from exports stored by day: days with equal digests are skipped.
+
+    Each export is stored once, when it is taken; comparing it with the next one then
+    reads the days that differ.
+    """
+    store = store or work_dir(spark, "exports")
+    exports = {name: f"{store}/{name}" for name in ("visit_dump_old", "visit_dump_new")}
+    for name, path in exports.items():
+        store_export(read_table(spark, root, name), path)
+    return cdc.capture_changes(*read_differing(spark, *exports.values()))
+
+
 def snapshot_diff_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Rows where the old export plus its captured changes differs from the new export (none when correct)."""
     old = read_table(spark, root, "visit_dump_old").distinct()
