@@ -50,13 +50,14 @@ def profile_values(records: DataFrame) -> DataFrame:
     """
     ship_package(records.sparkSession)
 
-    @F.pandas_udf("array<struct<path:string,json_type:string>>")
+    @F.pandas_udf("string")
     def structure(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: [{"path": path, "json_type": kind} for path, kind in places(v)])
+        return values.map(lambda v: json.dumps(places(v)))
 
     shaped = records.where(F.col("record_value").isNotNull()).withColumn("structure", structure("record_value"))
     shapes = distinct_records(shaped, "structure", "produced_at").groupBy("topic", "structure").agg(
         F.count(F.lit(1)).alias("n"), F.min("produced_at").alias("first_at"), F.max("produced_at").alias("last_at"))
-    return (shapes.select("topic", F.inline("structure"), "n", "first_at", "last_at")
-            .groupBy("topic", "path", "json_type")
+    place = F.explode(F.from_json("structure", "array<array<string>>"))
+    return (shapes.select("topic", place.alias("place"), "n", "first_at", "last_at")
+            .groupBy("topic", F.col("place")[0].alias("path"), F.col("place")[1].alias("json_type"))
             .agg(F.sum("n").alias("n_records"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")))
