@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.llm.components import connected_components
-from rillflow.llm.text import broadcast_within, materialize, whole_text
+from rillflow.llm.text import broadcast_within, join_spread, materialize, whole_text
 from rillflow.session import ship_package
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -179,15 +179,17 @@ def _candidate_groups(classes: DataFrame, side: int) -> DataFrame:
 
     A table key joins a half key of each side, so ``side`` squared keys cost only
     2 * ``side`` half keys. Keys that hold the same classes, by their number and 128
-    bits of hash, give one group.
+    bits of hash, give one group. The rows of a group that holds a large part of all
+    classes are not brought together.
     """
     halves = [F.posexplode(F.slice("half_keys", at, side)) for at in (1, side + 1)]
     keys = classes.select("node", "half_keys", halves[0].alias("i", "x")).select("node", "i", "x", halves[1].alias("j", "y"))
     keys = keys.select(F.xxhash64("i", "x", "j", "y").alias("key"), "node")
     held = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("who"),
                                     F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("who_else"))
-    groups = held.filter("n > 1").groupBy("n", "who", "who_else").agg(F.min("key").alias("key"))
-    return keys.join(groups.select("key"), "key").select(F.col("key").alias("group"), "node")
+    groups = materialize(held.filter("n > 1").groupBy("n", "who", "who_else").agg(F.min("key").alias("key")), "table-keys")
+    return join_spread(keys, groups.select("key", "n"), "key", classes.count() * side**2).select(
+        F.col("key").alias("group"), "node")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, rows: int = 2,
@@ -231,9 +233,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     members = materialize(_candidate_groups(classes, side), "groups").join(
         classes.select("node", "set_id", "example", "n_shingles"), "node")
 
-    blocks = members.groupBy("group").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / block_sets), F.ceil(F.sum("n_shingles") / block_shingles)).alias("blocks"))
-    members = members.join(blocks, "group").withColumn("own", F.pmod(F.xxhash64("node", "group"), F.col("blocks")))
+    def blocks_of(rows: DataFrame, name: str) -> DataFrame:
+        """In how many blocks the rows of each group are cut."""
+        return rows.groupBy("group").agg(F.greatest(F.ceil(F.count(F.lit(1)) / block_sets), F.ceil(
+            F.sum("n_shingles") / block_shingles)).alias(name))
+
+    def per_group(table: DataFrame, name: str) -> DataFrame:
+        """A table of large groups, which are few: their rows are judged where they lie."""
+        return broadcast_within(materialize(table, name), max_broadcast_bytes)
+
+    cut = per_group(blocks_of(members, "blocks").filter("blocks > 1"), "blocks")
+    members = members.join(cut, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    members = members.withColumn("own", F.pmod(F.xxhash64("node", "group"), F.col("blocks")))
 
     def links_of(work: DataFrame) -> DataFrame:
         """Compare the sets that share a piece of work; rows of ``work`` may hold several pieces of a set."""
@@ -259,10 +270,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         large = materialize(large.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node")), "large-groups")
         sizes = large.groupBy("group", "root").agg(F.count(F.lit(1)).alias("n"))
         largest = sizes.groupBy("group").agg(F.max_by("root", F.struct("n", "root")).alias("largest"))
-        large = large.join(largest, "group")
+        large = large.join(per_group(largest, "largest"), "group")
         apart = large.filter("root != largest")
-        parts = apart.groupBy("group").agg(F.greatest(F.ceil(F.count(F.lit(1)) / block_sets), F.ceil(
-            F.sum("n_shingles") / block_shingles)).alias("parts"))
+        parts = per_group(blocks_of(apart, "parts"), "parts")
         all_parts = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
         with_all = apart.join(parts, "group").withColumn("work", F.transform(
             every, lambda block: F.xxhash64("group", F.pmod("own", "parts"), block)))
