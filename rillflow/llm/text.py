@@ -47,16 +47,3 @@ def broadcast_within(df: DataFrame, max_bytes: int) -> DataFrame:
     values = F.length(row) - F.length(F.translate(row, ",", "")) + 1
     size = df.agg(F.sum(F.octet_length(row) + 24 * values)).first()[0]
     return F.broadcast(df) if (size or 0) <= max_bytes else df
-
-
-def join_spread(rows: DataFrame, keyed: DataFrame, key: str, total: int, hub_share: int = 1000) -> DataFrame:
-    """Join ``rows`` with ``keyed``, which has one row per ``key`` and in n how many of ``rows`` have it.
-
-    Keys on more than a ``hub_share``-th of all ``total`` rows are fewer than
-    ``hub_share``, so they are broadcast and their rows stay where they are. The
-    others are shuffled. Both tables are read twice and should be cheap to read.
-    """
-    hub = F.col("n") > total // hub_share + 100
-    hubs = F.broadcast(keyed.filter(hub).drop("n"))
-    return rows.join(hubs, key).unionByName(
-        rows.join(hubs.select(key), key, "left_anti").join(keyed.filter(~hub).drop("n"), key))
