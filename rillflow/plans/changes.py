@@ -262,17 +262,13 @@ def change_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10000)
 
 
 def distinct_changed_keys_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct record keys per topic and UTC day, within any relative error bound (the count is exact).
+    """Distinct record keys per topic and UTC day, estimated with a standard error below 1 %.
 
-    A small group loses a whole key to a single sketch-register collision,
-    which is already far outside a few percent; finer sketches cost more than
-    counting. The count is a two-phase distinct aggregate instead: (topic,
-    day, key) triples are de-duplicated on the map side and only distinct
-    triples are shuffled, spread by key, so a busy day is not one task.
+    Each task sketches its own records and only sketches are shuffled, a few
+    kilobytes for each topic and day.
     """
-    records = _records(spark, root).select("topic", utc_date(F.col("produced_at")).alias("day"), "record_key")
-    return (records.distinct().groupBy("topic", "day")
-            .agg(F.count(F.lit(1)).cast("double").alias("approx_keys")))
+    return _records(spark, root).groupBy("topic", utc_date(F.col("produced_at")).alias("day")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("record_key", 14)).cast("double").alias("approx_keys"))
 
 
 # --- key moves and version history --------------------------------------------

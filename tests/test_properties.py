@@ -102,6 +102,18 @@ def test_top_links_meet_the_error_and_recall_bounds(spark, sf001):
     assert all(link in got for link, c in exact.items() if c > kth + 0.002 * n)
 
 
+def test_stored_days_of_top_links_merge(spark, tmp_path):
+    views = spark.sql("""select * from values ('a', timestamp'2026-03-01 10:00:00'), ('b', timestamp'2026-03-01 11:00:00'),
+        ('a', timestamp'2026-03-02 10:00:00'), ('a', null), (null, timestamp'2026-03-02 10:00:00'),
+        ('b', timestamp'2026-03-02 12:00:00') as v(link, received_at)""")
+    for n, day in enumerate(("received_at < '2026-03-02'", "received_at >= '2026-03-02'", "received_at is null")):
+        clicks.daily_top_links(views.where(day)).write.parquet(f"{tmp_path}/part={n}")
+    stored = spark.read.parquet(str(tmp_path))
+    assert [tuple(r) for r in clicks.top_links(stored, 2).collect()] == [("a", 3), ("b", 2)]
+    assert {tuple(r) for r in clicks.top_links(stored).collect()} == {("a", 3), ("b", 2), (None, 1)}
+    assert clicks.top_links(clicks.daily_top_links(views.limit(0))).count() == 0
+
+
 def test_device_type_classifier_quality_law(spark, sf001):
     pred = snapshots.device_type_classifier(spark, sf001).collect()
     train = (read_table(spark, sf001, "visit_dump_old").distinct()
