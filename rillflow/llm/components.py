@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.llm.text import materialize
+from rillflow.llm.text import materialize, shuffled
 
 
 def _with_least(edges: DataFrame, least: DataFrame, rows: int, hub_share: int = 1000) -> DataFrame:
@@ -17,7 +17,7 @@ def _with_least(edges: DataFrame, least: DataFrame, rows: int, hub_share: int =
     hub = F.col("n") > rows // hub_share + 100
     hubs = F.broadcast(least.filter(hub).drop("n"))
     return edges.join(hubs, "a").unionByName(
-        edges.join(hubs.select("a"), "a", "left_anti").join(least.filter(~hub).drop("n"), "a"))
+        edges.join(hubs.select("a"), "a", "left_anti").join(shuffled(least.filter(~hub).drop("n")), "a"))
 
 
 def _large_star(edges: DataFrame, rows: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.llm.components import connected_components
-from rillflow.llm.text import broadcast_within, materialize, whole_text
+from rillflow.llm.text import broadcast_within, materialize, shuffled, whole_text
 from rillflow.session import ship_package
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -187,7 +187,7 @@ def _candidate_groups(classes: DataFrame, side: int) -> DataFrame:
     held = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("who"),
                                     F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("who_else"))
     groups = held.filter("n > 1").groupBy("n", "who", "who_else").agg(F.min("key").alias("key"))
-    return keys.join(groups.select("key"), "key").select(F.col("key").alias("group"), "node")
+    return keys.join(shuffled(groups.select("key")), "key").select(F.col("key").alias("group"), "node")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, rows: int = 2,
@@ -229,7 +229,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
             F.first("n_shingles").alias("n_shingles"), F.first("half_keys").alias("half_keys"))
         .withColumn("node", F.monotonically_increasing_id()), "classes")
     members = materialize(_candidate_groups(classes, side), "groups").join(
-        classes.select("node", "set_id", "example", "n_shingles"), "node")
+        shuffled(classes.select("node", "set_id", "example", "n_shingles")), "node")
 
     def blocks_of(rows: DataFrame, name: str) -> DataFrame:
         """In how many blocks the rows of each group are cut."""
@@ -265,7 +265,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     if large.head(1):
         # Then the sets that lie outside of the group's largest component so far are compared with all others.
         joined = connected_components(links)
-        large = materialize(large.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node")), "large-groups")
+        large = materialize(large.join(shuffled(joined), "node", "left").withColumn("root", F.coalesce("root", "node")), "large-groups")
         sizes = large.groupBy("group", "root").agg(F.count(F.lit(1)).alias("n"))
         largest = sizes.groupBy("group").agg(F.max_by("root", F.struct("n", "root")).alias("largest"))
         large = large.join(per_group(largest, "largest"), "group")
@@ -279,11 +279,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         links = links.unionByName(links_of(with_all.unionByName(others)))
 
     roots = connected_components(links)
-    labelled = classes.join(roots, "node", "left").select(
+    labelled = classes.join(shuffled(roots), "node", "left").select(
         "set_id", "least_id", F.coalesce("root", "node").alias("root"))
     component = labelled.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    labelled = labelled.join(component, "root").select("set_id", "component_id")
-    return sketches.join(labelled, "set_id", "left").select(
+    labelled = labelled.join(shuffled(component), "root").select("set_id", "component_id")
+    return sketches.join(shuffled(labelled), "set_id", "left").select(
         "doc_id", "text_key", "n_shingles",
         F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

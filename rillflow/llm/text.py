@@ -36,6 +36,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """Ask for joins with ``df`` that shuffle both sides.
+
+    For tables with a row per document, key or link. Spark estimates a derived table
+    from the compressed files below it, which can be a small part of what its rows
+    take, and would then collect and broadcast more than the driver holds.
+    """
+    return df.hint("merge")
+
+
 def broadcast_within(df: DataFrame, max_bytes: int) -> DataFrame:
     """Ask for a broadcast of ``df`` only if its rows take ``max_bytes`` at most.
 

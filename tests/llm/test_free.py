@@ -101,6 +101,13 @@ def test_a_large_group_of_similar_texts_is_one_component(spark):
     assert {(r.component_id, r["count"]) for r in got} == {(0, 30), (1, 2970)}
 
 
+def test_joins_on_table_keys_shuffle_both_sides(spark):
+    classes = spark.createDataFrame([(i, [i % 3, i % 5]) for i in range(50)], "node long, half_keys array<long>")
+    groups = near_dedup._candidate_groups(classes, 1)
+    assert "BroadcastHashJoin" not in groups._jdf.queryExecution().executedPlan().toString()
+    assert groups.count() > 0
+
+
 def test_enough_half_keys_for_the_recall():
     side = near_dedup.tensor_side(0.8, 2, 1e-4)
     assert 1 - (1 - (1 - 0.8**2) ** side) ** 2 <= 1e-4
