@@ -50,10 +50,10 @@ def broadcast_within(df: DataFrame, max_bytes: int) -> DataFrame:
     """Ask for a broadcast of ``df`` only if its rows take ``max_bytes`` at most.
 
     ``df`` should be a written table, so that measuring it is cheap: its rows' length
-    as JSON, and 24 bytes for each value in them. Beyond the bound the join is left
-    to Spark, which then shuffles both sides.
+    as JSON, and 24 bytes for each value in them. Beyond the bound the join shuffles
+    both sides.
     """
     row = F.to_json(F.struct("*"))
     values = F.length(row) - F.length(F.translate(row, ",", "")) + 1
     size = df.agg(F.sum(F.octet_length(row) + 24 * values)).first()[0]
-    return F.broadcast(df) if (size or 0) <= max_bytes else df
+    return F.broadcast(df) if (size or 0) <= max_bytes else shuffled(df)

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillflow.llm import jobs, licences, near_dedup, quality, token_files, url_filter
+from rillflow.llm.text import broadcast_within
 from tests.llm.rows import BASE, documents, empty
 
 
@@ -108,6 +109,13 @@ def test_joins_on_table_keys_shuffle_both_sides(spark):
     assert groups.count() > 0
 
 
+def test_tables_beyond_the_bound_are_not_broadcast(spark):
+    rows = spark.range(100)
+    plans = [rows.join(broadcast_within(spark.range(50), most), "id")._jdf.queryExecution().executedPlan().toString()
+             for most in (100, 1 << 20)]
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [False, True]
+
+
 def test_enough_half_keys_for_the_recall():
     side = near_dedup.tensor_side(0.8, 2, 1e-4)
     assert 1 - (1 - (1 - 0.8**2) ** side) ** 2 <= 1e-4
