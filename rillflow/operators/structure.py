@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.operators.cdc import distinct_records
-from rillflow.session import ship_package
+from rillflow.schemas import RECORD_ID
+from rillflow.session import ship_package, work_dir
 
 _TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 _INVALID = [("$", "invalid")]
@@ -45,18 +46,27 @@ def places(value: bytes) -> list[tuple[str, str]]:
 def profile_values(records: DataFrame) -> DataFrame:
     """Per topic, place and JSON type: the records that have it, and when the first and last were produced.
 
-    Each value is reduced to its structure once. Records are then counted by whole
-    structure, of which a feed has few, and only those counts are unfolded into places.
+    Each value is reduced to its structure once, in a table in the shared folder. Records
+    are then counted by a digest of their structure, so that no task holds a structure per
+    record, and only the counts are unfolded into places.
     """
-    ship_package(records.sparkSession)
+    spark = records.sparkSession
+    ship_package(spark)
 
     @F.pandas_udf("string")
     def structure(values: pd.Series) -> pd.Series:
         return values.map(lambda v: json.dumps(places(v)))
 
-    shaped = records.where(F.col("record_value").isNotNull()).withColumn("structure", structure("record_value"))
-    shapes = distinct_records(shaped, "structure", "produced_at").groupBy("topic", "structure").agg(
+    shaped = (records.where(F.col("record_value").isNotNull())
+              .select(*RECORD_ID, "produced_at", structure("record_value").alias("structure"))
+              .withColumn("digest", F.unhex(F.md5("structure"))))
+    path = work_dir(spark, "structures")
+    shaped.write.parquet(path)
+    shaped = spark.read.schema(shaped.schema).parquet(path)
+    counts = distinct_records(shaped, "digest", "produced_at").groupBy("topic", "digest").agg(
         F.count(F.lit(1)).alias("n"), F.min("produced_at").alias("first_at"), F.max("produced_at").alias("last_at"))
+    # In files a repeated structure takes next to nothing, so their size says little about the texts'.
+    shapes = counts.join(shaped.select("digest", "structure").distinct().hint("merge"), "digest")
     place = F.explode(F.from_json("structure", "array<array<string>>"))
     return (shapes.select("topic", place.alias("place"), "n", "first_at", "last_at")
             .groupBy("topic", F.col("place")[0].alias("path"), F.col("place")[1].alias("json_type"))

@@ -177,3 +177,9 @@ def test_places_of_odd_values(spark):
     feed = records_df(spark, [("k", None, 0, 0), ("k", '{"": []}', 0, 1), ("k", '{"": []}', 0, 1), ("k", "1", 1, 1)])
     assert {tuple(r)[1:4] for r in profile_values(feed).collect()} == {
         ("$", "object", 1), ("$.", "array", 1), ("$", "number", 1)}
+
+
+def test_records_are_told_apart_without_their_structure(spark, sf0001):
+    plan = changes.feed_schema_profile(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    keyed = [line for line in plan.splitlines() if "Aggregate" in line and "record_offset" in line]
+    assert keyed and not any("structure" in line for line in keyed)
