@@ -199,7 +199,8 @@ def replica_audit(spark: SparkSession, root: str, topic: str = VISITS_TOPIC) ->
 
 def erase_users(spark: SparkSession, root: str, user_ids=(1,), path: str | None = None) -> DataFrame:
     """The stored change log without any record of the given users; written as its own table."""
-    kept = cdc.without_users(_records(spark, root, spread=True), user_ids).dropDuplicates(RECORD_ID)
+    # Copies meet before they are dropped: else each task would first sort all that it has read, values included.
+    kept = cdc.without_users(_records(spark, root, spread=True), user_ids).repartition(*RECORD_ID).dropDuplicates(RECORD_ID)
     return write_table(kept.select(*RECORD_ID, _as_text("record_key"), _as_text("record_value"), "produced_at"),
                        "change_log_without_users", path)
 

@@ -183,3 +183,11 @@ def test_records_are_told_apart_without_their_structure(spark, sf0001):
     plan = changes.feed_schema_profile(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     keyed = [line for line in plan.splitlines() if "Aggregate" in line and "record_offset" in line]
     assert keyed and not any("structure" in line for line in keyed)
+
+
+def test_erasing_sorts_no_values_before_copies_meet(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(changes, "write_table", lambda rows, name, path: rows)
+    plan = changes.erase_users(spark, sf0001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    sorts = [i for i, line in enumerate(plan) if "SortAggregate" in line]
+    meets = [i for i, line in enumerate(plan) if "Exchange hashpartitioning(topic" in line]
+    assert sorts and meets and max(sorts) < min(meets)
