@@ -7,6 +7,7 @@ import json
 
 from rillflow.operators import clicks as C
 from rillflow.operators.ordering import sequence_within
+from rillflow.plans import clicks as plans
 
 VIEW_DDL = ("view_id string, event_key string, link string, view_time_ms bigint, received_at timestamp, "
             "referrer string, user_agent string")
@@ -80,3 +81,9 @@ def test_sequence_within_is_consistent_on_shuffled_input(spark):
     ref = df.withColumn("seq", F.row_number().over(Window.partitionBy("key").orderBy(*order)).cast("long"))
     assert ours.count() == 20000
     assert ours.exceptAll(ref.select(*ours.columns)).count() == 0
+
+
+def test_landed_clicks_broadcast_no_messages(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(plans, "write_table", lambda rows, name, path: rows)
+    landed = plans.landed_clicks(spark, sf0001)
+    assert "BroadcastHashJoin" not in landed._jdf.queryExecution().executedPlan().toString()
