@@ -64,6 +64,32 @@ def test_documents_hold_their_tokens(spark, sf001, model):
     assert found.count() < 1.2 * given.count() + 5
 
 
+def test_every_document_is_learnt_from(spark, monkeypatch):
+    """Words that one document each repeats, and five harmless strings in each of 5,000 documents."""
+    letters = F.translate(F.lpad(F.col("id").cast("string"), 4, "0"), "0123456789", "abcdefghij")
+    strings = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(4)), lambda i: F.concat(F.lit("Build"), F.col("id") * 5 + i)), " ")
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.concat(
+        strings, F.when(F.col("id") % 100 == 0, F.repeat(F.concat(F.lit(" word"), letters), 50)).otherwise("")).alias("text"))
+    fit = secrets.fit_forest
+    learnt = []
+    monkeypatch.setattr(secrets, "fit_forest", lambda labelled, known: learnt.append(labelled) or fit(labelled, known, trees=3))
+    model = secrets.train_on_corpus(docs)
+    assert len([w for w in model.known.words if w.startswith("word")]) == 50
+    assert learnt[0].where("candidate rlike '^Build[0-9]+$' and label = 0").select("candidate").distinct().count() == 25_000
+
+
+def test_the_forest_learns_from_every_finding(spark, model, monkeypatch):
+    """60,000 findings that look alike make one row for each label, with their number as its weight."""
+    rows = spark.range(60_000).select(
+        F.lit("q7Zr2mXw9LkT4vBn").alias("candidate"), F.lit("password").alias("name"), F.lit("password =").alias("before"),
+        F.lit("").alias("after"), F.lit("").alias("path"), (F.col("id") % 3 > 0).cast("int").alias("label"))
+    write, written = secrets.materialize, []
+    monkeypatch.setattr(secrets, "materialize", lambda df, name: written.append(write(df, name)) or written[-1])
+    secrets.fit_forest(rows, model.known, trees=3)
+    weights = written[-1].groupBy("label").agg(F.sum("weight").alias("n")).collect()
+    assert {r.label: r.n for r in weights} == {0.0: 20_001, 1.0: 40_001}
+
+
 @pytest.mark.parametrize("unit", ["password", "aé", "A1=", "x"])
 def test_time_grows_with_the_length_of_a_word(spark, model, unit):
     took = []
